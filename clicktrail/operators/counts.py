@@ -248,20 +248,32 @@ def top_types_in_range_col(events: DataFrame, start, end, n: int) -> DataFrame:
     return top_event_types(rows, n)
 
 
-def hot_event_types(events: DataFrame, n: int = 10, hot: int = 100, trending: int = 50) -> DataFrame:
-    """Top types of all time labelled HOT, TRENDING or NORMAL by count."""
-    return top_event_types(events, n).withColumn(
+def label_hot_types(type_counts: DataFrame, n: int = 10, hot: int = 100, trending: int = 50) -> DataFrame:
+    """Top ``n`` of an ``(event_type, event_count)`` table with its hot level."""
+    return rank_counts(type_counts, "event_type", n).withColumn(
         "hot_level", hot_level(F.col("event_count"), hot, trending)
     )
 
 
-def active_user_levels(events: DataFrame, n: int = 20, cuts=(100, 500, 1000)) -> DataFrame:
-    """Most active users of all time labelled by activity level of their count."""
-    return top_active_users(events, n).withColumn(
+def label_active_users(user_counts: DataFrame, n: int = 20, cuts=(100, 500, 1000)) -> DataFrame:
+    """Top ``n`` of a ``(user_id, event_count)`` table with its activity level."""
+    return rank_counts(user_counts, "user_id", n).withColumn(
         "activity_level", activity_level(F.col("event_count"), cuts)
     )
 
 
+def hot_event_types(events: DataFrame, n: int = 10, hot: int = 100, trending: int = 50) -> DataFrame:
+    """Top types of all time labelled HOT, TRENDING or NORMAL by count."""
+    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    return label_hot_types(counts, n, hot, trending)
+
+
+def active_user_levels(events: DataFrame, n: int = 20, cuts=(100, 500, 1000)) -> DataFrame:
+    """Most active users of all time labelled by activity level of their count."""
+    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"))
+    return label_active_users(counts, n, cuts)
+
+
 def top_types_for_period(events: DataFrame, n: int = 10, granularity: str | None = None) -> DataFrame:
     """Top ``n`` types of every hourly and daily event-time bucket.
 
@@ -279,47 +291,53 @@ def top_types_for_period(events: DataFrame, n: int = 10, granularity: str | None
     return ranked.select("granularity", "bucket", F.col("rank").cast("int"), "event_type", "event_count")
 
 
-def trending_event_types(
-    events: DataFrame, n: int = 10, min_growth: float = 20, as_of=None
+def hour_type_counts(events: DataFrame) -> DataFrame:
+    """``(hour, event_type, event_count)`` by event-time clock hour."""
+    return events.groupBy(hour_start(F.col("event_time")).alias("hour"), "event_type").agg(
+        F.count(F.lit(1)).alias("event_count")
+    )
+
+
+def trending_from_counts(
+    hour_counts: DataFrame, n: int = 10, min_growth: float = 20, hour=None
 ) -> DataFrame:
-    """Hour-over-hour growth of each hour's top ``n`` types.
+    """Hour-over-hour growth from an ``(hour, event_type, event_count)`` table.
 
     Both hours are cut to their top ``n`` first; a type missing from the
     previous top ``n`` grows 100%, and rows with ``|growth| <= min_growth``
     are dropped.  The previous hour is the clock hour before, so an empty
-    hour is compared as empty.  With ``as_of`` only its (partial) hour is
-    compared with the full hour before.
+    hour is compared as empty.  ``hour`` restricts the result to one hour.
     """
-    hours = hour_start(F.col("event_time"))
-    rows = events
-    if as_of is not None:
-        end = ts_lit(as_of)
-        rows = events.filter(
-            F.col("event_time").between(hour_start(end) - F.expr("INTERVAL 1 HOUR"), end)
-        )
-    counts = rows.groupBy(hours.alias("hour"), "event_type").agg(F.count(F.lit(1)).alias("event_count"))
-    top = top_n_per_group(counts, ["hour"], by_count("event_type"), n).drop("rank")
-    current = top.alias("cur")
-    if as_of is not None:
-        current = current.filter(F.col("hour") == hour_start(ts_lit(as_of)))
+    top = top_n_per_group(hour_counts, ["hour"], by_count("event_type"), n).drop("rank")
+    current = top
+    if hour is not None:
+        current = current.filter(F.col("hour") == hour)
     previous = top.select(
         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
         "event_type",
         F.col("event_count").alias("previous_count"),
     )
     joined = current.join(previous, ["hour", "event_type"], "left")
-    growth = F.when(
-        F.col("previous_count").isNull(), F.lit(100.0)
-    ).otherwise(
+    growth = F.when(F.col("previous_count").isNull(), F.lit(100.0)).otherwise(
         (F.col("event_count") - F.col("previous_count")) / F.col("previous_count") * 100.0
     )
-    return (
-        joined.select(
-            F.col("hour").cast("timestamp_ntz").alias("hour"),
-            "event_type",
-            F.col("event_count").alias("current_count"),
-            "previous_count",
-            growth.alias("growth"),
-        )
-        .filter(F.abs(F.col("growth")) > F.lit(float(min_growth)))
-    )
+    return joined.select(
+        F.col("hour").cast("timestamp_ntz").alias("hour"),
+        "event_type",
+        F.col("event_count").alias("current_count"),
+        "previous_count",
+        growth.alias("growth"),
+    ).filter(F.abs(F.col("growth")) > F.lit(float(min_growth)))
+
+
+def trending_event_types(
+    events: DataFrame, n: int = 10, min_growth: float = 20, as_of=None
+) -> DataFrame:
+    """Hour-over-hour growth of each hour's top ``n`` types (see
+    :func:`trending_from_counts`).  With ``as_of`` only its hour so far is
+    compared with the full hour before."""
+    if as_of is None:
+        return trending_from_counts(hour_type_counts(events), n, min_growth)
+    end = ts_lit(as_of)
+    rows = events.filter(F.col("event_time").between(hour_start(end) - F.expr("INTERVAL 1 HOUR"), end))
+    return trending_from_counts(hour_type_counts(rows), n, min_growth, hour=hour_start(end))

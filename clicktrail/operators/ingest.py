@@ -226,8 +226,9 @@ def collect_rejects(requests: DataFrame, lenient_time: bool = False) -> DataFram
     return rejected_checks(validate_requests(requests, lenient_time))
 
 
-def to_topic_records(events: DataFrame) -> DataFrame:
-    """Serialise routed events as topic records: topic, random key, JSON value.
+def with_topic_record(events: DataFrame) -> DataFrame:
+    """Add the topic record of each routed event: a random ``key`` and the
+    JSON ``value``.
 
     The value carries the wire field names; ``eventTime`` is ISO text with a
     fraction only when nonzero and ``eventData`` is a nested object.
@@ -244,13 +245,12 @@ def to_topic_records(events: DataFrame) -> DataFrame:
             F.col("ip_address").alias("ipAddress"),
         )
     )
-    return events.select(
-        "request_id",
-        "position",
-        "topic",
-        F.expr("uuid()").alias("key"),
-        value.alias("value"),
-    )
+    return events.withColumn("key", F.expr("uuid()")).withColumn("value", value)
+
+
+def to_topic_records(events: DataFrame) -> DataFrame:
+    """Serialise routed events as topic records: topic, random key, JSON value."""
+    return with_topic_record(events).select("request_id", "position", "topic", "key", "value")
 
 
 # -------------------------------------------------------------- consumption
