@@ -73,6 +73,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     is the number of rows in earlier partitions plus its place in its own
     partition.  Partition sizes form a table with one row per partition,
     which is small by construction and broadcast.
+
+    The sorted, tagged rows are checkpointed to the session's checkpoint
+    folder (eagerly: this runs a job) so that the sizes and the rows come
+    from one materialised layout, whatever adaptive execution decides, and
+    a lost executor does not force the sort to be redone.
     """
     sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
@@ -80,6 +85,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         sorted_rows.withColumn("_rid", rid)
         .withColumn("_part", F.shiftright(F.col("_rid"), _ROW_BITS))
         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import critical_flag, publisher_topic, ts_lit, whole_seconds_between
+from clicktrail.functions.columns import collector_topic, critical_flag, publisher_topic, ts_lit, whole_seconds_between
 from clicktrail.schema import STORED_EVENT_COLUMNS
 
 LINEAGE = ["topic", "partition", "offset"]
@@ -139,3 +139,76 @@ def publisher_routes(events: DataFrame) -> DataFrame:
     """Topic per stored event type under the second publisher's routing rule."""
     counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
     return counts.select("event_type", publisher_topic(F.col("event_type")).alias("topic"), "event_count")
+
+
+def collector_routes(events: DataFrame) -> DataFrame:
+    """Topic per stored event type under the collector's routing rule."""
+    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    return counts.select("event_type", collector_topic(F.col("event_type")).alias("topic"), "event_count")
+
+
+def delivery_errors(delivery_log: DataFrame) -> DataFrame:
+    """Sends that were not acknowledged, per topic and error text: failed
+    (delivered false) and unknown (delivered null) counts with the first and
+    last send time."""
+    missed = delivery_log.filter(~F.coalesce(F.col("delivered"), F.lit(False)))
+    return missed.groupBy("topic", "error").agg(
+        F.count_if(F.col("delivered").isNotNull()).alias("failed_events"),
+        F.count_if(F.col("delivered").isNull()).alias("unknown_events"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
+    )
+
+
+def consumer_backlog(processing_log: DataFrame) -> DataFrame:
+    """Per topic partition: distinct records received, records stored by any
+    read, records still pending, and when the oldest pending one first arrived."""
+    per_record = processing_log.groupBy(*LINEAGE).agg(
+        F.max(F.coalesce(F.col("stored"), F.lit(False))).alias("_stored"),
+        F.min("received_at").alias("_first_received"),
+    )
+    return per_record.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records_received"),
+        F.count_if("_stored").alias("records_stored"),
+        F.count_if(~F.col("_stored")).alias("records_pending"),
+        F.min(F.when(~F.col("_stored"), F.col("_first_received"))).alias("oldest_pending_received"),
+    )
+
+
+def repeated_request_bodies(requests: DataFrame) -> DataFrame:
+    """Request bodies received more than once at the same endpoint, such as
+    client retries: copies, the first request id, first and last receive
+    time.  Bodies are grouped exactly and reported by their 64-bit hash."""
+    grouped = requests.groupBy("endpoint", "body").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by("request_id", F.struct("received_at", "request_id")).alias("first_request_id"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return grouped.filter(F.col("copies") >= 2).select(
+        "endpoint",
+        F.xxhash64("body").alias("body_hash"),
+        "copies",
+        "first_request_id",
+        "first_received",
+        "last_received",
+    )
+
+
+CONTENT = ["user_id", "event_type", "source", "event_time", "event_data", "session_id", "device_info", "ip_address"]
+
+
+def client_duplicate_events(events: DataFrame) -> DataFrame:
+    """Stored events whose whole content repeats under different topic
+    records: events a client sent twice, as opposed to one record stored
+    twice.  One row per repeated content with its copies and records."""
+    lineage = F.when(_has_lineage(), F.struct(*LINEAGE))
+    grouped = events.groupBy(*CONTENT).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(lineage).alias("records"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+    )
+    return grouped.filter(F.col("records") >= 2).select(
+        "user_id", "event_type", "event_time", "copies", "records", "first_id", "last_id"
+    )

@@ -24,7 +24,6 @@ from clicktrail.functions.columns import (
     ts_lit,
 )
 from clicktrail.functions.ranking import top_n_per_group
-from clicktrail.operators.counts import user_summary
 
 DEFAULT_TTL_SECONDS = 86400
 DEFAULT_CAPACITY = 100
@@ -158,13 +157,17 @@ def user_dashboard(
     level of the newest ``last`` arrivals."""
     if user_id is not None:
         events = events.filter(F.col("user_id") == user_id)
-    summary = user_summary(events, as_of, days).select("user_id", "total_events", "recent_events")
-    latest = events.groupBy("user_id").agg(F.max("event_time").alias("last_event_time"))
+    end = ts_lit(as_of)
+    start = end - F.expr(f"INTERVAL {int(days)} DAYS")
+    summary = events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(F.col("event_time").between(start, end)).alias("recent_events"),
+        F.max("event_time").alias("last_event_time"),
+    )
     window = user_activity_score(events, last)
     score = F.col("activity_score")
     return (
-        summary.join(latest, "user_id")
-        .join(window, "user_id")
+        summary.join(window, "user_id")
         .select(
             "user_id",
             "total_events",

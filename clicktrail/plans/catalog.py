@@ -699,3 +699,68 @@ def daily_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
     existing = read_table(spark, tables_dir, "daily_user_stats")
     return daily_stats.merge_daily_stats(existing, counts.user_daily_stats(events))
+
+
+# ------------------------------------------------------------ more audits
+
+COLLECTOR_ROUTES_SQL = """
+SELECT event_type,
+  CASE upper(event_type) WHEN 'PAGE_VIEW' THEN 'clickstream-pageview' WHEN 'BUTTON_CLICK' THEN 'clickstream-click'
+    WHEN 'LINK_CLICK' THEN 'clickstream-click' WHEN 'SEARCH' THEN 'clickstream-search'
+    WHEN 'PURCHASE' THEN 'clickstream-purchase' ELSE 'clickstream-other' END AS topic,
+  count(*) AS event_count
+FROM stored_events GROUP BY event_type
+"""
+
+
+def collector_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic per stored type under the collector's rule."""
+    return audit.collector_routes(_events(spark, tables_dir))
+
+
+DELIVERY_ERRORS_SQL = """
+SELECT topic, error, count(*) FILTER (WHERE delivered IS NOT NULL) AS failed_events,
+       count(*) FILTER (WHERE delivered IS NULL) AS unknown_events,
+       min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM delivery_log WHERE delivered IS NOT TRUE GROUP BY topic, error
+"""
+
+
+def delivery_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unacknowledged sends per topic and error."""
+    return audit.delivery_errors(read_table(spark, tables_dir, "delivery_log"))
+
+
+CONSUMER_BACKLOG_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", bool_or(coalesce(stored, false)) AS s, min(received_at) AS f
+           FROM processing_log GROUP BY ALL)
+SELECT topic, "partition", count(*) AS records_received, count(*) FILTER (WHERE s) AS records_stored,
+       count(*) FILTER (WHERE NOT s) AS records_pending, min(f) FILTER (WHERE NOT s) AS oldest_pending_received
+FROM r GROUP BY topic, "partition"
+"""
+
+
+def consumer_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records received but never stored, per topic partition."""
+    return audit.consumer_backlog(read_table(spark, tables_dir, "processing_log"))
+
+
+def repeated_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request bodies received more than once at one endpoint."""
+    return audit.repeated_request_bodies(read_table(spark, tables_dir, "collect_requests"))
+
+
+CLIENT_DUPLICATE_EVENTS_SQL = """
+SELECT user_id, event_type, event_time, count(*) AS copies,
+       count(DISTINCT CASE WHEN topic IS NOT NULL AND "partition" IS NOT NULL AND "offset" IS NOT NULL
+                           THEN (topic, "partition", "offset") END) AS records,
+       min(id) AS first_id, max(id) AS last_id
+FROM stored_events
+GROUP BY user_id, event_type, source, event_time, event_data, session_id, device_info, ip_address
+HAVING records >= 2
+"""
+
+
+def client_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event contents stored under two or more topic records."""
+    return audit.client_duplicate_events(_events(spark, tables_dir))
