@@ -38,99 +38,113 @@ STATE_SCHEMA = (
     "ids array<bigint>, types array<string>, event_micros array<bigint>, "
     "processed_micros array<bigint>, offsets array<bigint>"
 )
-_COLUMNS = ["id", "event_type", "event_micros", "processed_micros", "offset"]
 _EPOCH = np.datetime64("1970-01-01T00:00:00", "us")
+_NULL = np.iinfo(np.int64).min
+_OUTPUT_COLUMNS = ["user_id", "rank", "id", "event_type", "event_time", "processed_time", "last_processed"]
 
 
-def _to_micros(series: pd.Series) -> pd.Series:
-    values = pd.to_datetime(series).to_numpy(dtype="datetime64[us]")
-    return pd.Series((values - _EPOCH).astype("int64"), index=series.index)
+def _micros(values) -> np.ndarray:
+    """Zone-less times as int64 microseconds since the epoch (NaT as null marker)."""
+    as_us = pd.to_datetime(pd.Series(values)).to_numpy(dtype="datetime64[us]")
+    out = (as_us - _EPOCH).astype("int64")
+    out[np.isnat(as_us)] = _NULL
+    return out
 
 
-def _newest(frame: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """The newest ``capacity`` rows, newest first (nulls count as oldest)."""
-    ordered = frame.sort_values(
-        ["processed_micros", "offset", "id"], ascending=False, na_position="last", kind="mergesort"
-    )
-    return ordered.head(capacity).reset_index(drop=True)
+def _longs(values) -> np.ndarray:
+    """Integers with nulls as the null marker."""
+    return pd.array(values, dtype="Int64").to_numpy(dtype="int64", na_value=_NULL)
+
+
+def _to_times(micros: np.ndarray) -> np.ndarray:
+    times = _EPOCH + micros.astype("timedelta64[us]")
+    times[micros == _NULL] = np.datetime64("NaT")
+    return times
+
 
+def _newest_order(processed: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Positions newest first: processed_time, offset, id descending, nulls
+    last (nulls are the smallest int64, so they sort first ascending)."""
+    return np.lexsort((ids, offsets, processed))[::-1]
 
-def _live_list(newest: pd.DataFrame, ttl_micros: int) -> pd.DataFrame:
-    """Rows after the last gap longer than the ttl (``newest`` is newest first)."""
-    times = newest["processed_micros"].to_numpy()
-    if len(times) > 1:
-        gaps = np.flatnonzero((times[:-1] - times[1:]) > ttl_micros)
+
+def _live_length(processed_newest_first: np.ndarray, ttl_micros: int) -> int:
+    """How many of the newest rows come after the last gap longer than the ttl."""
+    if len(processed_newest_first) > 1:
+        gaps = np.flatnonzero((processed_newest_first[:-1] - processed_newest_first[1:]) > ttl_micros)
         if len(gaps):
-            return newest.iloc[: gaps[0] + 1]
-    return newest
+            return int(gaps[0]) + 1
+    return len(processed_newest_first)
+
+
+def _tombstone(user_id) -> pd.DataFrame:
+    """An empty list marker: the user's state expired."""
+    return pd.DataFrame(
+        {
+            "user_id": [user_id],
+            "rank": pd.array([None], dtype="Int32"),
+            "id": pd.array([None], dtype="Int64"),
+            "event_type": pd.Series([None], dtype=object),
+            "event_time": np.array(["NaT"], dtype="datetime64[us]"),
+            "processed_time": np.array(["NaT"], dtype="datetime64[us]"),
+            "last_processed": np.array(["NaT"], dtype="datetime64[us]"),
+        }
+    )
 
 
 def recent_list_updater(capacity: int, ttl_seconds: int):
-    """The per-user state function for ``applyInPandasWithState``."""
+    """The per-user state function for ``applyInPandasWithState``.
+
+    State is five parallel arrays (ids, types, event and processed times as
+    microseconds, offsets) holding the newest ``capacity`` arrivals.
+    """
     ttl_micros = int(ttl_seconds) * 1_000_000
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame(
-                {
-                    "user_id": [user_id],
-                    "rank": pd.array([None], dtype="Int32"),
-                    "id": pd.array([None], dtype="Int64"),
-                    "event_type": [None],
-                    "event_time": pd.Series([pd.NaT], dtype="datetime64[us]"),
-                    "processed_time": pd.Series([pd.NaT], dtype="datetime64[us]"),
-                    "last_processed": pd.Series([pd.NaT], dtype="datetime64[us]"),
-                }
-            )
+            yield _tombstone(user_id)
             return
         if state.exists:
-            ids, types, event_micros, processed_micros, offsets = state.get
-            kept = pd.DataFrame(
-                {
-                    "id": pd.array(ids, dtype="Int64"),
-                    "event_type": list(types),
-                    "event_micros": pd.array(event_micros, dtype="Int64"),
-                    "processed_micros": pd.array(processed_micros, dtype="Int64"),
-                    "offset": pd.array(offsets, dtype="Int64"),
-                }
-            )
+            ids, types, event_us, processed_us, offsets = state.get
+            ids, event_us, processed_us, offsets = (_longs(list(a)) for a in (ids, event_us, processed_us, offsets))
+            types = np.asarray(list(types), dtype=object)
         else:
-            kept = pd.DataFrame({c: pd.array([], dtype="Int64") for c in _COLUMNS}).astype({"event_type": object})
+            ids = event_us = processed_us = offsets = np.empty(0, dtype="int64")
+            types = np.empty(0, dtype=object)
         for batch in batches:
-            incoming = pd.DataFrame(
-                {
-                    "id": pd.array(batch["id"], dtype="Int64"),
-                    "event_type": batch["event_type"].astype(object),
-                    "event_micros": pd.array(_to_micros(batch["event_time"]), dtype="Int64"),
-                    "processed_micros": pd.array(_to_micros(batch["processed_time"]), dtype="Int64"),
-                    "offset": pd.array(batch["offset"], dtype="Int64"),
-                }
+            ids = np.concatenate([ids, _longs(batch["id"])])
+            types = np.concatenate([types, batch["event_type"].to_numpy(dtype=object)])
+            event_us = np.concatenate([event_us, _micros(batch["event_time"])])
+            processed_us = np.concatenate([processed_us, _micros(batch["processed_time"])])
+            offsets = np.concatenate([offsets, _longs(batch["offset"])])
+            keep = _newest_order(processed_us, offsets, ids)[:capacity]
+            ids, types, event_us, processed_us, offsets = (
+                ids[keep], types[keep], event_us[keep], processed_us[keep], offsets[keep]
             )
-            kept = _newest(pd.concat([kept, incoming], ignore_index=True), capacity)
+
+        def nullable(values: np.ndarray) -> list:
+            return [None if v == _NULL else int(v) for v in values.tolist()]
+
         state.update(
-            (
-                [None if pd.isna(v) else int(v) for v in kept["id"]],
-                [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v) for v in kept["event_type"]],
-                [None if pd.isna(v) else int(v) for v in kept["event_micros"]],
-                [None if pd.isna(v) else int(v) for v in kept["processed_micros"]],
-                [None if pd.isna(v) else int(v) for v in kept["offset"]],
-            )
+            (nullable(ids), [None if t is None else str(t) for t in types], nullable(event_us),
+             nullable(processed_us), nullable(offsets))
         )
-        last = int(kept["processed_micros"].max())
+        last = int(processed_us[0])
         state.setTimeoutTimestamp(last // 1000 + ttl_micros // 1000)
-        live = _live_list(kept, ttl_micros)
+        n = _live_length(processed_us, ttl_micros)
         yield pd.DataFrame(
             {
-                "user_id": [user_id] * len(live),
-                "rank": pd.array(np.arange(1, len(live) + 1), dtype="Int32"),
-                "id": live["id"].to_numpy(),
-                "event_type": live["event_type"].to_numpy(),
-                "event_time": _EPOCH + live["event_micros"].astype("int64").to_numpy().astype("timedelta64[us]"),
-                "processed_time": _EPOCH + live["processed_micros"].astype("int64").to_numpy().astype("timedelta64[us]"),
-                "last_processed": np.repeat(_EPOCH + np.timedelta64(last, "us"), len(live)),
-            }
+                "user_id": np.full(n, user_id, dtype=object),
+                "rank": np.arange(1, n + 1, dtype="int32"),
+                "id": pd.array(nullable(ids[:n]), dtype="Int64"),
+                "event_type": types[:n],
+                "event_time": _to_times(event_us[:n]),
+                "processed_time": _to_times(processed_us[:n]),
+                "last_processed": np.full(n, _EPOCH + np.timedelta64(last, "us")),
+            },
+            columns=_OUTPUT_COLUMNS,
         )
 
     return update
