@@ -36,12 +36,18 @@ def find_events(events: DataFrame, user_id: str, event_type: str, start, end) ->
     ).select(*STORED_EVENT_COLUMNS)
 
 
+def prefix_rows(events: DataFrame, prefix: str) -> DataFrame:
+    """Rows of users whose id starts with ``prefix``, matched literally (the
+    match is pushed to the Parquet reader as a starts-with filter)."""
+    return events.filter(F.col("user_id").startswith(prefix)).select(
+        "id", "user_id", "event_type", "event_time", "processed_time"
+    )
+
+
 def events_by_user_prefix(events: DataFrame, prefix: str) -> DataFrame:
     """Rows of users whose id starts with ``prefix`` (literally), latest
     processed first, numbered without limit."""
-    rows = events.filter(F.col("user_id").startswith(prefix)).select(
-        "id", "user_id", "event_type", "event_time", "processed_time"
-    )
+    rows = prefix_rows(events, prefix)
     order = [F.col("processed_time").desc_nulls_last(), F.col("id").desc_nulls_last()]
     ranked = global_rank(rows, order)
     return ranked.select("rank", "id", "user_id", "event_type", "event_time", "processed_time")
