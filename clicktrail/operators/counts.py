@@ -160,8 +160,17 @@ def late_arrival_counts(events: DataFrame) -> DataFrame:
 def counter_cardinalities(events: DataFrame, snapshot_n: int = 10) -> DataFrame:
     """Sizes of the live counters: distinct types, distinct users, and rows a
     top-``snapshot_n`` type snapshot holds."""
-    types = events.agg(F.count_distinct("event_type").alias("distinct_event_types"))
-    users = events.agg(F.count_distinct("user_id").alias("distinct_users"))
+    return cardinalities_of_counts(
+        events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count")),
+        events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")),
+        snapshot_n,
+    )
+
+
+def cardinalities_of_counts(type_counts: DataFrame, user_counts: DataFrame, snapshot_n: int = 10) -> DataFrame:
+    """Counter sizes from per-type and per-user count tables (one row each key)."""
+    types = type_counts.agg(F.count(F.lit(1)).alias("distinct_event_types"))
+    users = user_counts.agg(F.count(F.lit(1)).alias("distinct_users"))
     return types.crossJoin(users).select(
         "distinct_event_types",
         "distinct_users",
@@ -277,15 +286,21 @@ def active_user_levels(events: DataFrame, n: int = 20, cuts=(100, 500, 1000)) ->
 def top_types_for_period(events: DataFrame, n: int = 10, granularity: str | None = None) -> DataFrame:
     """Top ``n`` types of every hourly and daily event-time bucket.
 
-    ``granularity`` restricts the result to ``"hour"`` or ``"day"``.
+    Daily counts are rolled up from the hourly aggregate, so the event table
+    is scanned once for both granularities.  ``granularity`` restricts the
+    result to ``"hour"`` or ``"day"``.
     """
+    if granularity not in (None, "hour", "day"):
+        raise ValueError("granularity must be 'hour', 'day' or None")
+    hourly = hour_type_counts(events)
     parts = []
     if granularity in (None, "hour"):
-        parts.append(hourly_type_counts(events).withColumn("granularity", F.lit("hour")))
+        parts.append(hourly.select(F.lit("hour").alias("granularity"), hour_label(F.col("hour")).alias("bucket"), "event_type", "event_count"))
     if granularity in (None, "day"):
-        parts.append(daily_type_counts(events).withColumn("granularity", F.lit("day")))
-    if not parts:
-        raise ValueError("granularity must be 'hour', 'day' or None")
+        daily = hourly.groupBy(F.to_date("hour").alias("day"), "event_type").agg(
+            F.sum("event_count").cast("long").alias("event_count")
+        )
+        parts.append(daily.select(F.lit("day").alias("granularity"), day_label(F.col("day")).alias("bucket"), "event_type", "event_count"))
     counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     ranked = top_n_per_group(counts, ["granularity", "bucket"], by_count("event_type"), n)
     return ranked.select("granularity", "bucket", F.col("rank").cast("int"), "event_type", "event_count")
@@ -307,21 +322,23 @@ def trending_from_counts(
     previous top ``n`` grows 100%, and rows with ``|growth| <= min_growth``
     are dropped.  The previous hour is the clock hour before, so an empty
     hour is compared as empty.  ``hour`` restricts the result to one hour.
+
+    The previous count comes from ``lag`` over each type's top-``n`` hours,
+    kept only when that row is exactly one hour earlier: one pass over the
+    hourly counts, no self-join.
     """
     top = top_n_per_group(hour_counts, ["hour"], by_count("event_type"), n).drop("rank")
-    current = top
+    by_type = Window.partitionBy("event_type").orderBy("hour")
+    earlier_hour = F.lag("hour").over(by_type)
+    earlier_count = F.lag("event_count").over(by_type)
+    previous = F.when(earlier_hour == F.col("hour") - F.expr("INTERVAL 1 HOUR"), earlier_count)
+    staged = top.withColumn("previous_count", previous)
     if hour is not None:
-        current = current.filter(F.col("hour") == hour)
-    previous = top.select(
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
-        "event_type",
-        F.col("event_count").alias("previous_count"),
-    )
-    joined = current.join(previous, ["hour", "event_type"], "left")
+        staged = staged.filter(F.col("hour") == hour)
     growth = F.when(F.col("previous_count").isNull(), F.lit(100.0)).otherwise(
         (F.col("event_count") - F.col("previous_count")) / F.col("previous_count") * 100.0
     )
-    return joined.select(
+    return staged.select(
         F.col("hour").cast("timestamp_ntz").alias("hour"),
         "event_type",
         F.col("event_count").alias("current_count"),

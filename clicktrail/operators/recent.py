@@ -190,22 +190,28 @@ def live_buckets(
     """Hourly and daily type counters by processing time still alive at ``as_of``.
 
     A bucket lives until ``ttl`` seconds after its latest write of any type.
+    Daily counters are rolled up from the hourly aggregate, so the event
+    table is scanned once.
     """
     end = ts_lit(as_of)
     seen = events.filter(F.col("processed_time") <= end)
+    hourly = seen.groupBy(hour_start(F.col("processed_time")).alias("_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.max("processed_time").alias("_last"),
+    )
+    daily = hourly.groupBy(F.to_date("_start").alias("_start"), "event_type").agg(
+        F.sum("event_count").cast("long").alias("event_count"),
+        F.max("_last").alias("_last"),
+    )
     parts = []
-    for granularity, bucket, ttl in (
-        ("hour", hour_label(hour_start(F.col("processed_time"))), hourly_ttl),
-        ("day", day_label(F.to_date("processed_time")), daily_ttl),
+    for granularity, counts, label, ttl in (
+        ("hour", hourly, hour_label(F.col("_start")), hourly_ttl),
+        ("day", daily, day_label(F.col("_start")), daily_ttl),
     ):
-        counts = seen.groupBy(bucket.alias("bucket"), "event_type").agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.max("processed_time").alias("_last"),
-        )
         alive = counts.withColumn(
-            "_bucket_last", F.max("_last").over(Window.partitionBy("bucket"))
+            "_bucket_last", F.max("_last").over(Window.partitionBy("_start"))
         ).filter(end <= F.col("_bucket_last") + F.make_dt_interval(secs=F.lit(int(ttl))))
         parts.append(
-            alive.select(F.lit(granularity).alias("granularity"), "bucket", "event_type", "event_count")
+            alive.select(F.lit(granularity).alias("granularity"), label.alias("bucket"), "event_type", "event_count")
         )
     return parts[0].unionByName(parts[1])

@@ -34,7 +34,9 @@ def hot_data_report(events: DataFrame, as_of, types: int = 10, users: int = 20)
             F.col("event_count").cast("long").alias("event_count"),
         )
 
-    sizes = counts.counter_cardinalities(events, snapshot_n=types)
+    type_counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    user_counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"))
+    sizes = counts.cardinalities_of_counts(type_counts, user_counts, snapshot_n=types)
     size_rows = sizes.select(
         F.explode(
             F.array(
@@ -46,8 +48,8 @@ def hot_data_report(events: DataFrame, as_of, types: int = 10, users: int = 20)
         ).alias("s")
     ).select(F.lit("sizes").alias("section"), F.col("s.rank").cast("int").alias("rank"), "s.key", "s.event_count")
     parts = [
-        section("top_types", counts.top_event_types(events, types), "event_type"),
-        section("top_users", counts.top_active_users(events, users), "user_id"),
+        section("top_types", counts.rank_counts(type_counts, "event_type", types), "event_type"),
+        section("top_users", counts.rank_counts(user_counts, "user_id", users), "user_id"),
         section("hour_types", counts.current_hour_stats(events, as_of, types), "event_type"),
         section("day_types", counts.today_stats(events, as_of, types), "event_type"),
         size_rows,
