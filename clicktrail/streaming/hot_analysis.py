@@ -3,12 +3,13 @@
 Every trigger (five minutes in production) the job
 
 1. folds the micro-batch into three live counters - per type, per user and
-   per (event-time hour, type) - by writing the batch's partial counts into
-   its own batch folder (map-side combined, so a hot key is one row per
-   task);
-2. reads the counters (sums of the partial counts) and ranks them: hot
-   types with their level, active users with their level, and the current
-   hour's trends against the hour before;
+   per (event-time hour, type).  Batch ``n`` writes version ``n`` of each
+   counter: version ``n - 1`` plus the batch's partial counts, aggregated
+   (map-side combined, so a hot key is one row per task).  A refresh reads
+   one version, whose size is bounded by the number of keys, not by the
+   number of batches, and a replayed batch rewrites the same version;
+2. ranks the counters: hot types with their level, active users with their
+   level, and the current hour's trends against the hour before;
 3. writes those sections as this run's table and replaces the top-types
    snapshot unless it is empty.
 
@@ -28,47 +29,61 @@ from clicktrail.functions.columns import hour_start
 from clicktrail.operators.counts import rank_counts
 from clicktrail.plans.reports import REFRESH_COLUMNS, refresh_from_counters
 from clicktrail.sources import snapshot as snapshots
-from clicktrail.streaming.common import read_batches, run_query, write_batch
+from clicktrail.streaming.common import batch_folder, run_query
 
-PARTIAL_SCHEMAS = {
-    "type_partials": "event_type string, event_count bigint, batch_id int",
-    "user_partials": "user_id string, event_count bigint, batch_id int",
-    "hour_partials": "hour timestamp_ntz, event_type string, event_count bigint, batch_id int",
-    "clock": "as_of timestamp_ntz, batch_id int",
+COUNTERS = {
+    "type_totals": (["event_type"], "event_type string, event_count bigint"),
+    "user_totals": (["user_id"], "user_id string, event_count bigint"),
+    "hour_totals": (["hour", "event_type"], "hour timestamp_ntz, event_type string, event_count bigint"),
 }
+CLOCK_SCHEMA = "as_of timestamp_ntz"
 
 
 def _partials(batch: DataFrame) -> dict[str, DataFrame]:
     return {
-        "type_partials": batch.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count")),
-        "user_partials": batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")),
-        "hour_partials": batch.groupBy(hour_start(F.col("event_time")).alias("hour"), "event_type").agg(
+        "type_totals": batch.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count")),
+        "user_totals": batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")),
+        "hour_totals": batch.groupBy(hour_start(F.col("event_time")).alias("hour"), "event_type").agg(
             F.count(F.lit(1)).alias("event_count")
         ),
-        "clock": batch.agg(F.max("processed_time").alias("as_of")),
     }
 
 
-def _counter(spark: SparkSession, out_dir: str, name: str, keys: list[str]) -> DataFrame:
-    partials = read_batches(spark, os.path.join(out_dir, name), PARTIAL_SCHEMAS[name])
-    return partials.groupBy(*keys).agg(F.sum("event_count").cast("long").alias("event_count"))
+def _version(spark: SparkSession, out_dir: str, name: str, batch_id: int, schema: str) -> DataFrame | None:
+    """Version ``batch_id`` of a counter, or None before the first batch."""
+    if batch_id < 0:
+        return None
+    return spark.read.schema(schema).parquet(batch_folder(os.path.join(out_dir, name), batch_id))
+
+
+def fold_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write version ``batch_id`` of every counter and of the clock."""
+    for name, partial in _partials(batch).items():
+        keys, schema = COUNTERS[name]
+        previous = _version(spark, out_dir, name, batch_id - 1, schema)
+        rows = partial if previous is None else previous.unionByName(partial)
+        totals = rows.groupBy(*keys).agg(F.sum("event_count").cast("long").alias("event_count"))
+        totals.write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, name), batch_id))
+    clock = batch.agg(F.max("processed_time").alias("as_of"))
+    previous_clock = _version(spark, out_dir, "clock", batch_id - 1, CLOCK_SCHEMA)
+    if previous_clock is not None:
+        clock = clock.unionByName(previous_clock).agg(F.max("as_of").alias("as_of"))
+    clock.coalesce(1).write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "clock"), batch_id))
 
 
 def refresh_once(spark: SparkSession, out_dir: str, run_id: int, types: int = 10, users: int = 20) -> DataFrame:
-    """Rank the live counters and write this run's sections and snapshot."""
-    type_counts = _counter(spark, out_dir, "type_partials", ["event_type"])
-    user_counts = _counter(spark, out_dir, "user_partials", ["user_id"])
-    hour_counts = _counter(spark, out_dir, "hour_partials", ["hour", "event_type"])
-    clock = read_batches(spark, os.path.join(out_dir, "clock"), PARTIAL_SCHEMAS["clock"]).agg(
-        F.max("as_of").alias("as_of")
-    ).first()["as_of"]
+    """Rank counter version ``run_id`` and write this run's sections and snapshot."""
+    totals = {name: _version(spark, out_dir, name, run_id, schema) for name, (_, schema) in COUNTERS.items()}
+    clock = _version(spark, out_dir, "clock", run_id, CLOCK_SCHEMA).first()["as_of"]
     if clock is None:
         return spark.createDataFrame([], "section string, rank int, key string, event_count bigint, level string, growth double")
     current_hour = hour_start(F.lit(clock).cast("timestamp_ntz"))
-    report = refresh_from_counters(type_counts, user_counts, hour_counts, current_hour, types, users)
+    report = refresh_from_counters(
+        totals["type_totals"], totals["user_totals"], totals["hour_totals"], current_hour, types, users
+    )
     run_path = os.path.join(out_dir, "hot_data", f"run={int(run_id)}")
     report.coalesce(1).write.mode("overwrite").partitionBy("section").parquet(run_path)
-    snapshot = counts_snapshot(type_counts, clock, types)
+    snapshot = counts_snapshot(totals["type_totals"], clock, types)
     snapshots.write_snapshot(snapshot, os.path.join(out_dir, "top_events_snapshot"))
     return spark.read.parquet(run_path).select(*REFRESH_COLUMNS)
 
@@ -97,8 +112,7 @@ def start_hot_analysis(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("event_type", "user_id", "event_time", "processed_time").persist()
         try:
-            for name, partial in _partials(rows).items():
-                write_batch(partial, os.path.join(out_dir, name), batch_id)
+            fold_batch(spark, rows, out_dir, batch_id)
         finally:
             rows.unpersist()
         refresh_once(spark, out_dir, batch_id, types, users)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clicktrail.functions.columns import hour_start
 from clicktrail.operators import counts, daily_stats, ingest, recent
+from clicktrail.plans import reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, TOPIC_RECORD
 from clicktrail.sources.tables import read_table
-from clicktrail.streaming import counters, daily_stats as stream_stats
+from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis
 from clicktrail.streaming import ingest as stream_ingest
 from clicktrail.streaming import recent as stream_recent
 from clicktrail.streaming.common import finish, stream_table
@@ -146,3 +148,22 @@ def test_event_ingest_stores_each_record_once(spark, sf001, tmp_path):
     _same(stored.join(timed.select(*keys), keys).select(*timed.columns).drop("processed_time"), timed.drop("processed_time"))
     stamps = records.select(*keys, "timestamp").distinct()
     assert stored.join(stamps, keys).filter(F.col("processed_time") < F.col("timestamp")).count() == 0
+
+
+def test_hot_analysis_stream_equals_batch(spark, events, event_files, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for part in event_files[:2]:
+        _land(spark, part, landing, STORED_EVENT)
+    finish(hot_analysis.start_hot_analysis(stream_table(spark, landing, STORED_EVENT, 1), out, ck))
+    for part in event_files[2:]:
+        _land(spark, part, landing, STORED_EVENT)
+    finish(hot_analysis.start_hot_analysis(stream_table(spark, landing, STORED_EVENT, 1), out, ck))
+    got = hot_analysis.latest_refresh(spark, out)
+    clock = events.agg(F.max("processed_time")).first()[0]
+    want = reports.refresh_from_counters(
+        events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count")),
+        events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")),
+        counts.hour_type_counts(events),
+        hour_start(F.lit(clock).cast("timestamp_ntz")),
+    )
+    _same(got, want)
