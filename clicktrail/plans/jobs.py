@@ -162,7 +162,10 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user live recent lists kept as streaming state, read at the newest arrival."""
     out, checkpoint = _run("recent-lists", spark)
-    finish(stream_recent.start_recent_lists(_event_stream(spark, tables_dir), out, checkpoint, 100, 86400))
+    query = stream_recent.start_recent_lists(
+        _event_stream(spark, tables_dir), out, checkpoint, 100, 86400, sweep_when_idle=False
+    )
+    finish(query)
     return stream_recent.read_recent_lists(spark, out, ttl=86400)
 
 
