@@ -226,9 +226,13 @@ def collect_rejects(requests: DataFrame, lenient_time: bool = False) -> DataFram
     return rejected_checks(validate_requests(requests, lenient_time))
 
 
-def with_topic_record(events: DataFrame) -> DataFrame:
-    """Add the topic record of each routed event: a random ``key`` and the
-    JSON ``value``.
+def with_topic_record(events: DataFrame, key: str = "random") -> DataFrame:
+    """Add the topic record of each routed event: its ``key`` and the JSON
+    ``value``.
+
+    ``key="random"`` gives a random UUID per record, as the collector does;
+    ``key="user_id"`` keys records by user, as the second publisher does,
+    which keeps one user's events in one topic partition.
 
     The value carries the wire field names; ``eventTime`` is ISO text with a
     fraction only when nonzero and ``eventData`` is a nested object.
@@ -245,12 +249,18 @@ def with_topic_record(events: DataFrame) -> DataFrame:
             F.col("ip_address").alias("ipAddress"),
         )
     )
-    return events.withColumn("key", F.expr("uuid()")).withColumn("value", value)
-
-
-def to_topic_records(events: DataFrame) -> DataFrame:
-    """Serialise routed events as topic records: topic, random key, JSON value."""
-    return with_topic_record(events).select("request_id", "position", "topic", "key", "value")
+    if key == "random":
+        key_col = F.expr("uuid()")
+    elif key == "user_id":
+        key_col = F.col("user_id")
+    else:
+        raise ValueError("key must be 'random' or 'user_id'")
+    return events.withColumn("key", key_col).withColumn("value", value)
+
+
+def to_topic_records(events: DataFrame, key: str = "random") -> DataFrame:
+    """Serialise routed events as topic records: topic, key, JSON value."""
+    return with_topic_record(events, key).select("request_id", "position", "topic", "key", "value")
 
 
 # -------------------------------------------------------------- consumption

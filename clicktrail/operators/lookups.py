@@ -44,11 +44,14 @@ def prefix_rows(events: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def events_by_user_prefix(events: DataFrame, prefix: str) -> DataFrame:
+def events_by_user_prefix(events: DataFrame, prefix: str, limit: int | None = None) -> DataFrame:
     """Rows of users whose id starts with ``prefix`` (literally), latest
-    processed first, numbered without limit."""
+    processed first, numbered; all of them unless ``limit`` is given."""
     rows = prefix_rows(events, prefix)
     order = [F.col("processed_time").desc_nulls_last(), F.col("id").desc_nulls_last()]
+    if limit is not None:
+        ranked = top_n(rows, order, limit).withColumn("rank", F.col("rank").cast("long"))
+        return ranked.select("rank", "id", "user_id", "event_type", "event_time", "processed_time")
     ranked = global_rank(rows, order)
     return ranked.select("rank", "id", "user_id", "event_type", "event_time", "processed_time")
 

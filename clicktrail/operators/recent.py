@@ -108,10 +108,16 @@ def live_recent_events(
     )
 
 
-def _window_stats(events: DataFrame, last: int, user_id: str | None) -> DataFrame:
+def _window_stats(
+    events: DataFrame, last: int, user_id: str | None, as_of=None, ttl: int = DEFAULT_TTL_SECONDS
+) -> DataFrame:
     """Per user: rows and distinct types among the newest ``last`` arrivals,
-    plus the per-type counts of that window."""
-    newest = newest_arrivals(events, int(last), user_id)
+    plus the per-type counts of that window.  With ``as_of`` the window is
+    the newest ``last`` rows of the live (expiring) list at that moment."""
+    if as_of is None:
+        newest = newest_arrivals(events, int(last), user_id)
+    else:
+        newest = live_recent_events(events, as_of, ttl, DEFAULT_CAPACITY, user_id).filter(F.col("rank") <= int(last))
     per_type = newest.groupBy("user_id", "event_type").agg(F.count(F.lit(1)).alias("n"))
     return per_type.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("window_events"),
@@ -125,9 +131,15 @@ def activity_score(window_events, window_types):
     return window_events + F.lit(10) * window_types
 
 
-def user_activity_score(events: DataFrame, last: int = 50, user_id: str | None = None) -> DataFrame:
-    """Score per user over the newest ``last`` arrivals: events + 10 * distinct types."""
-    stats = _window_stats(events, last, user_id)
+def user_activity_score(
+    events: DataFrame, last: int = 50, user_id: str | None = None, as_of=None, ttl: int = DEFAULT_TTL_SECONDS
+) -> DataFrame:
+    """Score per user over the newest ``last`` arrivals: events + 10 * distinct types.
+
+    With ``as_of`` the arrivals come from the live recent list at that
+    moment (lists expire ``ttl`` seconds after their last arrival).
+    """
+    stats = _window_stats(events, last, user_id, as_of, ttl)
     return stats.select(
         "user_id",
         "window_events",
@@ -136,10 +148,13 @@ def user_activity_score(events: DataFrame, last: int = 50, user_id: str | None =
     )
 
 
-def user_heatmap(events: DataFrame, last: int = 50, user_id: str | None = None) -> DataFrame:
+def user_heatmap(
+    events: DataFrame, last: int = 50, user_id: str | None = None, as_of=None, ttl: int = DEFAULT_TTL_SECONDS
+) -> DataFrame:
     """Per user over the newest ``last`` arrivals: count, type distribution,
-    activity score and its level (VERY_HIGH cannot occur with last=50)."""
-    stats = _window_stats(events, last, user_id)
+    activity score and its level (VERY_HIGH cannot occur with last=50).
+    ``as_of`` reads the live recent list instead, as for the score."""
+    stats = _window_stats(events, last, user_id, as_of, ttl)
     score = activity_score(F.col("window_events"), F.col("window_types"))
     return stats.select(
         "user_id",

@@ -170,3 +170,18 @@ def test_global_rank_matches_sorting(spark):
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
     by_rank = [(r.k, r.id) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert by_rank == sorted(((r.k, r.id) for r in ranked), key=lambda t: (-t[0], t[1]))
+
+
+def test_scores_over_live_lists(spark):
+    rows = [(i + 1, "u", f"T{i % 3}", _hour(h), _hour(h)) for i, h in enumerate((0, 1, 2, 40, 41))]
+    events = _events(spark, rows)
+    live = recent.user_activity_score(events, last=50, as_of=_hour(42)).first()
+    assert (live.window_events, live.window_types) == (2, 2)
+    assert recent.user_activity_score(events, last=50, as_of=_hour(70)).count() == 0
+    assert recent.user_heatmap(events, last=1, as_of=_hour(42)).first().total_events == 1
+
+
+def test_prefix_listing_with_limit(spark):
+    rows = [(i + 1, f"user_5{i % 3}", "A", _hour(0), _hour(i)) for i in range(10)]
+    got = lookups.events_by_user_prefix(_events(spark, rows), "user_51", limit=2).orderBy("rank").collect()
+    assert [r.id for r in got] == [8, 5] and [r.rank for r in got] == [1, 2]
