@@ -10,7 +10,7 @@ above the old maximum in a fixed key order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import ts_lit
@@ -33,11 +33,18 @@ def merge_daily_stats(existing: DataFrame, rollup: DataFrame, merged_at=None) ->
     """Merge a ``(user_id, event_type, stat_date, event_count, last_event_time)``
     rollup into an existing daily statistics table; return the whole table.
 
+    Should the existing table hold a key twice, its most recently updated
+    row is the one merged, so the result has one row per key.
+
     ``merged_at`` stamps ``created_at``/``updated_at`` of changed rows; it
     defaults to the current time.
     """
     stamp = ts_lit(merged_at) if merged_at is not None else F.localtimestamp()
-    old = existing.select(
+    newest_first = Window.partitionBy(*KEY).orderBy(F.col("updated_at").desc_nulls_last(), F.col("id").desc_nulls_last())
+    existing_once = (
+        existing.withColumn("_copy", F.row_number().over(newest_first)).filter(F.col("_copy") == 1).drop("_copy")
+    )
+    old = existing_once.select(
         *KEY,
         F.col("event_count").alias("_old_count"),
         F.col("last_event_time").alias("_old_last"),

@@ -185,3 +185,27 @@ def test_prefix_listing_with_limit(spark):
     rows = [(i + 1, f"user_5{i % 3}", "A", _hour(0), _hour(i)) for i in range(10)]
     got = lookups.events_by_user_prefix(_events(spark, rows), "user_51", limit=2).orderBy("rank").collect()
     assert [r.id for r in got] == [8, 5] and [r.rank for r in got] == [1, 2]
+
+
+def test_merge_keeps_one_row_per_key(spark):
+    from clicktrail.operators.daily_stats import merge_daily_stats
+
+    day = dt.date(2025, 3, 1)
+    old = spark.createDataFrame(
+        [
+            (1, "u", "A", 5, _hour(1), day, _hour(0), _hour(1)),
+            (2, "u", "A", 6, _hour(2), day, _hour(0), _hour(3)),
+            (3, "v", "B", None, None, day, _hour(0), _hour(0)),
+        ],
+        "id long, user_id string, event_type string, event_count long, last_event_time timestamp_ntz, "
+        "stat_date date, created_at timestamp_ntz, updated_at timestamp_ntz",
+    )
+    rollup = spark.createDataFrame(
+        [("v", "B", day, 2, _hour(5)), ("w", "C", day, 1, _hour(6))],
+        "user_id string, event_type string, stat_date date, event_count long, last_event_time timestamp_ntz",
+    )
+    got = {(r.user_id, r.event_type): r for r in merge_daily_stats(old, rollup, merged_at=_hour(9)).collect()}
+    assert set(got) == {("u", "A"), ("v", "B"), ("w", "C")}
+    assert got[("u", "A")].event_count == 6 and got[("u", "A")].id == 2
+    assert got[("v", "B")].event_count == 2 and got[("v", "B")].id == 3 and got[("v", "B")].updated_at == _hour(9)
+    assert got[("w", "C")].id == 4 and got[("w", "C")].created_at == _hour(9)
