@@ -178,20 +178,28 @@ def consumer_backlog(processing_log: DataFrame) -> DataFrame:
 def repeated_request_bodies(requests: DataFrame) -> DataFrame:
     """Request bodies received more than once at the same endpoint, such as
     client retries: copies, the first request id, first and last receive
-    time.  Bodies are grouped exactly and reported by their 64-bit hash."""
-    grouped = requests.groupBy("endpoint", "body").agg(
+    time.  Bodies are reported by their 64-bit hash.
+
+    Bodies can be kilobytes long, so rows are grouped by the body's SHA-256
+    digest (32 bytes) rather than by the text itself; the shuffle carries
+    digests, not bodies.
+    """
+    keyed = requests.select(
+        "endpoint",
+        F.sha2(F.col("body"), 256).alias("_digest"),
+        F.xxhash64("body").alias("body_hash"),
+        "request_id",
+        "received_at",
+    )
+    grouped = keyed.groupBy("endpoint", "_digest").agg(
         F.count(F.lit(1)).alias("copies"),
+        F.min("body_hash").alias("body_hash"),
         F.min_by("request_id", F.struct("received_at", "request_id")).alias("first_request_id"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
     return grouped.filter(F.col("copies") >= 2).select(
-        "endpoint",
-        F.xxhash64("body").alias("body_hash"),
-        "copies",
-        "first_request_id",
-        "first_received",
-        "last_received",
+        "endpoint", "body_hash", "copies", "first_request_id", "first_received", "last_received"
     )
 
 
@@ -201,9 +209,15 @@ CONTENT = ["user_id", "event_type", "source", "event_time", "event_data", "sessi
 def client_duplicate_events(events: DataFrame) -> DataFrame:
     """Stored events whose whole content repeats under different topic
     records: events a client sent twice, as opposed to one record stored
-    twice.  One row per repeated content with its copies and records."""
+    twice.  One row per repeated content with its copies and records.
+
+    The long content fields are grouped by the SHA-256 digest of their JSON
+    serialisation (nulls and empty strings stay distinct), so payloads are
+    not shuffled.
+    """
+    payload = F.to_json(F.struct("source", "event_data", "session_id", "device_info", "ip_address"))
     lineage = F.when(_has_lineage(), F.struct(*LINEAGE))
-    grouped = events.groupBy(*CONTENT).agg(
+    grouped = events.groupBy("user_id", "event_type", "event_time", F.sha2(payload, 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(lineage).alias("records"),
         F.min("id").alias("first_id"),
