@@ -91,16 +91,60 @@ def iso_time_text(ts: Column) -> Column:
 
     The fraction uses as few digits as needed, as ISO local date-time does.
     """
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
+    base = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d",
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
+    )
+    fraction = F.regexp_replace(F.format_string("%06d", micro_of_second(ts)), "0+$", "")
     return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(
         F.when(fraction == "", base).otherwise(F.concat(base, F.lit("."), fraction))
     )
 
 
+def micro_of_second(ts: Column) -> Column:
+    """The microseconds within the second of a zone-less time."""
+    return (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long") % F.lit(1_000_000)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, from its digits
+    alone (days of its date, then hour, minute, second and fraction)."""
+    seconds = (
+        F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400)
+        + F.hour(ts) * F.lit(3_600)
+        + F.minute(ts) * F.lit(60)
+        + F.second(ts)
+    )
+    return seconds * F.lit(1_000_000) + micro_of_second(ts)
+
+
+def epoch_instant(ts: Column) -> Column:
+    """A zone-less time as the instant with the same digits in UTC.
+
+    Watermarks and state timeouts need instants; this mapping does not
+    depend on the session time zone, so a wall-clock time never moves.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def from_epoch_instant(instant: Column) -> Column:
+    """The inverse of :func:`epoch_instant`: the UTC digits of an instant."""
+    micros = F.unix_micros(instant)
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    of_day = micros - days.cast("long") * F.lit(86_400_000_000)
+    day = F.date_from_unix_date(days)
+    seconds = ((of_day % F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (of_day / F.lit(3_600_000_000)).cast("int"),
+        ((of_day % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        seconds,
+    )
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -169,24 +213,33 @@ def activity_level(score: Column, cuts: tuple[int, int, int] = ACTIVITY_CUTS) ->
     )
 
 
+# Time helpers below work on the digits of zone-less times only, so results
+# never depend on the session time zone (no daylight-saving gaps).
+
+
 def hour_label(ts: Column) -> Column:
     """Hour bucket label ``yyyy-MM-dd-HH``."""
-    return F.date_format(ts, "yyyy-MM-dd-HH")
+    return F.format_string("%04d-%02d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
+
+
+def hour_minute_label(ts: Column) -> Column:
+    """Hour label ``yyyy-MM-dd HH:00``."""
+    return F.format_string("%04d-%02d-%02d %02d:00", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
 
 
 def day_label(ts: Column) -> Column:
-    """Day bucket label ``yyyy-MM-dd``."""
-    return F.date_format(ts, "yyyy-MM-dd")
+    """Day bucket label ``yyyy-MM-dd`` (of a time or a date)."""
+    return F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts))
 
 
 def hour_start(ts: Column) -> Column:
     """Start of the clock hour, kept zone-less."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def day_start(ts: Column) -> Column:
     """Midnight of the calendar day, kept zone-less."""
-    return F.date_trunc("day", ts).cast("timestamp_ntz")
+    return F.to_date(ts).cast("timestamp_ntz")
 
 
 def arrival_order_desc() -> list[Column]:

@@ -18,6 +18,7 @@ from clicktrail.functions.columns import (
     day_start,
     hot_level,
     hour_label,
+    hour_minute_label,
     hour_start,
     ts_lit,
     whole_seconds_between,
@@ -249,7 +250,7 @@ def current_hour_stats(events: DataFrame, as_of, n: int = 10) -> DataFrame:
     """Top types from the start of ``as_of``'s hour to ``as_of``, labelled ``yyyy-MM-dd HH:00``."""
     end = ts_lit(as_of)
     ranked = top_types_in_range_col(events, hour_start(end), end, n)
-    return ranked.select(F.date_format(end, "yyyy-MM-dd HH:00").alias("period"), "rank", "event_type", "event_count")
+    return ranked.select(hour_minute_label(end).alias("period"), "rank", "event_type", "event_count")
 
 
 def top_types_in_range_col(events: DataFrame, start, end, n: int) -> DataFrame:

@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import ts_lit
+from clicktrail.functions.columns import micro_of_second, ts_lit
 from clicktrail.operators.counts import top_event_types
 
 SNAPSHOT_COLUMNS = "rank int, event_type string, event_count bigint, snapshot_time timestamp_ntz"
@@ -45,7 +45,14 @@ def write_snapshot(snapshot: DataFrame, path: str) -> bool:
 
 def snapshot_stamp(snapshot: DataFrame) -> str:
     """A sortable version name from the snapshot time (bounded: one row)."""
-    stamp = snapshot.agg(F.date_format(F.max("snapshot_time"), "yyyyMMddHHmmssSSSSSS").alias("s")).first()
+    latest = F.max("snapshot_time")
+    stamp = snapshot.agg(
+        F.format_string(
+            "%04d%02d%02d%02d%02d%02d%06d",
+            F.year(latest), F.month(latest), F.dayofmonth(latest), F.hour(latest), F.minute(latest),
+            F.second(latest), micro_of_second(latest),
+        ).alias("s")
+    ).first()
     return stamp["s"]
 
 

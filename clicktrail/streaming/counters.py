@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktrail.functions.columns import epoch_instant, from_epoch_instant
 from clicktrail.streaming.common import latest_per_key, read_batches, run_query, write_batch
 
 COUNT_SCHEMAS = {
@@ -40,17 +41,24 @@ def running_counts(events: DataFrame, kind: str, watermark: str | None = None) -
         return events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"))
     if kind in ("hourly_counts", "daily_counts"):
         size = "1 hour" if kind == "hourly_counts" else "1 day"
-        rows = events
-        if watermark:
-            rows = rows.withColumn("_event_ts", F.col("event_time").cast("timestamp")).withWatermark(
+        if not watermark:
+            counted = events.groupBy(F.window("event_time", size).alias("w"), "event_type").agg(
+                F.count(F.lit(1)).alias("event_count")
+            )
+            start, end = F.col("w.start"), F.col("w.end")
+        else:
+            # Watermarks need instants: window the UTC instant of the digits,
+            # evict windows the watermark has passed, map the bounds back.
+            rows = events.withColumn("_event_ts", epoch_instant(F.col("event_time"))).withWatermark(
                 "_event_ts", watermark
             )
-        counted = rows.groupBy(F.window("event_time", size).alias("w"), "event_type").agg(
-            F.count(F.lit(1)).alias("event_count")
-        )
+            counted = rows.groupBy(F.window("_event_ts", size).alias("w"), "event_type").agg(
+                F.count(F.lit(1)).alias("event_count")
+            )
+            start, end = from_epoch_instant(F.col("w.start")), from_epoch_instant(F.col("w.end"))
         return counted.select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            start.cast("timestamp_ntz").alias("window_start"),
+            end.cast("timestamp_ntz").alias("window_end"),
             "event_type",
             "event_count",
         )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktrail.functions.columns import hour_start
+from clicktrail.functions.columns import hour_start, ts_lit
 from clicktrail.operators.counts import rank_counts
 from clicktrail.plans.reports import REFRESH_COLUMNS, refresh_from_counters
 from clicktrail.sources import snapshot as snapshots
@@ -77,7 +77,7 @@ def refresh_once(spark: SparkSession, out_dir: str, run_id: int, types: int = 10
     clock = _version(spark, out_dir, "clock", run_id, CLOCK_SCHEMA).first()["as_of"]
     if clock is None:
         return spark.createDataFrame([], "section string, rank int, key string, event_count bigint, level string, growth double")
-    current_hour = hour_start(F.lit(clock).cast("timestamp_ntz"))
+    current_hour = hour_start(ts_lit(clock))
     report = refresh_from_counters(
         totals["type_totals"], totals["user_totals"], totals["hour_totals"], current_hour, types, users
     )
@@ -91,7 +91,7 @@ def refresh_once(spark: SparkSession, out_dir: str, run_id: int, types: int = 10
 def counts_snapshot(type_counts: DataFrame, as_of, n: int) -> DataFrame:
     """Top-``n`` snapshot rows from a live type counter."""
     return rank_counts(type_counts, "event_type", n).withColumn(
-        "snapshot_time", F.lit(as_of).cast("timestamp_ntz")
+        "snapshot_time", ts_lit(as_of)
     )
 
 

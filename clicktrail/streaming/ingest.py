@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktrail.functions.columns import epoch_instant
 from clicktrail.operators import ingest
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS
 from clicktrail.streaming.common import read_batches, run_query, write_batch
@@ -94,7 +95,7 @@ def start_event_ingest(
     of it is still recognised; the deduplication state is dropped after it.
     """
     present = records.filter(F.col("value").isNotNull())
-    deduped = present.withColumn("_record_ts", F.col("timestamp").cast("timestamp")).withWatermark(
+    deduped = present.withColumn("_record_ts", epoch_instant(F.col("timestamp"))).withWatermark(
         "_record_ts", dedup_horizon
     ).dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).drop("_record_ts")
     events_root = os.path.join(out_dir, "events")

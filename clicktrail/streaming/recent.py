@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clicktrail.functions.columns import micros_between
+from clicktrail.functions.columns import epoch_instant, micros_between, ts_lit
 from clicktrail.streaming.common import read_batches, rows_of_latest_batch, run_query, write_batch
 
 LIST_SCHEMA = (
@@ -178,7 +178,7 @@ def start_recent_lists(
         "event_time",
         "processed_time",
         "offset",
-        F.col("processed_time").cast("timestamp").alias("_arrival"),
+        epoch_instant(F.col("processed_time")).alias("_arrival"),
     ).withWatermark("_arrival", f"{int(ttl)} seconds")
     lists = rows.groupBy("user_id").applyInPandasWithState(
         recent_list_updater(int(capacity), int(ttl)),
@@ -206,7 +206,7 @@ def read_recent_lists(spark: SparkSession, out_dir: str, as_of=None, ttl: int =
     batches = read_batches(spark, out_dir, LIST_SCHEMA + ", batch_id int")
     current = rows_of_latest_batch(batches, ["user_id"]).filter(F.col("rank").isNotNull())
     if as_of is not None:
-        moment = current.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
+        moment = current.sparkSession.range(1).select(ts_lit(as_of).alias("_as_of"))
     else:
         moment = current.agg(F.max("last_processed").alias("_as_of"))
     alive = current.crossJoin(F.broadcast(moment)).filter(
