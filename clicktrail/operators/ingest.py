@@ -55,39 +55,52 @@ WIRE_FIELDS = {
 # ------------------------------------------------------------------ variants
 
 
-def _field(doc: Column, name: str) -> Column:
-    """A field of a JSON object as a variant (null when missing)."""
-    return F.try_variant_get(doc, f"$.{name}", "variant")
-
-
 def _json_type(value: Column) -> Column:
+    """The JSON type of a variant, such as STRING or OBJECT<...>."""
     return F.schema_of_variant(value)
 
 
-def _is_object(doc: Column) -> Column:
-    return F.coalesce(_json_type(doc).startswith("OBJECT"), F.lit(False))
-
-
 def _is_absent(value: Column) -> Column:
     """Missing or JSON null."""
     return value.isNull() | F.coalesce(F.is_variant_null(value), F.lit(False))
 
 
-def _string_field(doc: Column, name: str) -> Column:
-    """A field's text when it is a JSON string, else null."""
-    value = _field(doc, name)
+def _json_text(value: Column) -> Column:
+    """A variant re-serialised as JSON text; null when missing or JSON null."""
+    return F.when(~_is_absent(value), F.to_json(value))
+
+
+# The wire event as a struct of variants: one pass over each event object
+# extracts every field (names match exactly); a value that is not a JSON
+# object casts to null.
+EVENT_STRUCT = "struct<" + ", ".join(f"{name}: variant" for name in WIRE_FIELDS) + ">"
+
+
+def _as_event(doc: Column) -> Column:
+    return F.try_variant_get(doc, "$", EVENT_STRUCT)
+
+
+def _string_value(value: Column) -> Column:
+    """A variant's text when it is a JSON string, else null."""
     return F.when(_json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _text_field(doc: Column, name: str) -> Column:
-    """A scalar field as text whatever its JSON type (null when missing)."""
-    return F.try_variant_get(doc, f"$.{name}", "string")
+def _text_value(value: Column) -> Column:
+    """A scalar variant as text whatever its JSON type (null when JSON null)."""
+    return F.try_variant_get(value, "$", "string")
 
 
-def _json_text_field(doc: Column, name: str) -> Column:
-    """A field re-serialised as JSON text; null when missing or JSON null."""
-    value = _field(doc, name)
-    return F.when(~_is_absent(value), F.to_json(value))
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy JSON parsing.
+
+    Only when the input has fewer partitions than the default parallelism
+    (a small file or micro-batch); wide inputs are left as they are, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 # ---------------------------------------------------------------- collection
@@ -101,6 +114,7 @@ def explode_requests(requests: DataFrame) -> DataFrame:
     endpoint expects).  A malformed body yields one row with a null
     position and element; an empty array yields no rows.
     """
+    requests = spread_for_parsing(requests)
     doc = F.try_parse_json(F.col("body"))
     is_batch = F.col("endpoint").isin(*BATCH_ENDPOINTS)
     kind = _json_type(doc)
@@ -126,26 +140,25 @@ def explode_requests(requests: DataFrame) -> DataFrame:
 
 def _checked_elements(exploded: DataFrame) -> DataFrame:
     """Extract fields and the outcome of every check for each element."""
-    e = F.col("element")
-    time_value = _field(e, "eventTime")
-    time_text = _string_field(e, "eventTime")
-    return exploded.select(
+    staged = exploded.withColumn("e", _as_event(F.col("element")))
+    e = F.col("e")
+    return staged.select(
         "request_id",
         "x_forwarded_for",
         "remote_addr",
         "received_at",
         "body_ok",
         F.col("position").cast("int").alias("position"),
-        _is_object(e).alias("is_object"),
-        _string_field(e, "userId").alias("user_id"),
-        _string_field(e, "eventType").alias("event_type"),
-        _string_field(e, "source").alias("source"),
-        _is_absent(time_value).alias("time_missing"),
-        parse_iso_time(time_text).alias("parsed_time"),
-        _json_text_field(e, "eventData").alias("event_data"),
-        _text_field(e, "sessionId").alias("session_id"),
-        _text_field(e, "deviceInfo").alias("device_info"),
-        _text_field(e, "ipAddress").alias("ip_address"),
+        e.isNotNull().alias("is_object"),
+        _string_value(e.userId).alias("user_id"),
+        _string_value(e.eventType).alias("event_type"),
+        _string_value(e.source).alias("source"),
+        _is_absent(e.eventTime).alias("time_missing"),
+        parse_iso_time(_string_value(e.eventTime)).alias("parsed_time"),
+        _json_text(e.eventData).alias("event_data"),
+        _text_value(e.sessionId).alias("session_id"),
+        _text_value(e.deviceInfo).alias("device_info"),
+        _text_value(e.ipAddress).alias("ip_address"),
     )
 
 
@@ -293,24 +306,25 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None) ->
     before the record's own timestamp.
     """
     stored_at = stored_at if stored_at is not None else F.localtimestamp()
-    doc = F.try_parse_json(F.col("value"))
-    present = records.filter(F.col("value").isNotNull())
-    staged = present.select(
+    present = spread_for_parsing(records.filter(F.col("value").isNotNull()))
+    parsed = present.withColumn("_e", _as_event(F.try_parse_json(F.col("value"))))
+    e = F.col("_e")
+    staged = parsed.select(
         "topic",
         "partition",
         "offset",
         "value",
         F.greatest(stored_at.cast("timestamp_ntz"), F.col("timestamp")).alias("processed_time"),
-        _is_object(doc).alias("_object"),
-        _text_field(doc, "userId").alias("user_id"),
-        _text_field(doc, "eventType").alias("event_type"),
-        _text_field(doc, "source").alias("source"),
-        _is_absent(_field(doc, "eventTime")).alias("_time_missing"),
-        parse_iso_time(_string_field(doc, "eventTime")).alias("_time"),
-        _json_text_field(doc, "eventData").alias("event_data"),
-        _text_field(doc, "sessionId").alias("session_id"),
-        _text_field(doc, "deviceInfo").alias("device_info"),
-        _text_field(doc, "ipAddress").alias("ip_address"),
+        e.isNotNull().alias("_object"),
+        _text_value(e.userId).alias("user_id"),
+        _text_value(e.eventType).alias("event_type"),
+        _text_value(e.source).alias("source"),
+        _is_absent(e.eventTime).alias("_time_missing"),
+        parse_iso_time(_string_value(e.eventTime)).alias("_time"),
+        _json_text(e.eventData).alias("event_data"),
+        _text_value(e.sessionId).alias("session_id"),
+        _text_value(e.deviceInfo).alias("device_info"),
+        _text_value(e.ipAddress).alias("ip_address"),
     )
     reason = (
         F.when(~F.col("_object"), F.lit("Malformed record"))
