@@ -167,3 +167,38 @@ def test_hot_analysis_stream_equals_batch(spark, events, event_files, tmp_path):
         hour_start(F.lit(clock).cast("timestamp_ntz")),
     )
     _same(got, want)
+
+
+def _forget_last_commit(checkpoint):
+    """Make the newest micro-batch look uncommitted, as after a crash between
+    writing its output and recording the commit (files made by this test)."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    return last
+
+
+def test_replayed_batches_write_nothing_twice(spark, sf001, events, event_files, tmp_path):
+    requests = read_table(spark, sf001, "collect_requests")
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    parts = _split(requests.withColumn("id", F.col("request_id")), str(tmp_path / "parts"), 2, "received_at")
+    for part in parts:
+        _land(spark, part, landing, COLLECT_REQUEST)
+    finish(stream_ingest.start_collection(stream_table(spark, landing, COLLECT_REQUEST, 1), out, ck))
+    replayed = _forget_last_commit(ck)
+    query = stream_ingest.start_collection(stream_table(spark, landing, COLLECT_REQUEST, 1), out, ck)
+    finish(query)
+    assert [p["batchId"] for p in query.recentProgress][:1] == [replayed]
+    _same(stream_ingest.read_collected_events(spark, out), ingest.collect_events(requests))
+
+    c_landing, c_out, c_ck = (str(tmp_path / n) for n in ("c_landing", "c_out", "c_ck"))
+    for part in event_files:
+        _land(spark, part, c_landing, STORED_EVENT)
+    finish(counters.start_counter(stream_table(spark, c_landing, STORED_EVENT, 1), "type_counts", c_out, c_ck))
+    _forget_last_commit(c_ck)
+    finish(counters.start_counter(stream_table(spark, c_landing, STORED_EVENT, 1), "type_counts", c_out, c_ck))
+    want = counts.event_type_counts(events).select("event_type", "event_count")
+    _same(counters.read_counter(spark, c_out, "type_counts"), want)
