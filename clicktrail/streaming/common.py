@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,11 +93,20 @@ def finish(query: StreamingQuery) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
-    """All batch folders of a sink as one table with a ``batch_id`` column."""
+    """All batch folders of a sink as one table with a ``batch_id`` column.
+
+    Before the first micro-batch has written anything the table is empty
+    (with ``schema``) rather than missing.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(root)
+    try:
+        return reader.parquet(root)
+    except AnalysisException as error:
+        if schema is not None and error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

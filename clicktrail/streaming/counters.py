@@ -10,8 +10,6 @@ their window however late they arrive, unless a watermark is given.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,8 +82,5 @@ def start_counter(
 
 def read_counter(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The current counter table: every key's newest running count."""
-    if not os.path.exists(out_dir.removeprefix("file:")) and "://" not in out_dir:
-        empty = spark.createDataFrame([], COUNT_SCHEMAS[kind])
-        return empty.drop("batch_id")
     batches = read_batches(spark, out_dir, COUNT_SCHEMAS[kind])
     return latest_per_key(batches, COUNT_KEYS[kind])

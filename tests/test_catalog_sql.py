@@ -1,4 +1,4 @@
-"""Each named job equals its reference SQL, on the regular and the odd tables."""
+"""Each named job equals the DuckDB SQL that states its result, on the regular and the odd tables."""
 
 from __future__ import annotations
 

@@ -155,7 +155,7 @@ def test_collect_matches_brute_force(spark, request, which, lenient):
     assert _canon(got_bad) == _canon(want_bad)
 
 
-def test_reference_cases(spark):
+def test_documented_rule_cases(spark):
     # Hand-made requests covering each documented rule; values are invented for the test.
     t0 = dt.datetime(2025, 3, 1, 12, 0, 0)
     rows = [
