@@ -19,21 +19,25 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "clicktrail",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = 8,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the operators assume.
 
-    Times are zone-less, so the session zone is pinned to UTC; adaptive
-    execution coalesces small shuffle partitions and splits skewed ones.
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones.  ``master=None`` and ``shuffle_partitions=None`` leave those to
+    the cluster (``spark-submit``); the session zone is pinned to UTC, which
+    only affects how zone-less times are shown, not the results.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
