@@ -4,8 +4,9 @@ The merge is a full outer join on ``(user_id, event_type, stat_date)``:
 keys in the new rollup take its values, keys only in the old table keep
 theirs, new keys are inserted.  Keys are unique on both sides, so no key
 can skew the join.  Rerunning the merge with the same rollup changes no
-row: ``updated_at`` only moves when a value changes, and new keys get ids
-above the old maximum in a fixed key order.
+row: ``updated_at`` only moves when a value changes, and keys keep their
+ids once they have one.  New keys get unique ids above the old maximum
+without a global sort.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import ts_lit
-from clicktrail.functions.ranking import global_rank
 
 KEY = ["user_id", "event_type", "stat_date"]
 STATS_COLUMNS = [
@@ -80,6 +80,8 @@ def merge_daily_stats(existing: DataFrame, rollup: DataFrame, merged_at=None) ->
     kept = staged.filter(F.col("_existing")).select(*STATS_COLUMNS)
     inserted = staged.filter(~F.col("_existing"))
     base_id = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    numbered = global_rank(inserted.drop("id"), [F.col(k).asc() for k in KEY], "_n")
-    inserted = numbered.crossJoin(base_id).withColumn("id", F.col("_base") + F.col("_n")).select(*STATS_COLUMNS)
+    numbered = inserted.drop("id").withColumn("_n", F.monotonically_increasing_id() + 1)
+    inserted = numbered.crossJoin(F.broadcast(base_id)).withColumn("id", F.col("_base") + F.col("_n")).select(
+        *STATS_COLUMNS
+    )
     return kept.unionByName(inserted)

@@ -100,11 +100,18 @@ def test_daily_stats_stream_equals_merge(spark, sf001, events, event_files, tmp_
     for part in event_files:
         _land(spark, part, landing, STORED_EVENT)
         finish(stream_stats.start_daily_stats(stream_table(spark, landing, STORED_EVENT, 1), out, ck))
-    cols = ["user_id", "event_type", "stat_date", "event_count", "last_event_time", "id", "created_at"]
+    cols = ["user_id", "event_type", "stat_date", "event_count", "last_event_time", "created_at"]
     stamp = "2030-01-01 00:00:00"
-    got = stream_stats.current_daily_stats(spark, base, out, merged_at=stamp).select(*cols)
-    want = daily_stats.merge_daily_stats(base, counts.user_daily_stats(events), merged_at=stamp).select(*cols)
-    _same(got, want)
+    got = stream_stats.current_daily_stats(spark, base, out, merged_at=stamp)
+    want = daily_stats.merge_daily_stats(base, counts.user_daily_stats(events), merged_at=stamp)
+    _same(got.select(*cols), want.select(*cols))
+    # Existing keys keep their ids; new keys get unique ids above the old ones.
+    keys = ["user_id", "event_type", "stat_date"]
+    _same(got.join(base.select(*keys), keys).select(*keys, "id"), base.select(*keys, "id"))
+    top = base.agg(F.max("id")).first()[0]
+    fresh = got.join(base.select(*keys), keys, "left_anti")
+    assert fresh.filter(F.col("id") <= top).count() == 0
+    assert got.select("id").distinct().count() == got.count()
 
 
 def test_merge_is_idempotent(spark, sf001, events):
