@@ -83,33 +83,38 @@ def count_user_events(events: DataFrame, start, end, user_id: str | None = None)
     return user_event_counts(rows, user_id)
 
 
+def period_interval(period: str | None) -> str:
+    """The interval of a period name: hour, day, week (7 days) or month,
+    case-insensitive; an empty or unknown name means a day."""
+    return _PERIOD_INTERVALS.get((period or "").strip().lower(), _PERIOD_INTERVALS["day"])
+
+
 def count_type_in_period(events: DataFrame, event_type: str, as_of, periods=PERIODS) -> DataFrame:
     """Count of one type over each period ending at ``as_of``, both ends included.
 
     Periods are hour, day, week (7 days) and a calendar month (the day is
-    clamped to the month's end).  One scan serves all periods: the widest
-    range is pushed to the Parquet reader, then one conditional count per
-    period.
+    clamped to the month's end); names are case-insensitive, an empty or
+    unknown one counts a day, and each row carries the name as given.  One
+    scan serves all periods: the widest range is pushed to the Parquet
+    reader, then one conditional count per period.
     """
-    unknown = [p for p in periods if p not in _PERIOD_INTERVALS]
-    if unknown:
-        raise ValueError(f"unknown periods: {unknown}")
+    periods = list(dict.fromkeys(periods))
     end = ts_lit(as_of)
-    starts = {p: end - F.expr(_PERIOD_INTERVALS[p]) for p in periods}
+    starts = {p: end - F.expr(period_interval(p)) for p in periods}
     earliest = F.least(*starts.values()) if len(starts) > 1 else next(iter(starts.values()))
     rows = events.filter(
         (F.col("event_type") == event_type) & (F.col("event_time") <= end) & (F.col("event_time") >= earliest)
     )
     counts = rows.agg(
-        *[F.count_if(F.col("event_time") >= starts[p]).alias(p) for p in periods]
+        *[F.count_if(F.col("event_time") >= starts[p]).alias(f"_c{i}") for i, p in enumerate(periods)]
     )
     per_period = [
         F.struct(
             F.lit(p).alias("period"),
             starts[p].alias("start_time"),
-            F.col(p).alias("event_count"),
+            F.col(f"_c{i}").alias("event_count"),
         )
-        for p in periods
+        for i, p in enumerate(periods)
     ]
     return counts.select(F.explode(F.array(*per_period)).alias("r")).select(
         "r.period",
@@ -284,13 +289,18 @@ def active_user_levels(events: DataFrame, n: int = 20, cuts=(100, 500, 1000)) ->
     return label_active_users(counts, n, cuts)
 
 
-def top_types_for_period(events: DataFrame, n: int = 10, granularity: str | None = None) -> DataFrame:
+def top_types_for_period(
+    events: DataFrame, n: int = 10, granularity: str | None = None, period: str | None = None
+) -> DataFrame:
     """Top ``n`` types of every hourly and daily event-time bucket.
 
     Daily counts are rolled up from the hourly aggregate, so the event table
     is scanned once for both granularities.  ``granularity`` restricts the
-    result to ``"hour"`` or ``"day"``.
+    result to ``"hour"`` or ``"day"``; ``period`` to one bucket label, where
+    a 13-character label (``yyyy-MM-dd-HH``) is an hour and any other a day.
     """
+    if period is not None:
+        granularity = "hour" if len(period) == 13 else "day"
     if granularity not in (None, "hour", "day"):
         raise ValueError("granularity must be 'hour', 'day' or None")
     hourly = hour_type_counts(events)
@@ -303,6 +313,8 @@ def top_types_for_period(events: DataFrame, n: int = 10, granularity: str | None
         )
         parts.append(daily.select(F.lit("day").alias("granularity"), day_label(F.col("day")).alias("bucket"), "event_type", "event_count"))
     counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if period is not None:
+        counts = counts.filter(F.col("bucket") == period)
     ranked = top_n_per_group(counts, ["granularity", "bucket"], by_count("event_type"), n)
     return ranked.select("granularity", "bucket", F.col("rank").cast("int"), "event_type", "event_count")
 

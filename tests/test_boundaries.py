@@ -209,3 +209,19 @@ def test_merge_keeps_one_row_per_key(spark):
     assert got[("u", "A")].event_count == 6 and got[("u", "A")].id == 2
     assert got[("v", "B")].event_count == 2 and got[("v", "B")].id == 3 and got[("v", "B")].updated_at == _hour(9)
     assert got[("w", "C")].id == 4 and got[("w", "C")].created_at == _hour(9)
+
+
+def test_period_names(spark):
+    as_of = _hour(30)
+    rows = [(i + 1, "u", "A", _hour(30) - dt.timedelta(hours=h), _hour(30)) for i, h in enumerate((0, 2, 25, 100))]
+    got = {r.period: r.event_count for r in counts.count_type_in_period(_events(spark, rows), "A", as_of, ("HOUR", "", "bogus", "week")).collect()}
+    assert got == {"HOUR": 1, "": 2, "bogus": 2, "week": 4}
+
+
+def test_top_types_of_one_bucket(spark):
+    rows = [(i + 1, "u", f"T{i % 2}", _hour(i % 3), _hour(0)) for i in range(12)]
+    events = _events(spark, rows)
+    hour = counts.top_types_for_period(events, period="2025-03-01-01").collect()
+    assert {r.bucket for r in hour} == {"2025-03-01-01"} and {r.granularity for r in hour} == {"hour"}
+    day = counts.top_types_for_period(events, period="2025-03-01").collect()
+    assert [(r.rank, r.event_type, r.event_count) for r in sorted(day, key=lambda r: r.rank)] == [(1, "T0", 6), (2, "T1", 6)]
