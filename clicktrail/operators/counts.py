@@ -239,26 +239,27 @@ def top_active_users(events: DataFrame, n: int = 20) -> DataFrame:
 
 
 def top_types_in_range(events: DataFrame, start, end, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent types with event_time in ``[start, end]``."""
-    rows = events.filter(F.col("event_time").between(ts_lit(start), ts_lit(end)))
-    return top_event_types(rows, n)
+    """The ``n`` most frequent types with event_time in ``[start, end]``; the
+    whole range counts, whatever hour it starts in."""
+    return _top_types_between(events, ts_lit(start), ts_lit(end), n)
 
 
 def today_stats(events: DataFrame, as_of, n: int = 10) -> DataFrame:
     """Top types from midnight of ``as_of``'s day to ``as_of``, labelled by date."""
     end = ts_lit(as_of)
-    ranked = top_types_in_range_col(events, day_start(end), end, n)
+    ranked = _top_types_between(events, day_start(end), end, n)
     return ranked.select(day_label(end).alias("period"), "rank", "event_type", "event_count")
 
 
 def current_hour_stats(events: DataFrame, as_of, n: int = 10) -> DataFrame:
     """Top types from the start of ``as_of``'s hour to ``as_of``, labelled ``yyyy-MM-dd HH:00``."""
     end = ts_lit(as_of)
-    ranked = top_types_in_range_col(events, hour_start(end), end, n)
+    ranked = _top_types_between(events, hour_start(end), end, n)
     return ranked.select(hour_minute_label(end).alias("period"), "rank", "event_type", "event_count")
 
 
-def top_types_in_range_col(events: DataFrame, start, end, n: int) -> DataFrame:
+def _top_types_between(events: DataFrame, start, end, n: int) -> DataFrame:
+    """Top ``n`` types with event_time between two time columns, both included."""
     rows = events.filter(F.col("event_time").between(start, end))
     return top_event_types(rows, n)
 
