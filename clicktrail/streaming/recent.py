@@ -8,7 +8,8 @@ only looks at consecutive rows among them.
 
 Expiry runs on processing time carried in the data: the watermark follows
 ``processed_time`` and a user's state times out ``ttl`` seconds after its
-last arrival, emitting an empty list.  Each call works through the group's
+last arrival and is removed; readers apply the same expiry to the lists
+they read.  Each call works through the group's
 Arrow batches one at a time and keeps only the newest ``capacity`` rows,
 so memory per user stays bounded even for a user holding a third of all
 rows.
@@ -77,19 +78,6 @@ def _live_length(processed_newest_first: np.ndarray, ttl_micros: int) -> int:
     return len(processed_newest_first)
 
 
-def _tombstone(user_id) -> pd.DataFrame:
-    """An empty list marker: the user's state expired."""
-    return pd.DataFrame(
-        {
-            "user_id": [user_id],
-            "rank": pd.array([None], dtype="Int32"),
-            "id": pd.array([None], dtype="Int64"),
-            "event_type": pd.Series([None], dtype=object),
-            "event_time": np.array(["NaT"], dtype="datetime64[us]"),
-            "processed_time": np.array(["NaT"], dtype="datetime64[us]"),
-            "last_processed": np.array(["NaT"], dtype="datetime64[us]"),
-        }
-    )
 
 
 def recent_list_updater(capacity: int, ttl_seconds: int):
@@ -103,8 +91,9 @@ def recent_list_updater(capacity: int, ttl_seconds: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
         if state.hasTimedOut:
+            # Readers already drop lists idle longer than the ttl, so an
+            # expired user only needs its state removed.
             state.remove()
-            yield _tombstone(user_id)
             return
         if state.exists:
             ids, types, event_us, processed_us, offsets = state.get
@@ -204,7 +193,7 @@ def start_recent_lists(
 def read_recent_lists(spark: SparkSession, out_dir: str, as_of=None, ttl: int = 86400) -> DataFrame:
     """The lists alive at ``as_of`` (default: the newest arrival seen)."""
     batches = read_batches(spark, out_dir, LIST_SCHEMA + ", batch_id int")
-    current = rows_of_latest_batch(batches, ["user_id"]).filter(F.col("rank").isNotNull())
+    current = rows_of_latest_batch(batches, ["user_id"])
     if as_of is not None:
         moment = current.sparkSession.range(1).select(ts_lit(as_of).alias("_as_of"))
     else:
