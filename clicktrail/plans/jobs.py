@@ -162,9 +162,11 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user live recent lists kept as streaming state, read at the newest arrival."""
     out, checkpoint = _run("recent-lists", spark)
-    query = stream_recent.start_recent_lists(
-        _event_stream(spark, tables_dir), out, checkpoint, 100, 86400, sweep_when_idle=False
-    )
+    # A one-shot run needs no idle-expiry batches; a child session keeps that
+    # setting away from other queries of the caller's session.
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    query = stream_recent.start_recent_lists(_event_stream(session, tables_dir), out, checkpoint, 100, 86400)
     finish(query)
     return stream_recent.read_recent_lists(spark, out, ttl=86400)
 

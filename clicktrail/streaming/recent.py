@@ -146,14 +146,13 @@ def start_recent_lists(
     capacity: int = 100,
     ttl: int = 86400,
     trigger: dict | None = None,
-    sweep_when_idle: bool = True,
 ) -> StreamingQuery:
     """Maintain every user's live recent-events list from the event stream.
 
-    With ``sweep_when_idle`` (the default for a long-running job) Spark runs
-    extra micro-batches without input to expire idle users as the watermark
-    moves; a one-shot catch-up run can skip them, since readers apply the
-    same expiry when they read the lists.
+    Spark runs extra micro-batches without input to expire idle users as the
+    watermark moves (``spark.sql.streaming.noDataMicroBatches.enabled``); a
+    one-shot catch-up run may switch them off in its session, since readers
+    apply the same expiry when they read the lists.
 
     Rows later than ``ttl`` behind the newest processed_time seen are behind
     the watermark and are not applied.  The state function is shipped to the
@@ -180,14 +179,7 @@ def start_recent_lists(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
 
-    spark = events.sparkSession
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "true" if sweep_when_idle else "false")
-    try:
-        return run_query(lists, checkpoint, on_batch, output_mode="update", trigger=trigger)
-    finally:
-        spark.conf.set(key, before)
+    return run_query(lists, checkpoint, on_batch, output_mode="update", trigger=trigger)
 
 
 def read_recent_lists(spark: SparkSession, out_dir: str, as_of=None, ttl: int = 86400) -> DataFrame:
