@@ -157,6 +157,19 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("long")
 
 
+def event_time_between(df, start: Column, end: Column):
+    """Rows of ``df`` with event_time in ``[start, end]``.
+
+    When ``df`` carries the ``event_date`` partition column of a stored event
+    table, the implied date range is added as well, so a date-partitioned
+    table only lists and reads the days the range touches.
+    """
+    rows = df.filter(F.col("event_time").between(start, end))
+    if "event_date" in df.columns:
+        rows = rows.filter(F.col("event_date").between(F.to_date(start), F.to_date(end)))
+    return rows
+
+
 def critical_flag(event_type: Column) -> Column:
     """True when the upper-cased type is critical; false for null."""
     return F.coalesce(F.upper(event_type).isin(*CRITICAL_EVENT_TYPES), F.lit(False))

@@ -16,6 +16,7 @@ from clicktrail.functions.columns import (
     by_count,
     day_label,
     day_start,
+    event_time_between,
     hot_level,
     hour_label,
     hour_minute_label,
@@ -79,7 +80,7 @@ def user_event_type_counts(events: DataFrame, user_id: str | None = None) -> Dat
 
 def count_user_events(events: DataFrame, start, end, user_id: str | None = None) -> DataFrame:
     """Per user, the rows with event_time in ``[start, end]``."""
-    rows = events.filter(F.col("event_time").between(ts_lit(start), ts_lit(end)))
+    rows = event_time_between(events, ts_lit(start), ts_lit(end))
     return user_event_counts(rows, user_id)
 
 
@@ -102,9 +103,7 @@ def count_type_in_period(events: DataFrame, event_type: str, as_of, periods=PERI
     end = ts_lit(as_of)
     starts = {p: end - F.expr(period_interval(p)) for p in periods}
     earliest = F.least(*starts.values()) if len(starts) > 1 else next(iter(starts.values()))
-    rows = events.filter(
-        (F.col("event_type") == event_type) & (F.col("event_time") <= end) & (F.col("event_time") >= earliest)
-    )
+    rows = event_time_between(events.filter(F.col("event_type") == event_type), earliest, end)
     counts = rows.agg(
         *[F.count_if(F.col("event_time") >= starts[p]).alias(f"_c{i}") for i, p in enumerate(periods)]
     )
@@ -260,7 +259,7 @@ def current_hour_stats(events: DataFrame, as_of, n: int = 10) -> DataFrame:
 
 def _top_types_between(events: DataFrame, start, end, n: int) -> DataFrame:
     """Top ``n`` types with event_time between two time columns, both included."""
-    rows = events.filter(F.col("event_time").between(start, end))
+    rows = event_time_between(events, start, end)
     return top_event_types(rows, n)
 
 
@@ -370,5 +369,5 @@ def trending_event_types(
     if as_of is None:
         return trending_from_counts(hour_type_counts(events), n, min_growth)
     end = ts_lit(as_of)
-    rows = events.filter(F.col("event_time").between(hour_start(end) - F.expr("INTERVAL 1 HOUR"), end))
+    rows = event_time_between(events, hour_start(end) - F.expr("INTERVAL 1 HOUR"), end)
     return trending_from_counts(hour_type_counts(rows), n, min_growth, hour=hour_start(end))

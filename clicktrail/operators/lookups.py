@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import latest_first, ts_lit
+from clicktrail.functions.columns import event_time_between, latest_first, ts_lit
 from clicktrail.functions.ranking import global_rank, page, top_n, top_n_per_group
 from clicktrail.schema import EVENT_VIEW_COLUMNS, STORED_EVENT_COLUMNS
 
@@ -29,11 +29,8 @@ def to_event_view(events: DataFrame, include_data: bool = False) -> DataFrame:
 
 def find_events(events: DataFrame, user_id: str, event_type: str, start, end) -> DataFrame:
     """Rows of one user and type with event_time in ``[start, end]``, unordered."""
-    return events.filter(
-        (F.col("user_id") == user_id)
-        & (F.col("event_type") == event_type)
-        & F.col("event_time").between(ts_lit(start), ts_lit(end))
-    ).select(*STORED_EVENT_COLUMNS)
+    rows = events.filter((F.col("user_id") == user_id) & (F.col("event_type") == event_type))
+    return event_time_between(rows, ts_lit(start), ts_lit(end)).select(*STORED_EVENT_COLUMNS)
 
 
 def prefix_rows(events: DataFrame, prefix: str) -> DataFrame:
@@ -76,11 +73,7 @@ def user_events_by_type(events: DataFrame, user_id: str, event_type: str, page_i
 
 def user_events_in_range(events: DataFrame, user_id: str, start, end) -> DataFrame:
     """All of a user's events in ``[start, end]``, latest first, numbered."""
-    rows = to_event_view(
-        events.filter(
-            (F.col("user_id") == user_id) & F.col("event_time").between(ts_lit(start), ts_lit(end))
-        )
-    )
+    rows = to_event_view(event_time_between(events.filter(F.col("user_id") == user_id), ts_lit(start), ts_lit(end)))
     return global_rank(rows, latest_first()).select("rank", *EVENT_VIEW_COLUMNS)
 
 

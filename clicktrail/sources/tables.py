@@ -38,6 +38,8 @@ def scan_events(spark: SparkSession, path: str) -> DataFrame:
     """
     reader = spark.read.schema(TABLE_SCHEMAS["stored_events"])
     df = reader.parquet(path)
+    if "event_date" in df.columns:
+        return df.select(*STORED_EVENT_COLUMNS, "event_date")
     return with_event_date(df)
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 
-from clicktrail.operators import lookups
+from clicktrail.operators import counts, lookups
 from clicktrail.plans import catalog
-from clicktrail.sources.tables import read_table
+from clicktrail.sources.tables import read_table, scan_events, write_event_table
 
 
 def plan_text(df) -> str:
@@ -59,3 +60,20 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf001, name):
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
     text = plan_text(catalog.user_event_counts(spark, sf001))
     assert "partial_count" in text
+
+
+def test_range_jobs_prune_date_partitions(spark, sf001, scratch):
+    flat = read_table(spark, sf001, "stored_events")
+    path = os.path.join(scratch, "events")
+    write_event_table(flat, path, mode="error")
+    table = scan_events(spark, path)
+    assert "event_date" in table.columns
+    start, end = "2025-03-10 00:00:00", "2025-03-12 00:00:00"
+    found = lookups.find_events(table, "user_500001", "PAGE_VIEW", start, end)
+    text = plan_text(found)
+    assert "PartitionFilters: [isnotnull(event_date" in text and "event_date#" in text.split("PartitionFilters:")[1].split("\n")[0]
+    assert sorted(r.id for r in found.collect()) == sorted(
+        r.id for r in lookups.find_events(flat, "user_500001", "PAGE_VIEW", start, end).collect()
+    )
+    by_range = counts.top_types_in_range(table, "2025-03-20 00:00:00", "2025-03-22 23:59:59", 10).collect()
+    assert by_range == counts.top_types_in_range(flat, "2025-03-20 00:00:00", "2025-03-22 23:59:59", 10).collect()
