@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktrail.functions.columns import epoch_instant
 from clicktrail.operators import ingest
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS
-from clicktrail.streaming.common import read_batches, run_query, write_batch
+from clicktrail.sources.connectors import write_kafka_records
+from clicktrail.streaming.common import batch_folder, read_batches, run_query, write_batch
 
 TOPICS = (
     "clickstream-pageview",
@@ -128,12 +129,16 @@ def start_collection(
     checkpoint: str,
     lenient_time: bool = False,
     trigger: dict | None = None,
+    kafka_bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
     """Validate and route collection requests continuously.
 
     Accepted events are written under ``out_dir/routed`` as topic records
     (random key, JSON value) plus their columns, one folder per topic;
-    failed checks go to ``out_dir/quarantine``.
+    failed checks go to ``out_dir/quarantine``.  With
+    ``kafka_bootstrap_servers`` the records are also sent to their Kafka
+    topics; Kafka delivery is at-least-once (a replayed batch sends again),
+    while the folders stay exactly-once.
     """
     routed_root = os.path.join(out_dir, "routed")
     reject_root = os.path.join(out_dir, "quarantine")
@@ -144,6 +149,11 @@ def start_collection(
             routed = ingest.with_topic_record(ingest.accepted_events(validated))
             write_batch(routed, routed_root, batch_id, ["topic"])
             write_batch(ingest.rejected_checks(validated), reject_root, batch_id)
+            if kafka_bootstrap_servers:
+                # Send the records as written: keys are random, so computing
+                # them again would draw different ones.
+                sent = read_batches(batch.sparkSession, batch_folder(routed_root, batch_id), ROUTED_SCHEMA.replace(", batch_id int", ""))
+                write_kafka_records(sent, kafka_bootstrap_servers)
         finally:
             validated.unpersist()
 
