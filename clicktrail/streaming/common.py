@@ -110,13 +110,16 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str | None
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from its newest batch (update-mode folding)."""
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        batches.withColumn("_newest", F.row_number().over(newest))
-        .filter(F.col("_newest") == 1)
-        .drop("_newest", BATCH_COLUMN)
-    )
+    """Each key's row from its newest batch (update-mode folding).
+
+    A hash aggregate with ``max_by``: each task keeps one row per key
+    before the shuffle, so folding many batches ships little data.
+    """
+    columns = [c for c in batches.columns if c != BATCH_COLUMN]
+    values = [c for c in columns if c not in keys]
+    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_newest")
+    folded = batches.groupBy(*keys).agg(newest)
+    return folded.select(*[F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns])
 
 
 def rows_of_latest_batch(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
