@@ -9,12 +9,16 @@ lands exactly once.
 Stateful aggregations run in update mode: a batch writes only the keys it
 changed, with their full running values.  :func:`latest_per_key` folds the
 batch folders into the current table by keeping each key's row from its
-newest batch.
+newest batch.  For long-running jobs :func:`compact_updates` periodically
+writes that fold as a base table under ``_base/upto=<n>`` (a hidden folder,
+skipped when the batch folders are read), and :func:`read_current` reads
+the newest base plus only the batches after it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -122,6 +126,54 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return folded.select(*[F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns])
 
 
+BASE_FOLDER = "_base"
+_UPTO = re.compile(r"/upto=(\d+)/")
+
+
+def _newest_base(spark: SparkSession, root: str, schema: StructType | str) -> int | None:
+    """The newest compaction point, found from file names (no data read)."""
+    try:
+        files = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER)).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    points = [int(m.group(1)) for m in (_UPTO.search(f) for f in files) if m]
+    return max(points) if points else None
+
+
+def read_current(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The folded table of an update-mode sink: newest base plus later batches.
+
+    ``schema`` is the batch schema including ``batch_id``.
+    """
+    batches = read_batches(spark, root, schema)
+    upto = _newest_base(spark, root, schema)
+    if upto is None:
+        return latest_per_key(batches, keys)
+    base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={upto}"))
+    later = batches.filter(F.col(BATCH_COLUMN) > upto)
+    return latest_per_key(base.unionByName(later), keys)
+
+
+def compact_updates(spark: SparkSession, root: str, keys: Sequence[str], schema: str, upto: int) -> None:
+    """Write the fold of every batch up to ``upto`` as the base ``_base/upto=<upto>``.
+
+    The fold starts from the newest earlier base, so each compaction reads
+    one base and the batches since.  Rerunning it for the same point folds
+    from the batch folders again and rewrites only that base folder.  Older
+    batch folders stay in place (removing them is the deployment's retention
+    policy); readers skip them once a newer base exists.
+    """
+    batches = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= upto)
+    previous = _newest_base(spark, root, schema)
+    if previous is not None and previous < upto:
+        base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={previous}"))
+        batches = base.unionByName(batches.filter(F.col(BATCH_COLUMN) > previous))
+    folded = latest_per_key(batches, keys).withColumn(BATCH_COLUMN, F.lit(int(upto)))
+    folded.write.mode("overwrite").parquet(os.path.join(root, BASE_FOLDER, f"upto={int(upto)}"))
+
+
 def rows_of_latest_batch(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows a key wrote in its newest batch (for multi-row state like lists)."""
     last = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))

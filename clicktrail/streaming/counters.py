@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions.columns import epoch_instant, from_epoch_instant
-from clicktrail.streaming.common import latest_per_key, read_batches, run_query, write_batch
+from clicktrail.streaming.common import compact_updates, read_current, run_query, write_batch
 
 COUNT_SCHEMAS = {
     "type_counts": "event_type string, event_count bigint, batch_id int",
@@ -70,17 +70,25 @@ def start_counter(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming counter ``kind`` writing batch folders under ``out_dir``."""
+    """Start the streaming counter ``kind`` writing batch folders under ``out_dir``.
+
+    With ``compact_every`` the changed counts of the last batches are folded
+    into a base table every that many batches, so readers stay fast on a
+    job that runs for months.
+    """
     counts = running_counts(events, kind, watermark)
+    spark = events.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
+        if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
+            compact_updates(spark, out_dir, COUNT_KEYS[kind], COUNT_SCHEMAS[kind], batch_id)
 
     return run_query(counts, checkpoint, on_batch, output_mode="update", trigger=trigger, name=None)
 
 
 def read_counter(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The current counter table: every key's newest running count."""
-    batches = read_batches(spark, out_dir, COUNT_SCHEMAS[kind])
-    return latest_per_key(batches, COUNT_KEYS[kind])
+    return read_current(spark, out_dir, COUNT_KEYS[kind], COUNT_SCHEMAS[kind])

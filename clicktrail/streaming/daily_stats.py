@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktrail.operators.daily_stats import merge_daily_stats
-from clicktrail.streaming.common import latest_per_key, read_batches, run_query, write_batch
+from clicktrail.operators.daily_stats import KEY, merge_daily_stats
+from clicktrail.streaming.common import compact_updates, read_current, run_query, write_batch
 
 UPDATE_SCHEMA = (
     "user_id string, event_type string, stat_date date, event_count bigint, "
@@ -26,25 +26,30 @@ UPDATE_SCHEMA = (
 
 
 def start_daily_stats(
-    events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Maintain running daily rollups and write changed keys per batch."""
+    """Maintain running daily rollups and write changed keys per batch
+    (folded into a base table every ``compact_every`` batches)."""
     rollup = events.groupBy("user_id", "event_type", F.to_date("event_time").alias("stat_date")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.max("event_time").alias("last_event_time"),
     )
     updates_root = os.path.join(out_dir, "updates")
+    spark = events.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates_root, batch_id)
+        if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
+            compact_updates(spark, updates_root, KEY, UPDATE_SCHEMA, batch_id)
 
     return run_query(rollup, checkpoint, on_batch, output_mode="update", trigger=trigger)
 
 
 def current_daily_stats(spark: SparkSession, base: DataFrame, out_dir: str, merged_at=None) -> DataFrame:
     """The statistics table: ``base`` with every streamed key upserted."""
-    updates = latest_per_key(
-        read_batches(spark, os.path.join(out_dir, "updates"), UPDATE_SCHEMA),
-        ["user_id", "event_type", "stat_date"],
-    )
+    updates = read_current(spark, os.path.join(out_dir, "updates"), KEY, UPDATE_SCHEMA)
     return merge_daily_stats(base, updates, merged_at)

@@ -209,3 +209,25 @@ def test_replayed_batches_write_nothing_twice(spark, sf001, events, event_files,
     finish(counters.start_counter(stream_table(spark, c_landing, STORED_EVENT, 1), "type_counts", c_out, c_ck))
     want = counts.event_type_counts(events).select("event_type", "event_count")
     _same(counters.read_counter(spark, c_out, "type_counts"), want)
+
+
+def test_compacted_sinks_read_the_same(spark, sf001, events, event_files, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for part in event_files[:3]:
+        _land(spark, part, landing, STORED_EVENT)
+    finish(counters.start_counter(stream_table(spark, landing, STORED_EVENT, 1), "user_counts", out, ck, compact_every=2))
+    _land(spark, event_files[3], landing, STORED_EVENT)
+    finish(counters.start_counter(stream_table(spark, landing, STORED_EVENT, 1), "user_counts", out, ck, compact_every=2))
+    assert os.path.isdir(os.path.join(out, "_base", "upto=2"))
+    _same(counters.read_counter(spark, out, "user_counts"), counts.user_event_counts(events))
+
+    s_landing, s_out, s_ck = (str(tmp_path / n) for n in ("s_landing", "s_out", "s_ck"))
+    for part in event_files:
+        _land(spark, part, s_landing, STORED_EVENT)
+    finish(stream_stats.start_daily_stats(stream_table(spark, s_landing, STORED_EVENT, 1), s_out, s_ck, compact_every=2))
+    base = read_table(spark, sf001, "daily_user_stats")
+    cols = ["user_id", "event_type", "stat_date", "event_count", "last_event_time"]
+    stamp = "2030-01-01 00:00:00"
+    got = stream_stats.current_daily_stats(spark, base, s_out, merged_at=stamp).select(*cols)
+    want = daily_stats.merge_daily_stats(base, counts.user_daily_stats(events), merged_at=stamp).select(*cols)
+    _same(got, want)
