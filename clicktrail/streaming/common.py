@@ -142,21 +142,31 @@ def _newest_base(spark: SparkSession, root: str, schema: StructType | str) -> in
     return max(points) if points else None
 
 
-def read_current(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
+Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def read_current(
+    spark: SparkSession, root: str, keys: Sequence[str], schema: str, fold: Fold | None = None
+) -> DataFrame:
     """The folded table of an update-mode sink: newest base plus later batches.
 
-    ``schema`` is the batch schema including ``batch_id``.
+    ``schema`` is the batch schema including ``batch_id``; ``fold`` defaults
+    to :func:`latest_per_key` (one row per key); :func:`rows_of_latest_batch`
+    keeps all rows a key wrote in its newest batch.
     """
+    fold = fold or latest_per_key
     batches = read_batches(spark, root, schema)
     upto = _newest_base(spark, root, schema)
     if upto is None:
-        return latest_per_key(batches, keys)
+        return fold(batches, keys)
     base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={upto}"))
     later = batches.filter(F.col(BATCH_COLUMN) > upto)
-    return latest_per_key(base.unionByName(later), keys)
+    return fold(base.unionByName(later), keys)
 
 
-def compact_updates(spark: SparkSession, root: str, keys: Sequence[str], schema: str, upto: int) -> None:
+def compact_updates(
+    spark: SparkSession, root: str, keys: Sequence[str], schema: str, upto: int, fold: Fold | None = None
+) -> None:
     """Write the fold of every batch up to ``upto`` as the base ``_base/upto=<upto>``.
 
     The fold starts from the newest earlier base, so each compaction reads
@@ -170,7 +180,7 @@ def compact_updates(spark: SparkSession, root: str, keys: Sequence[str], schema:
     if previous is not None and previous < upto:
         base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={previous}"))
         batches = base.unionByName(batches.filter(F.col(BATCH_COLUMN) > previous))
-    folded = latest_per_key(batches, keys).withColumn(BATCH_COLUMN, F.lit(int(upto)))
+    folded = (fold or latest_per_key)(batches, keys).withColumn(BATCH_COLUMN, F.lit(int(upto)))
     folded.write.mode("overwrite").parquet(os.path.join(root, BASE_FOLDER, f"upto={int(upto)}"))
 
 

@@ -29,12 +29,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktrail.functions.columns import epoch_instant, micros_between, ts_lit
-from clicktrail.streaming.common import read_batches, rows_of_latest_batch, run_query, write_batch
+from clicktrail.streaming.common import compact_updates, read_current, rows_of_latest_batch, run_query, write_batch
 
 LIST_SCHEMA = (
     "user_id string, rank int, id bigint, event_type string, event_time timestamp_ntz, "
     "processed_time timestamp_ntz, last_processed timestamp_ntz"
 )
+BATCH_SCHEMA = LIST_SCHEMA + ", batch_id int"
 STATE_SCHEMA = (
     "ids array<bigint>, types array<string>, event_micros array<bigint>, "
     "processed_micros array<bigint>, offsets array<bigint>"
@@ -146,9 +147,14 @@ def start_recent_lists(
     capacity: int = 100,
     ttl: int = 86400,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Maintain every user's live recent-events list from the event stream.
 
+    Each batch writes the lists it changed; with ``compact_every`` the
+    newest list of every user is folded into a base table every that many
+    batches, so readers read one base and the batches since.
+
     Spark runs extra micro-batches without input to expire idle users as the
     watermark moves (``spark.sql.streaming.noDataMicroBatches.enabled``); a
     one-shot catch-up run may switch them off in its session, since readers
@@ -176,16 +182,19 @@ def start_recent_lists(
         GroupStateTimeout.EventTimeTimeout,
     )
 
+    spark = events.sparkSession
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
+        if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
+            compact_updates(spark, out_dir, ["user_id"], BATCH_SCHEMA, batch_id, rows_of_latest_batch)
 
     return run_query(lists, checkpoint, on_batch, output_mode="update", trigger=trigger)
 
 
 def read_recent_lists(spark: SparkSession, out_dir: str, as_of=None, ttl: int = 86400) -> DataFrame:
     """The lists alive at ``as_of`` (default: the newest arrival seen)."""
-    batches = read_batches(spark, out_dir, LIST_SCHEMA + ", batch_id int")
-    current = rows_of_latest_batch(batches, ["user_id"])
+    current = read_current(spark, out_dir, ["user_id"], BATCH_SCHEMA, rows_of_latest_batch)
     if as_of is not None:
         moment = current.sparkSession.range(1).select(ts_lit(as_of).alias("_as_of"))
     else:

@@ -231,3 +231,13 @@ def test_compacted_sinks_read_the_same(spark, sf001, events, event_files, tmp_pa
     got = stream_stats.current_daily_stats(spark, base, s_out, merged_at=stamp).select(*cols)
     want = daily_stats.merge_daily_stats(base, counts.user_daily_stats(events), merged_at=stamp).select(*cols)
     _same(got, want)
+
+
+def test_compacted_recent_lists_read_the_same(spark, events, event_files, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for part in event_files:
+        _land(spark, part, landing, STORED_EVENT)
+    finish(stream_recent.start_recent_lists(stream_table(spark, landing, STORED_EVENT, 1), out, ck, compact_every=2))
+    assert os.path.isdir(os.path.join(out, "_base", "upto=2"))
+    as_of = events.agg(F.max("processed_time")).first()[0]
+    _same(stream_recent.read_recent_lists(spark, out), recent.live_recent_events(events, as_of))
