@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.operators import audit, counts, daily_stats
 from clicktrail.plans import params as P
