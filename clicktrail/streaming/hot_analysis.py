@@ -20,6 +20,7 @@ replay of the same batches produces the same tables.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ COUNTERS = {
     "hour_totals": (["hour", "event_type"], "hour timestamp_ntz, event_type string, event_count bigint"),
 }
 CLOCK_SCHEMA = "as_of timestamp_ntz"
+REFRESH_SCHEMA = "section string, rank int, key string, event_count bigint, level string, growth double"
 
 
 def _partials(batch: DataFrame) -> dict[str, DataFrame]:
@@ -76,7 +78,7 @@ def refresh_once(spark: SparkSession, out_dir: str, run_id: int, types: int = 10
     totals = {name: _version(spark, out_dir, name, run_id, schema) for name, (_, schema) in COUNTERS.items()}
     clock = _version(spark, out_dir, "clock", run_id, CLOCK_SCHEMA).first()["as_of"]
     if clock is None:
-        return spark.createDataFrame([], "section string, rank int, key string, event_count bigint, level string, growth double")
+        return spark.createDataFrame([], REFRESH_SCHEMA)
     current_hour = hour_start(ts_lit(clock))
     report = refresh_from_counters(
         totals["type_totals"], totals["user_totals"], totals["hour_totals"], current_hour, types, users
@@ -121,7 +123,13 @@ def start_hot_analysis(
 
 
 def latest_refresh(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The sections written by the newest refresh run."""
-    runs = spark.read.parquet(os.path.join(out_dir, "hot_data"))
-    newest = runs.agg(F.max("run").alias("run"))
-    return runs.join(F.broadcast(newest), "run").select(*REFRESH_COLUMNS)
+    """The sections written by the newest refresh run.
+
+    The newest run is found from file names, so only its folder is read.
+    """
+    root = os.path.join(out_dir, "hot_data")
+    files = spark.read.parquet(root).inputFiles()
+    runs = [int(m.group(1)) for m in (re.search(r"/run=(\d+)/", f) for f in files) if m]
+    if not runs:
+        return spark.createDataFrame([], REFRESH_SCHEMA)
+    return spark.read.parquet(os.path.join(root, f"run={max(runs)}")).select(*REFRESH_COLUMNS)
