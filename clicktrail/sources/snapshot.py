@@ -10,6 +10,7 @@ result is never written at all.
 from __future__ import annotations
 
 import os
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,14 @@ def snapshot_stamp(snapshot: DataFrame) -> str:
 
 def read_snapshot(spark: SparkSession, path: str, at, ttl: int = 3600) -> DataFrame:
     """The current snapshot as seen at time ``at``: its rows while
-    ``at <= snapshot_time + ttl``, else no rows."""
-    versions = spark.read.schema(SNAPSHOT_COLUMNS + ", version string").parquet(path)
-    latest = versions.agg(F.max("version").alias("version"))
-    current = versions.join(latest, "version")
+    ``at <= snapshot_time + ttl``, else no rows.
+
+    The newest version is found from folder names, so only it is read.
+    """
+    files = spark.read.schema(SNAPSHOT_COLUMNS).parquet(path).inputFiles()
+    versions = sorted({m.group(1) for m in (re.search(r"/version=([^/]+)/", f) for f in files) if m})
+    if not versions:
+        return spark.createDataFrame([], SNAPSHOT_COLUMNS)
+    current = spark.read.schema(SNAPSHOT_COLUMNS).parquet(os.path.join(path, f"version={versions[-1]}"))
     alive = current.filter(ts_lit(at) <= F.col("snapshot_time") + F.make_dt_interval(secs=F.lit(int(ttl))))
     return alive.select("rank", "event_type", "event_count", "snapshot_time")
