@@ -51,12 +51,13 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace):
         source = stream_table(spark, args.events, COLLECT_REQUEST, files)
         return ingest.start_collection(source, args.out, args.checkpoint, trigger=trigger)
     events = stream_table(spark, args.events, STORED_EVENT, files)
+    compact = args.compact_every
     if args.job in ("type_counts", "user_counts", "hourly_counts", "daily_counts"):
-        return counters.start_counter(events, args.job, args.out, args.checkpoint, trigger=trigger)
+        return counters.start_counter(events, args.job, args.out, args.checkpoint, trigger=trigger, compact_every=compact)
     if args.job == "recent-lists":
-        return recent.start_recent_lists(events, args.out, args.checkpoint, trigger=trigger)
+        return recent.start_recent_lists(events, args.out, args.checkpoint, trigger=trigger, compact_every=compact)
     if args.job == "daily-stats":
-        return daily_stats.start_daily_stats(events, args.out, args.checkpoint, trigger=trigger)
+        return daily_stats.start_daily_stats(events, args.out, args.checkpoint, trigger=trigger, compact_every=compact)
     if args.job == "hot-analysis":
         return hot_analysis.start_hot_analysis(events, args.out, args.checkpoint, trigger=trigger)
     raise SystemExit(f"unknown streaming job {args.job!r}")
@@ -84,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--trigger", default="5 minutes", help="processing-time trigger interval")
     stream.add_argument("--max-files-per-trigger", type=int, default=None)
+    stream.add_argument("--compact-every", type=int, default=None, help="fold sink updates every n batches")
     args = parser.parse_args(argv)
 
     if args.command == "list":
