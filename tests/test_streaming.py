@@ -12,7 +12,7 @@ from clicktrail.functions.columns import hour_start
 from clicktrail.operators import counts, daily_stats, ingest, recent
 from clicktrail.plans import reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, TOPIC_RECORD
-from clicktrail.sources.tables import read_table
+from clicktrail.sources.tables import read_table, write_event_table
 from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis
 from clicktrail.streaming import ingest as stream_ingest
 from clicktrail.streaming import recent as stream_recent
@@ -241,3 +241,11 @@ def test_compacted_recent_lists_read_the_same(spark, events, event_files, tmp_pa
     assert os.path.isdir(os.path.join(out, "_base", "upto=2"))
     as_of = events.agg(F.max("processed_time")).first()[0]
     _same(stream_recent.read_recent_lists(spark, out), recent.live_recent_events(events, as_of))
+
+
+def test_stream_over_a_date_partitioned_table(spark, events, tmp_path):
+    table, out, ck = (str(tmp_path / n) for n in ("table", "out", "ck"))
+    write_event_table(events, table, mode="error")
+    stream = stream_table(spark, table, STORED_EVENT, 8)
+    finish(counters.start_counter(stream, "type_counts", out, ck))
+    _same(counters.read_counter(spark, out, "type_counts"), counts.event_type_counts(events).select("event_type", "event_count"))
