@@ -157,6 +157,12 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("long")
 
 
+def event_date_of(df) -> Column:
+    """The calendar date of event_time: the ``event_date`` partition column
+    when ``df`` carries it, else computed."""
+    return F.col("event_date") if "event_date" in df.columns else F.to_date("event_time")
+
+
 def event_time_between(df, start: Column, end: Column):
     """Rows of ``df`` with event_time in ``[start, end]``.
 

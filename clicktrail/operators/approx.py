@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import seconds_between
+from clicktrail.functions.columns import event_date_of, seconds_between
 
 
 def approx_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -20,7 +20,7 @@ def approx_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``rsd`` is HyperLogLog++'s relative standard deviation; 0.01 keeps the
     estimate within a few percent of the truth at any scale.
     """
-    return events.groupBy(F.to_date("event_time").alias("event_date")).agg(
+    return events.groupBy(event_date_of(events).alias("event_date")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users"),
     )

@@ -16,6 +16,7 @@ from clicktrail.functions.columns import (
     by_count,
     day_label,
     day_start,
+    event_date_of,
     event_time_between,
     hot_level,
     hour_label,
@@ -207,7 +208,7 @@ def user_summary(events: DataFrame, as_of, days: int = 30, user_id: str | None =
 
 def user_daily_stats(events: DataFrame) -> DataFrame:
     """Daily rollup per user, type and event date: rows and latest event time."""
-    return events.groupBy("user_id", "event_type", F.to_date("event_time").alias("stat_date")).agg(
+    return events.groupBy("user_id", "event_type", event_date_of(events).alias("stat_date")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.max("event_time").alias("last_event_time"),
     )
