@@ -77,3 +77,12 @@ def test_range_jobs_prune_date_partitions(spark, sf001, scratch):
     )
     by_range = counts.top_types_in_range(table, "2025-03-20 00:00:00", "2025-03-22 23:59:59", 10).collect()
     assert by_range == counts.top_types_in_range(flat, "2025-03-20 00:00:00", "2025-03-22 23:59:59", 10).collect()
+
+
+def test_date_grouping_uses_the_partition_column(spark, sf001, scratch):
+    flat = read_table(spark, sf001, "stored_events")
+    path = os.path.join(scratch, "events")
+    write_event_table(flat, path, mode="error")
+    table = scan_events(spark, path)
+    key = ["user_id", "event_type", "stat_date"]
+    assert sorted(counts.user_daily_stats(table).collect()) == sorted(counts.user_daily_stats(flat).select(*key, "event_count", "last_event_time").collect())
