@@ -210,3 +210,11 @@ def test_topic_records_round_trip(spark, sf001):
         if r.event_time.microsecond == 0:
             assert value["eventTime"] == r.event_time.strftime("%Y-%m-%dT%H:%M:%S")
     assert decoded.filter("reason IS NOT NULL").count() == 0
+
+
+def test_only_narrow_inputs_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(cores * 2)
+    assert ingest.spread_for_parsing(narrow).rdd.getNumPartitions() == cores
+    assert ingest.spread_for_parsing(wide) is wide
