@@ -18,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.buffers import distinct_parts, mix64, per_row, text_slices
+from clicktrail.llm.buffers import binary_array, distinct_parts, mix64, per_row, text_slices
 
 _META = "▁"  # stands for a space in the vocabulary
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 
 class PieceModel:
@@ -115,7 +116,7 @@ class PieceModel:
         word, words, word_offsets = distinct_parts(data, begins)
 
         # Nodes are positions in distinct words: a word of n bytes has n + 1, so ends and beginnings stay apart.
-        of = np.repeat(np.arange(len(word_offsets) - 1), np.diff(word_offsets))
+        of = np.repeat(np.arange(len(word_offsets) - 1, dtype=np.int32), np.diff(word_offsets))
         groups = [(node := start + of.take(start), node + length, piece) for start, length, piece in self._edges(words, word_offsets)]
         zeros = word_offsets[:-1] + np.arange(len(word_offsets) - 1)
         nodes = len(words) + len(word_offsets)
@@ -126,16 +127,17 @@ class PieceModel:
             free[end + 1] += 1
         first = np.cumsum(free)
         free = first[:-1].copy()
-        begin, piece = np.empty(first[-1], np.int64), np.empty(first[-1], np.int32)
+        begin, piece = np.empty(first[-1], np.int32), np.empty(first[-1], np.int32)
         for start, end, ids in groups:
             at = free.take(end)
             begin[at], piece[at] = start, ids
             free[end] = at + 1
-        end = np.repeat(np.arange(nodes), np.diff(first))
+        del groups, of, free
+        end = np.repeat(np.arange(nodes, dtype=np.int32), np.diff(first))
         weight = (sharpness * self.weight).take(piece)
 
         # Forward: pieces that begin at the same place of different words, place by place.
-        place = begin - np.repeat(zeros, np.diff(word_offsets) + 1).take(begin)
+        place = begin - np.repeat(zeros.astype(np.int32), np.diff(word_offsets) + 1).take(begin)
         order = np.argsort(place.astype(np.uint16) if len(place) and place.max() < 1 << 16 else place, kind="stable")
         steps = np.concatenate([[0], np.cumsum(np.bincount(place))])
         starts, ends, weights = begin.take(order), end.take(order), weight.take(order)
@@ -144,6 +146,8 @@ class PieceModel:
         for a, b in zip(steps[:-1], steps[1:]):
             total[ends[a:b]] = np.logaddexp(total.take(ends[a:b]), total.take(starts[a:b]) + weights[a:b])
 
+        del place, order, starts, ends, weights
+
         # The chance of each piece at its end, summed over the end's pieces so far.
         sums = np.concatenate([[0], np.cumsum(np.exp(total.take(begin) + weight - total.take(end)))])
         reach = sums[1:] - np.repeat(sums.take(first[:-1]), np.diff(first))
@@ -174,35 +178,48 @@ class PieceModel:
             pieces[ends[which] - 1 - turn] = ids
         return per_row(counts, begins[:-1], offsets), pieces
 
+    def decode(self, pieces: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes and offsets of the texts of ``counts`` pieces each, without the space that begins them."""
+        lengths = np.array([len(text) for text in self.text])
+        begins, joined = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(self.text), np.uint8)
+        size = lengths.take(pieces)
+        to = np.concatenate([[0], np.cumsum(size)])
+        data = joined.take(np.repeat(begins.take(pieces) - to[:-1], size) + np.arange(to[-1]))
+        offsets = to[np.concatenate([[0], np.cumsum(counts)])]
+        spaced = np.diff(offsets) > 0
+        spaced[spaced] = data[offsets[:-1][spaced]] == 32
+        return np.delete(data, offsets[:-1][spaced]), offsets - np.concatenate([[0], np.cumsum(spaced)])
+
 
 def sample_pieces(text: str | Column, key: str | Column, model: PieceModel, sharpness: float = 1.0, seed: int = 0) -> Column:
-    """A random segmentation (array of piece ids) of each text, fixed by ``key`` and ``seed``.
+    """A random segmentation of each text, fixed by ``key`` and ``seed``.
 
-    A higher ``sharpness`` keeps closer to few, frequent pieces.  Null texts
-    give null and empty ones an empty array.  Rows with equal keys and texts
-    get equal pieces, null keys among them.
+    Gives a struct of ``pieces``, an array of piece ids, and ``lossless``,
+    whether they decode to the text.  A higher ``sharpness`` keeps closer to
+    few, frequent pieces.  A null text gives null pieces and an empty one an
+    empty array; both are lossless.  Rows with equal keys and texts get equal
+    pieces, null keys among them.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<pieces:array<int>,lossless:boolean>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
-            keys, done, parts = np.asarray(keys).astype(np.int64), 0, []
+            keys, counts, pieces, same = np.asarray(keys).astype(np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
             for data, offsets in text_slices(texts, _SLICE_BYTES):
-                rows = len(offsets) - 1
-                parts.append(model.sample(data, offsets, keys[done : done + rows], sharpness))
-                done += rows
-            counts, pieces = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros(0, np.int32))
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces, pa.int32()), mask=texts.is_null())
-
-    text = F.col(text) if isinstance(text, str) else text
+                own = keys[len(same) : len(same) + len(offsets) - 1]
+                for result, found in zip((counts, pieces), model.sample(data, offsets, own, sharpness)):
+                    result.append(found)
+                again, bounds = model.decode(pieces[-1], counts[-1])
+                same += pc.equal(binary_array(data, offsets), binary_array(again, bounds)).to_pylist()
+            offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pieces), pa.int32()), mask=texts.is_null())
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["pieces", "lossless"])
+
     return encode.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
 
 
 def decode_pieces(pieces: str | Column, model: PieceModel) -> Column:
-    """The text that piece ids stand for; null for null.  Bytes that aren't UTF-8 become U+FFFD."""
-    lengths = np.array([len(text) for text in model.text])
-    begins, joined = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(model.text), np.uint8)
+    """The text that an array of piece ids stands for; null for null.  Bytes that aren't UTF-8 become U+FFFD."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -210,14 +227,9 @@ def decode_pieces(pieces: str | Column, model: PieceModel) -> Column:
             texts = []
             for first in range(0, len(lists), 500):
                 part = lists[first : first + 500]
-                ids = np.asarray(part.flatten())
-                size = lengths[ids]
-                to = np.concatenate([[0], np.cumsum(size)])
-                data = joined[np.repeat(begins[ids] - to[:-1], size) + np.arange(to[-1])].tobytes()
-                rows = np.concatenate([[0], np.cumsum(np.asarray(part.value_lengths().fill_null(0)))])
-                ends = to[rows].tolist()
-                texts += [data[a + (data[a : a + 1] == b" ") : b].decode(errors="replace") if ok else None for a, b, ok in zip(ends, ends[1:], part.is_valid().to_pylist())]
-            yield pa.array(texts, pa.string())
+                data, offsets = model.decode(np.asarray(part.flatten()), np.asarray(part.value_lengths().fill_null(0)))
+                texts += [text.decode(errors="replace") for text in binary_array(data, offsets).to_pylist()]
+            yield pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
     return decode.asNondeterministic()(pieces)
 
@@ -229,6 +241,6 @@ def encode_documents(docs: DataFrame, model: PieceModel, sharpness: float = 1.0,
     ``lossless``, whether decoding gives the text back.  A null text has null
     pieces, none of them, and counts as lossless.  Other columns are not read.
     """
-    coded = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), sample_pieces(text_col, id_col, model, sharpness, seed).alias("pieces"))
-    lossless = decode_pieces("pieces", model).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", "pieces", F.coalesce(F.array_size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), lossless.alias("lossless"))
+    coded = docs.select(F.col(id_col).alias("doc_id"), sample_pieces(text_col, id_col, model, sharpness, seed).alias("coded"))
+    n_pieces = F.coalesce(F.array_size("coded.pieces"), F.lit(0)).cast("long")
+    return coded.select("doc_id", "coded.pieces", n_pieces.alias("n_pieces"), "coded.lossless")
