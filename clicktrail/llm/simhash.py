@@ -66,7 +66,7 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([np.zeros(0, np.int64), *[of(*part) for part in text_slices(texts)]]))
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *[of(*part) for part in text_slices(texts, 1 << 21)]]))
 
     return fingerprints.asNondeterministic()(text)
 
