@@ -97,6 +97,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
 
     # Running totals in two steps, so that no task has to hold a whole source: over buckets, then within each.
     dealt = sized.join(counted.select("key", "n_buckets"), "key").withColumn("bucket", F.pmod(order[0], "n_buckets")).drop("n_buckets")
+    dealt = dealt.repartition("key", "bucket")  # or a join by source would leave each source in one task
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = dealt.groupBy("key", "bucket").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
     buckets = buckets.select("key", "bucket", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("words", "n")])
@@ -112,12 +113,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
 
     sizes = targets.filter("source_size > 0").withColumn("n_blocks", F.ceil(F.col("source_size") / block))
     sizes = sizes.select("key", "n_blocks", F.round(F.col("n_blocks") * F.col("target") / F.col("source_size")).cast("long").alias("n_slots"))
+    # A few rows that grow into all slots: spread them by number, since they look too small to Spark to be worth it.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(_SLOT_CHUNK).cast("long"))
-    chunks = sizes.filter("n_slots > 0").withColumn("start", F.explode(chunk)).repartition("key", "start")
+    chunks = sizes.filter("n_slots > 0").withColumn("start", F.explode(chunk)).repartition(spread, "key", "start")
     slots = chunks.withColumn("slot", F.explode(F.sequence("start", F.least(F.col("start") + _SLOT_CHUNK, "n_slots") - 1)))
     shard = F.pmod(F.xxhash64(F.lit(seed + 1), "key", "slot"), F.lit(shards))
     slots = slots.select("key", "slot", shard.alias("shard"), _permuted(F.col("slot") % F.col("n_blocks"), "n_blocks", seed).alias("number"))
-    pieces = blocks.join(slots, ["key", "number"]).select(source, "place", "doc_id", "shard", "slot", "first", "n_words")
+    pieces = blocks.hint("merge").join(slots, ["key", "number"]).select(source, "place", "doc_id", "shard", "slot", "first", "n_words")
     return placed.join(targets, "key").select("doc_id", "size", "source", "source_size", "target", "place"), pieces
 
 
