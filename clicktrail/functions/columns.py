@@ -51,11 +51,11 @@ ACTIVITY_CUTS = (100, 500, 1000)
 # Characters Java's String.trim() and isBlank-style checks treat as space:
 # every code point up to U+0020.
 _SPACE_CLASS = "[\\x{0000}-\\x{0020}]"
-BLANK_PATTERN = f"^{_SPACE_CLASS}*$"
+BLANK_PATTERN = f"\\A{_SPACE_CLASS}*\\z"
 
 # ISO local date-time with optional fraction and an ignored zone suffix.
 ISO_TIME_PATTERN = (
-    "^(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?)(Z|[+-]\\d{2}:\\d{2})?$"
+    "\\A(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?)(Z|[+-]\\d{2}:\\d{2})?\\z"
 )
 
 
@@ -73,7 +73,7 @@ def is_blank(col: Column) -> Column:
 
 def java_trim(col: Column) -> Column:
     """Strip leading and trailing characters up to U+0020, as Java's trim."""
-    return F.regexp_replace(col, f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$", "")
+    return F.regexp_replace(col, f"\\A{_SPACE_CLASS}+|{_SPACE_CLASS}+\\z", "")
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -54,19 +54,15 @@ def publish_metrics(delivery_log: DataFrame, start, as_of) -> DataFrame:
     begin, end = ts_lit(start), ts_lit(as_of)
     rows = delivery_log.filter(F.col("sent_at").between(begin, end))
     delivered = F.coalesce(F.col("delivered"), F.lit(False))
-    rolled = rows.rollup("event_type").agg(
-        F.count_if(delivered).alias("delivered_events"),
-        F.count_if(~delivered).alias("failed_events"),
-        F.grouping_id().alias("_total"),
+    types = rows.groupBy("event_type").agg(
+        F.count_if(delivered).alias("delivered_events"), F.count_if(~delivered).alias("failed_events")
     )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("delivered_events", "failed_events")]
     seconds = whole_seconds_between(begin, end)
-    rate = F.when(seconds > 0, F.col("delivered_events") / seconds).otherwise(F.lit(0.0))
-    return rolled.select(
-        F.when(F.col("_total") == 0, F.col("event_type")).alias("event_type"),
-        "delivered_events",
-        "failed_events",
-        F.when(F.col("_total") == 1, rate.cast("double")).alias("events_per_second"),
-    )
+    rate = F.when(seconds > 0, F.col("delivered_events") / seconds).otherwise(F.lit(0.0)).cast("double")
+    # A rollup of no rows would have no total, so the total is an aggregate of its own.
+    total = types.agg(*sums).select(F.lit(None).cast("string").alias("event_type"), "*", rate.alias("events_per_second"))
+    return types.withColumn("events_per_second", F.lit(None).cast("double")).unionByName(total)
 
 
 def processing_stats(processing_log: DataFrame) -> DataFrame:

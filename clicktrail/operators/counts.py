@@ -22,6 +22,8 @@ from clicktrail.functions.columns import (
     hour_label,
     hour_minute_label,
     hour_start,
+    java_trim,
+    micros_between,
     ts_lit,
     whole_seconds_between,
 )
@@ -372,3 +374,34 @@ def trending_event_types(
     end = ts_lit(as_of)
     rows = event_time_between(events, hour_start(end) - F.expr("INTERVAL 1 HOUR"), end)
     return trending_from_counts(hour_type_counts(rows), n, min_growth, hour=hour_start(end))
+
+
+def session_activity(events: DataFrame) -> DataFrame:
+    """Per client session: first and last event time, whole seconds between
+    them, events and distinct types.
+
+    Session ids compare exactly; events without one are left out.  Types are
+    counted in two steps, so a session that holds a third of all rows is a
+    few rows per task before the shuffle.
+    """
+    typed = events.filter(F.col("session_id").isNotNull()).groupBy("session_id", "event_type").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    sessions = typed.groupBy("session_id").agg(
+        F.min("first").alias("first_event_time"),
+        F.max("last").alias("last_event_time"),
+        F.sum("n").cast("long").alias("event_count"),
+        F.count("event_type").alias("distinct_types"),
+    )
+    length = F.floor(micros_between(F.col("first_event_time"), F.col("last_event_time")) / 1_000_000).cast("long")
+    return sessions.select("session_id", "first_event_time", "last_event_time", length.alias("duration_seconds"), "event_count", "distinct_types")
+
+
+def source_variants(events: DataFrame) -> DataFrame:
+    """Every stored source value with its canonical form and row count.
+
+    The canonical form has no characters up to U+0020 at its ends and is in
+    upper case.
+    """
+    found = events.groupBy("source").agg(F.count(F.lit(1)).alias("event_count"))
+    return found.select("source", F.upper(java_trim(F.col("source"))).alias("canonical_source"), "event_count")

@@ -90,19 +90,6 @@ def _text_value(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy JSON parsing.
-
-    Only when the input has fewer partitions than the default parallelism
-    (a small file or micro-batch); wide inputs are left as they are, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 # ---------------------------------------------------------------- collection
 
 
@@ -114,15 +101,11 @@ def explode_requests(requests: DataFrame) -> DataFrame:
     endpoint expects).  A malformed body yields one row with a null
     position and element; an empty array yields no rows.
     """
-    requests = spread_for_parsing(requests)
     doc = F.try_parse_json(F.col("body"))
     is_batch = F.col("endpoint").isin(*BATCH_ENDPOINTS)
-    kind = _json_type(doc)
-    body_ok = F.coalesce(
-        F.when(is_batch, kind.startswith("ARRAY")).otherwise(kind.startswith("OBJECT")),
-        F.lit(False),
-    )
-    elements = F.when(body_ok, F.when(is_batch, F.try_variant_get(doc, "$", "array<variant>")).otherwise(F.array(doc)))
+    array = F.try_variant_get(doc, "$", "array<variant>")
+    elements = F.when(is_batch, array).when(_as_event(doc).isNotNull(), F.array(doc))
+    body_ok = elements.isNotNull()
     staged = requests.select(
         "request_id",
         "endpoint",
@@ -306,7 +289,7 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None) ->
     before the record's own timestamp.
     """
     stored_at = stored_at if stored_at is not None else F.localtimestamp()
-    present = spread_for_parsing(records.filter(F.col("value").isNotNull()))
+    present = records.filter(F.col("value").isNotNull())
     parsed = present.withColumn("_e", _as_event(F.try_parse_json(F.col("value"))))
     e = F.col("_e")
     staged = parsed.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import approx, audit, counts, daily_stats, ingest, lookups, recent
+from clicktrail.operators import approx, audit, counts, lookups, recent
 from clicktrail.plans import params as P
 from clicktrail.sources.tables import read_table, scan_events as scan_event_table, table_path
 
@@ -668,39 +668,6 @@ def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.ingest_lag_quantiles(_events(spark, tables_dir))
 
 
-# ------------------------------------------------------------ collection
-
-
-def collect_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted, routed events of all collection requests."""
-    return ingest.collect_events(read_table(spark, tables_dir, "collect_requests"))
-
-
-def collect_ingest_default_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As collect_ingest, with missing times taken from the request."""
-    return ingest.collect_events(read_table(spark, tables_dir, "collect_requests"), lenient_time=True)
-
-
-def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every failed check of every rejected request or event."""
-    return ingest.collect_rejects(read_table(spark, tables_dir, "collect_requests"))
-
-
-def routed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted collected events serialised as topic records."""
-    return ingest.to_topic_records(collect_ingest(spark, tables_dir))
-
-
-# ------------------------------------------------------------ daily statistics
-
-
-def daily_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily statistics table after upserting the event table's rollup."""
-    events = _events(spark, tables_dir)
-    existing = read_table(spark, tables_dir, "daily_user_stats")
-    return daily_stats.merge_daily_stats(existing, counts.user_daily_stats(events))
-
-
 # ------------------------------------------------------------ more audits
 
 COLLECTOR_ROUTES_SQL = """
@@ -764,3 +731,21 @@ HAVING records >= 2
 def client_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event contents stored under two or more topic records."""
     return audit.client_duplicate_events(_events(spark, tables_dir))
+
+
+SESSION_ACTIVITY_SQL = """
+SELECT session_id, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+  (epoch_us(max(event_time)) - epoch_us(min(event_time))) // 1000000 AS duration_seconds,
+  count(*) AS event_count, count(DISTINCT event_type) AS distinct_types
+FROM stored_events WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+
+def session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last event, length, events and types of every client session."""
+    return counts.session_activity(_events(spark, tables_dir))
+
+
+def source_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical source and row count of every source value as stored."""
+    return counts.source_variants(_events(spark, tables_dir))

@@ -26,12 +26,16 @@ from clicktrail.streaming import recent as stream_recent
 from clicktrail.streaming.common import finish, stream_table
 
 
+#: Input files that a micro-batch takes at most.
+FILES_PER_BATCH = 64
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_events")
 
 
 def _event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(tables_dir, "stored_events"), STORED_EVENT)
+    return stream_table(spark, table_path(tables_dir, "stored_events"), STORED_EVENT, FILES_PER_BATCH)
 
 
 def _run(purpose: str, spark: SparkSession) -> tuple[str, str]:
@@ -56,7 +60,7 @@ def daily_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = _run("daily-stats", spark)
     existing = read_table(spark, tables_dir, "daily_user_stats")
     merged = daily_stats.merge_daily_stats(existing, counts.user_daily_stats(_events(spark, tables_dir)))
-    merged.write.mode("error").partitionBy("stat_date").parquet(out)
+    merged.hint("rebalance", "stat_date").write.mode("error").partitionBy("stat_date").parquet(out)
     return spark.read.parquet(out).select(*daily_stats.STATS_COLUMNS)
 
 
@@ -95,7 +99,7 @@ def data_flow_debug_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _collect(spark: SparkSession, tables_dir: str, lenient: bool) -> str:
     out, checkpoint = _run("collect", spark)
-    requests = stream_table(spark, table_path(tables_dir, "collect_requests"), COLLECT_REQUEST)
+    requests = stream_table(spark, table_path(tables_dir, "collect_requests"), COLLECT_REQUEST, FILES_PER_BATCH)
     finish(stream_ingest_jobs.start_collection(requests, out, checkpoint, lenient_time=lenient))
     return out
 
@@ -110,6 +114,11 @@ def collect_ingest_default_time(spark: SparkSession, tables_dir: str) -> DataFra
     return stream_ingest_jobs.read_collected_events(spark, _collect(spark, tables_dir, True))
 
 
+def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the collector over all requests; return every failed check."""
+    return stream_ingest_jobs.read_rejects(spark, _collect(spark, tables_dir, False))
+
+
 def routed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the collector; return the topic records it wrote."""
     routed = stream_ingest_jobs.read_routed(spark, _collect(spark, tables_dir, False))
@@ -127,7 +136,7 @@ def stream_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the topic records as a stream into the event table."""
     out, checkpoint = _run("ingest", spark)
-    records = stream_table(spark, table_path(tables_dir, "topic_records"), TOPIC_RECORD)
+    records = stream_table(spark, table_path(tables_dir, "topic_records"), TOPIC_RECORD, FILES_PER_BATCH)
     finish(stream_ingest_jobs.start_event_ingest(records, out, checkpoint))
     return stream_ingest_jobs.read_ingested_events(spark, out)
 
@@ -159,14 +168,9 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user live recent lists kept as streaming state, read at the newest arrival."""
+    """Per-user live recent lists from the event stream, read at the newest arrival."""
     out, checkpoint = _run("recent-lists", spark)
-    # A one-shot run needs no idle-expiry batches; a child session keeps that
-    # setting away from other queries of the caller's session.
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    query = stream_recent.start_recent_lists(_event_stream(session, tables_dir), out, checkpoint, 100, 86400)
-    finish(query)
+    finish(stream_recent.start_recent_lists(_event_stream(spark, tables_dir), out, checkpoint, 100))
     return stream_recent.read_recent_lists(spark, out, ttl=86400)
 
 

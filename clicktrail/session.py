@@ -76,9 +76,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
+    """Path of a new, unique folder under the checkpoint root for one job run; Spark creates it."""
     root = ensure_checkpoint_dir(spark)
-    path = os.path.join(root, "clicktrail", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in root or root.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return os.path.join(root, "clicktrail", f"{purpose}-{uuid.uuid4().hex[:12]}")

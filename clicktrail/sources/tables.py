@@ -53,14 +53,16 @@ def with_event_date(df: DataFrame) -> DataFrame:
 def write_event_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write stored events partitioned by ``event_date``.
 
-    No shuffle is added: a single busy day must not land in one task.  Each
-    task sorts its own rows by date (the writer needs that anyway) and by
-    user and time, so files stay clustered for per-user range reads.
+    Rows are gathered by date first, so the number of files follows the dates
+    and the size of the data; adaptive execution splits busy days over several
+    tasks.  Each task sorts its rows by user and time within a date, so files
+    stay clustered for per-user range reads.
     """
     if "event_date" not in df.columns:
         df = with_event_date(df)
     (
-        df.sortWithinPartitions("event_date", "user_id", "event_time")
+        df.hint("rebalance", "event_date")
+        .sortWithinPartitions("event_date", "user_id", "event_time")
         .write.mode(mode)
         .partitionBy("event_date")
         .parquet(path)

@@ -6,13 +6,13 @@ failure replaces its own earlier attempt instead of adding rows.  Together
 with the query checkpoint (source offsets and operator state) every record
 lands exactly once.
 
-Stateful aggregations run in update mode: a batch writes only the keys it
-changed, with their full running values.  :func:`latest_per_key` folds the
-batch folders into the current table by keeping each key's row from its
-newest batch.  For long-running jobs :func:`compact_updates` periodically
-writes that fold as a base table under ``_base/upto=<n>`` (a hidden folder,
-skipped when the batch folders are read), and :func:`read_current` reads
-the newest base plus only the batches after it.
+Running totals need no state store: a batch writes its own partial values,
+and :func:`add_up` combines the partial values of all batches on reading, so
+late rows count whenever they come.  For long-running jobs
+:func:`compact_updates` periodically writes the combined rows as a base table
+under ``_base/upto=<n>`` (a hidden folder, skipped when the batch folders are
+read), and :func:`read_current` reads the newest base plus only the batches
+after it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -45,7 +45,9 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path.removeprefix("file:")):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -113,17 +115,11 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str | None
         raise
 
 
-def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from its newest batch (update-mode folding).
-
-    A hash aggregate with ``max_by``: each task keeps one row per key
-    before the shuffle, so folding many batches ships little data.
-    """
-    columns = [c for c in batches.columns if c != BATCH_COLUMN]
-    values = [c for c in columns if c not in keys]
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_newest")
-    folded = batches.groupBy(*keys).agg(newest)
-    return folded.select(*[F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns])
+def add_up(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: counts of all batches summed, the latest of any times."""
+    values = [c for c in batches.columns if c not in keys and c != BATCH_COLUMN]
+    sums = [(F.sum(c).cast("long") if c.endswith("count") else F.max(c)).alias(c) for c in values]
+    return batches.groupBy(*keys).agg(*sums)
 
 
 BASE_FOLDER = "_base"
@@ -148,13 +144,13 @@ Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 def read_current(
     spark: SparkSession, root: str, keys: Sequence[str], schema: str, fold: Fold | None = None
 ) -> DataFrame:
-    """The folded table of an update-mode sink: newest base plus later batches.
+    """The combined rows of a sink: newest base plus later batches.
 
-    ``schema`` is the batch schema including ``batch_id``; ``fold`` defaults
-    to :func:`latest_per_key` (one row per key); :func:`rows_of_latest_batch`
-    keeps all rows a key wrote in its newest batch.
+    ``schema`` is the batch schema including ``batch_id``; ``fold`` combines
+    rows of several batches, and gives the same for rows it has combined
+    before.  It defaults to :func:`add_up`.
     """
-    fold = fold or latest_per_key
+    fold = fold or add_up
     batches = read_batches(spark, root, schema)
     upto = _newest_base(spark, root, schema)
     if upto is None:
@@ -180,11 +176,5 @@ def compact_updates(
     if previous is not None and previous < upto:
         base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={previous}"))
         batches = base.unionByName(batches.filter(F.col(BATCH_COLUMN) > previous))
-    folded = (fold or latest_per_key)(batches, keys).withColumn(BATCH_COLUMN, F.lit(int(upto)))
+    folded = (fold or add_up)(batches, keys).withColumn(BATCH_COLUMN, F.lit(int(upto)))
     folded.write.mode("overwrite").parquet(os.path.join(root, BASE_FOLDER, f"upto={int(upto)}"))
-
-
-def rows_of_latest_batch(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows a key wrote in its newest batch (for multi-row state like lists)."""
-    last = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
-    return batches.withColumn("_last", last).filter(F.col(BATCH_COLUMN) == F.col("_last")).drop("_last", BATCH_COLUMN)

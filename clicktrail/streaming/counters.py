@@ -1,11 +1,9 @@
 """Live counters maintained from the event stream.
 
-Each counter is one stateful streaming aggregation (a hash aggregate with a
-partial step before the shuffle, state in the checkpointed state store) in
-update mode.  Every micro-batch writes the keys it changed, with their
-running counts, into its own batch folder; the current counter table is
-each key's newest row.  Counts never expire and late rows are counted in
-their window however late they arrive, unless a watermark is given.
+Every micro-batch writes its own counts, combined map-side, into its own
+batch folder; the counter table is their sum.  No state is kept between
+batches, so memory doesn't grow with the users ever seen, files may arrive in
+any order, and a late row counts in its window however late it is.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktrail.functions.columns import epoch_instant, from_epoch_instant
 from clicktrail.streaming.common import compact_updates, read_current, run_query, write_batch
 
 COUNT_SCHEMAS = {
@@ -26,41 +23,26 @@ COUNT_SCHEMAS = {
 COUNT_KEYS = {
     "type_counts": ["event_type"],
     "user_counts": ["user_id"],
-    "hourly_counts": ["window_start", "event_type"],
-    "daily_counts": ["window_start", "event_type"],
+    "hourly_counts": ["window_start", "window_end", "event_type"],
+    "daily_counts": ["window_start", "window_end", "event_type"],
 }
 
 
-def running_counts(events: DataFrame, kind: str, watermark: str | None = None) -> DataFrame:
-    """The streaming aggregation behind one counter kind."""
-    if kind == "type_counts":
-        return events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
-    if kind == "user_counts":
-        return events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"))
-    if kind in ("hourly_counts", "daily_counts"):
-        size = "1 hour" if kind == "hourly_counts" else "1 day"
-        if not watermark:
-            counted = events.groupBy(F.window("event_time", size).alias("w"), "event_type").agg(
-                F.count(F.lit(1)).alias("event_count")
-            )
-            start, end = F.col("w.start"), F.col("w.end")
-        else:
-            # Watermarks need instants: window the UTC instant of the digits,
-            # evict windows the watermark has passed, map the bounds back.
-            rows = events.withColumn("_event_ts", epoch_instant(F.col("event_time"))).withWatermark(
-                "_event_ts", watermark
-            )
-            counted = rows.groupBy(F.window("_event_ts", size).alias("w"), "event_type").agg(
-                F.count(F.lit(1)).alias("event_count")
-            )
-            start, end = from_epoch_instant(F.col("w.start")), from_epoch_instant(F.col("w.end"))
-        return counted.select(
-            start.cast("timestamp_ntz").alias("window_start"),
-            end.cast("timestamp_ntz").alias("window_end"),
-            "event_type",
-            "event_count",
-        )
-    raise ValueError(f"unknown counter {kind!r}")
+def partial_counts(events: DataFrame, kind: str, time_col: str = "event_time") -> DataFrame:
+    """Counts of one counter kind over a batch of events."""
+    count = F.count(F.lit(1)).alias("event_count")
+    if kind in ("type_counts", "user_counts"):
+        return events.groupBy(*COUNT_KEYS[kind]).agg(count)
+    if kind not in COUNT_KEYS:
+        raise ValueError(f"unknown counter {kind!r}")
+    size = "1 hour" if kind == "hourly_counts" else "1 day"
+    counted = events.groupBy(F.window(time_col, size).alias("w"), "event_type").agg(count)
+    return counted.select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        "event_type",
+        "event_count",
+    )
 
 
 def start_counter(
@@ -69,26 +51,24 @@ def start_counter(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    watermark: str | None = None,
     compact_every: int | None = None,
+    time_col: str = "event_time",
 ) -> StreamingQuery:
     """Start the streaming counter ``kind`` writing batch folders under ``out_dir``.
 
-    With ``compact_every`` the changed counts of the last batches are folded
-    into a base table every that many batches, so readers stay fast on a
-    job that runs for months.
+    ``time_col="processed_time"`` counts hours and days of arrival.  With
+    ``compact_every`` the counts so far are summed into a base table every
+    that many batches, so readers stay fast on a job that runs for months.
     """
-    counts = running_counts(events, kind, watermark)
-    spark = events.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_batch(partial_counts(batch, kind, time_col), out_dir, batch_id)
         if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
-            compact_updates(spark, out_dir, COUNT_KEYS[kind], COUNT_SCHEMAS[kind], batch_id)
+            compact_updates(batch.sparkSession, out_dir, COUNT_KEYS[kind], COUNT_SCHEMAS[kind], batch_id)
 
-    return run_query(counts, checkpoint, on_batch, output_mode="update", trigger=trigger, name=None)
+    return run_query(events, checkpoint, on_batch, trigger=trigger)
 
 
 def read_counter(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """The current counter table: every key's newest running count."""
+    """The current counter table: every key's count over all batches."""
     return read_current(spark, out_dir, COUNT_KEYS[kind], COUNT_SCHEMAS[kind])

@@ -1,11 +1,9 @@
 """Keep the daily per-user statistics table current from the event stream.
 
-A stateful aggregation holds the full running count and latest event time
-of every (user, type, event date) key; each micro-batch writes the keys it
-changed, with those full values, into its own batch folder.  The current
-table is the base table with each changed key replaced by its newest
-values, so a replayed batch writes the same values again and changes
-nothing.
+Each micro-batch writes the count and latest event time that it adds to every
+(user, type, event date) key into its own batch folder.  The current table is
+the base table with each of these keys replaced by its values over all
+batches; a replayed batch overwrites its own folder and changes nothing.
 """
 
 from __future__ import annotations
@@ -32,21 +30,20 @@ def start_daily_stats(
     trigger: dict | None = None,
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Maintain running daily rollups and write changed keys per batch
-    (folded into a base table every ``compact_every`` batches)."""
-    rollup = events.groupBy("user_id", "event_type", F.to_date("event_time").alias("stat_date")).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.max("event_time").alias("last_event_time"),
-    )
+    """Write each batch's daily rollup (summed into a base table every
+    ``compact_every`` batches)."""
     updates_root = os.path.join(out_dir, "updates")
-    spark = events.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates_root, batch_id)
+        rollup = batch.groupBy("user_id", "event_type", F.to_date("event_time").alias("stat_date")).agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.max("event_time").alias("last_event_time"),
+        )
+        write_batch(rollup, updates_root, batch_id)
         if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
-            compact_updates(spark, updates_root, KEY, UPDATE_SCHEMA, batch_id)
+            compact_updates(batch.sparkSession, updates_root, KEY, UPDATE_SCHEMA, batch_id)
 
-    return run_query(rollup, checkpoint, on_batch, output_mode="update", trigger=trigger)
+    return run_query(events, checkpoint, on_batch, trigger=trigger)
 
 
 def current_daily_stats(spark: SparkSession, base: DataFrame, out_dir: str, merged_at=None) -> DataFrame:

@@ -2,15 +2,15 @@
 
 ``start_event_ingest`` is the consumer: it reads the topics as one stream
 (Kafka, or files with Kafka's record columns), drops tombstones, stores
-each record once and quarantines records it cannot store.  Records read
-twice are dropped by a streaming deduplication on (topic, partition,
-offset) whose state is bounded by a watermark on the record timestamp.
+each record once and quarantines records it cannot store.  A record that was read
+before is recognised by its topic, partition and offset among those stored or
+quarantined, however long ago that was; a late record is never dropped.
 
 ``start_collection`` is the collector: it reads request rows as a stream,
 validates and routes their events, writes the accepted ones per topic and
 the failed checks to a quarantine table.
 
-Both write each micro-batch into its own ``batch_id`` folder (replay-safe)
+Both write each micro-batch into ``batch_id`` folders of its own (replay-safe)
 and keep offsets and state in the checkpoint, so a stopped job resumes
 without losing or repeating input.
 """
@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktrail.functions.columns import epoch_instant
+from clicktrail.functions.columns import ts_lit
 from clicktrail.operators import ingest
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS
 from clicktrail.sources.connectors import write_kafka_records
 from clicktrail.streaming.common import batch_folder, read_batches, run_query, write_batch
 
+# JSON objects may repeat a key; the last value counts.
+REPEATED_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
 TOPICS = (
     "clickstream-pageview",
     "clickstream-click",
@@ -39,7 +42,7 @@ TOPICS = (
 )
 
 STORED_SCHEMA = (
-    "topic string, partition int, offset bigint, user_id string, event_type string, source string, "
+    "id bigint, topic string, partition int, offset bigint, user_id string, event_type string, source string, "
     "event_time timestamp_ntz, event_data string, session_id string, device_info string, "
     "ip_address string, processed_time timestamp_ntz, event_date date, batch_id int"
 )
@@ -56,19 +59,21 @@ def read_kafka_topics(
     spark: SparkSession,
     bootstrap_servers: str,
     topics=TOPICS,
-    max_per_trigger: int = 500,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """The six event topics as one stream from the earliest offset, with
     Kafka's record columns and the value decoded as text.
 
-    Needs the Spark Kafka connector on the classpath.
+    ``max_per_trigger`` bounds the records of a micro-batch.  Needs the Spark
+    Kafka connector on the classpath.
     """
+    limit = {"maxOffsetsPerTrigger": max_per_trigger} if max_per_trigger else {}
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
-        .option("maxOffsetsPerTrigger", int(max_per_trigger))
+        .options(**limit)
         .load()
     )
     return raw.select(
@@ -81,42 +86,66 @@ def read_kafka_topics(
     )
 
 
-def start_event_ingest(
-    records: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    dedup_horizon: str = "7 days",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Store topic records as events under ``out_dir/events`` (partitioned by
-    ``event_date`` inside each batch folder) and set aside unreadable or
-    incomplete records under ``out_dir/quarantine``.
+RECORD = ["topic", "partition", "offset"]
+
 
-    ``dedup_horizon`` is how long after a record's timestamp a second read
-    of it is still recognised; the deduplication state is dropped after it.
+def _unseen(records: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """``records`` once each, without those that earlier batches kept.
+
+    Only the offsets between the smallest and largest of this batch are looked
+    up, by topic and partition, so Parquet skips files of other offsets.  The
+    batch's own folders are left out: a replay writes them again.
+    """
+    spans = records.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()  # a row per topic partition
+    spark = records.sparkSession
+    within = F.lit(False)
+    for topic, partition, low, high in spans:
+        within = within | ((F.col("topic") == topic) & (F.col("partition") == partition) & F.col("offset").between(low, high))
+    sinks = (("events", STORED_SCHEMA), ("quarantine", QUARANTINE_SCHEMA))
+    kept = [read_batches(spark, os.path.join(out_dir, name), schema).filter(F.col("batch_id") < batch_id).filter(within).select(*RECORD) for name, schema in sinks]
+    return records.dropDuplicates(RECORD).join(kept[0].unionByName(kept[1]), RECORD, "left_anti")
+
+
+def _store_time(spark: SparkSession, out_dir: str, batch_id: int):
+    """The moment a batch was first stored; a replay gets the same one, so that
+    events without a time keep their date."""
+    clock = os.path.join(out_dir, "clock")
+    known = read_batches(spark, clock, "stored_at timestamp_ntz, batch_id int").filter(F.col("batch_id") == batch_id).first()
+    if known is None:
+        write_batch(spark.range(1).select(F.localtimestamp().alias("stored_at")), clock, batch_id)
+        return _store_time(spark, out_dir, batch_id)
+    return known["stored_at"]
+
+
+def start_event_ingest(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store topic records as events under ``out_dir/events`` and set aside
+    unreadable or incomplete ones under ``out_dir/quarantine``.
+
+    The events are an event table partitioned by ``event_date``, then by
+    batch, which ``scan_events`` reads.  Their ``id`` is a hash of topic,
+    partition and offset.
     """
-    present = records.filter(F.col("value").isNotNull())
-    deduped = present.withColumn("_record_ts", epoch_instant(F.col("timestamp"))).withWatermark(
-        "_record_ts", dedup_horizon
-    ).dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).drop("_record_ts")
-    events_root = os.path.join(out_dir, "events")
-    quarantine_root = os.path.join(out_dir, "quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode_topic_records(batch).persist()
+        spark = batch.sparkSession  # the stream's own session
+        spark.conf.set(*REPEATED_KEYS)
+        new = _unseen(batch.filter(F.col("value").isNotNull()), out_dir, batch_id)
+        decoded = ingest.decode_topic_records(new, ts_lit(_store_time(spark, out_dir, batch_id))).persist()
         try:
-            write_batch(ingest.stored_rows(decoded), events_root, batch_id, ["event_date"])
-            write_batch(ingest.quarantined_records(decoded), quarantine_root, batch_id)
+            events = ingest.stored_rows(decoded).withColumn("id", F.xxhash64(*RECORD)).withColumn("batch_id", F.lit(batch_id))
+            writer = events.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("event_date", "batch_id").parquet(os.path.join(out_dir, "events"))
+            write_batch(ingest.quarantined_records(decoded), os.path.join(out_dir, "quarantine"), batch_id)
         finally:
             decoded.unpersist()
 
-    return run_query(deduped, checkpoint, on_batch, output_mode="append", trigger=trigger)
+    return run_query(records, checkpoint, on_batch, trigger=trigger)
 
 
 def read_ingested_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """The event table written by :func:`start_event_ingest`."""
     stored = read_batches(spark, os.path.join(out_dir, "events"), STORED_SCHEMA)
-    return stored.drop("batch_id")
+    return stored.drop("id", "batch_id")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -144,6 +173,7 @@ def start_collection(
     reject_root = os.path.join(out_dir, "quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set(*REPEATED_KEYS)  # the stream's own session
         validated = ingest.validate_requests(batch, lenient_time).persist()
         try:
             routed = ingest.with_topic_record(ingest.accepted_events(validated))

@@ -1,143 +1,38 @@
-"""Per-user recent-event lists kept as streaming state.
-
-``applyInPandasWithState`` keeps, per user, the newest ``capacity``
-arrivals seen so far (by processed_time, offset, id).  That is all the
-state the live list needs, whatever order rows arrive in: a later, older
-row can only matter if it lands among those newest rows, and the gap rule
-only looks at consecutive rows among them.
-
-Expiry runs on processing time carried in the data: the watermark follows
-``processed_time`` and a user's state times out ``ttl`` seconds after its
-last arrival and is removed; readers apply the same expiry to the lists
-they read.  Each call works through the group's
-Arrow batches one at a time and keeps only the newest ``capacity`` rows,
-so memory per user stays bounded even for a user holding a third of all
-rows.
+"""Per-user recent-event lists maintained from the event stream.
+
+Each micro-batch writes every user's newest ``capacity`` arrivals among its
+own rows; Spark cuts a user's rows down before it shuffles them, so a busy
+user costs no more than any other.  Readers take the newest ``capacity`` over
+all batches.  An older row can only matter if it is among those, so the lists
+are the same whatever order rows arrive in.
+
+Lists expire by the processing time that the rows carry, when they are read:
+a gap longer than the lifetime empties a list, and so does the time since its
+last arrival.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clicktrail.functions.columns import epoch_instant, micros_between, ts_lit
-from clicktrail.streaming.common import compact_updates, read_current, rows_of_latest_batch, run_query, write_batch
+from clicktrail.functions.columns import micros_between, ts_lit
+from clicktrail.operators.recent import cut_at_last_gap, newest_arrivals
+from clicktrail.streaming.common import compact_updates, read_current, run_query, write_batch
 
-LIST_SCHEMA = (
-    "user_id string, rank int, id bigint, event_type string, event_time timestamp_ntz, "
-    "processed_time timestamp_ntz, last_processed timestamp_ntz"
-)
-BATCH_SCHEMA = LIST_SCHEMA + ", batch_id int"
-STATE_SCHEMA = (
-    "ids array<bigint>, types array<string>, event_micros array<bigint>, "
-    "processed_micros array<bigint>, offsets array<bigint>"
+COLUMNS = ("user_id", "id", "event_type", "event_time", "processed_time", "offset")
+BATCH_SCHEMA = (
+    "user_id string, id bigint, event_type string, event_time timestamp_ntz, "
+    "processed_time timestamp_ntz, offset bigint, batch_id int"
 )
-_EPOCH = np.datetime64("1970-01-01T00:00:00", "us")
-_NULL = np.iinfo(np.int64).min
-_OUTPUT_COLUMNS = ["user_id", "rank", "id", "event_type", "event_time", "processed_time", "last_processed"]
-
-
-def _micros(values) -> np.ndarray:
-    """Zone-less times as int64 microseconds since the epoch (NaT as null marker)."""
-    as_us = pd.to_datetime(pd.Series(values)).to_numpy(dtype="datetime64[us]")
-    out = (as_us - _EPOCH).astype("int64")
-    out[np.isnat(as_us)] = _NULL
-    return out
-
-
-def _longs(values) -> np.ndarray:
-    """Integers with nulls as the null marker."""
-    return pd.array(values, dtype="Int64").to_numpy(dtype="int64", na_value=_NULL)
-
-
-def _to_times(micros: np.ndarray) -> np.ndarray:
-    times = _EPOCH + micros.astype("timedelta64[us]")
-    times[micros == _NULL] = np.datetime64("NaT")
-    return times
-
-
-def _newest_order(processed: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Positions newest first: processed_time, offset, id descending, nulls
-    last (nulls are the smallest int64, so they sort first ascending)."""
-    return np.lexsort((ids, offsets, processed))[::-1]
 
 
-def _live_length(processed_newest_first: np.ndarray, ttl_micros: int) -> int:
-    """How many of the newest rows come after the last gap longer than the ttl."""
-    if len(processed_newest_first) > 1:
-        gaps = np.flatnonzero((processed_newest_first[:-1] - processed_newest_first[1:]) > ttl_micros)
-        if len(gaps):
-            return int(gaps[0]) + 1
-    return len(processed_newest_first)
-
-
-
-
-def recent_list_updater(capacity: int, ttl_seconds: int):
-    """The per-user state function for ``applyInPandasWithState``.
-
-    State is five parallel arrays (ids, types, event and processed times as
-    microseconds, offsets) holding the newest ``capacity`` arrivals.
-    """
-    ttl_micros = int(ttl_seconds) * 1_000_000
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user_id,) = key
-        if state.hasTimedOut:
-            # Readers already drop lists idle longer than the ttl, so an
-            # expired user only needs its state removed.
-            state.remove()
-            return
-        if state.exists:
-            ids, types, event_us, processed_us, offsets = state.get
-            ids, event_us, processed_us, offsets = (_longs(list(a)) for a in (ids, event_us, processed_us, offsets))
-            types = np.asarray(list(types), dtype=object)
-        else:
-            ids = event_us = processed_us = offsets = np.empty(0, dtype="int64")
-            types = np.empty(0, dtype=object)
-        for batch in batches:
-            ids = np.concatenate([ids, _longs(batch["id"])])
-            types = np.concatenate([types, batch["event_type"].to_numpy(dtype=object)])
-            event_us = np.concatenate([event_us, _micros(batch["event_time"])])
-            processed_us = np.concatenate([processed_us, _micros(batch["processed_time"])])
-            offsets = np.concatenate([offsets, _longs(batch["offset"])])
-            keep = _newest_order(processed_us, offsets, ids)[:capacity]
-            ids, types, event_us, processed_us, offsets = (
-                ids[keep], types[keep], event_us[keep], processed_us[keep], offsets[keep]
-            )
-
-        def nullable(values: np.ndarray) -> list:
-            return [None if v == _NULL else int(v) for v in values.tolist()]
-
-        state.update(
-            (nullable(ids), [None if t is None else str(t) for t in types], nullable(event_us),
-             nullable(processed_us), nullable(offsets))
-        )
-        last = int(processed_us[0])
-        state.setTimeoutTimestamp(last // 1000 + ttl_micros // 1000)
-        n = _live_length(processed_us, ttl_micros)
-        yield pd.DataFrame(
-            {
-                "user_id": np.full(n, user_id, dtype=object),
-                "rank": np.arange(1, n + 1, dtype="int32"),
-                "id": pd.array(nullable(ids[:n]), dtype="Int64"),
-                "event_type": types[:n],
-                "event_time": _to_times(event_us[:n]),
-                "processed_time": _to_times(processed_us[:n]),
-                "last_processed": np.full(n, _EPOCH + np.timedelta64(last, "us")),
-            },
-            columns=_OUTPUT_COLUMNS,
-        )
-
-    return update
+def _newest(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    return newest_arrivals(rows, capacity).select(*COLUMNS)
 
 
 def start_recent_lists(
@@ -145,61 +40,32 @@ def start_recent_lists(
     out_dir: str,
     checkpoint: str,
     capacity: int = 100,
-    ttl: int = 86400,
     trigger: dict | None = None,
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Maintain every user's live recent-events list from the event stream.
-
-    Each batch writes the lists it changed; with ``compact_every`` the
-    newest list of every user is folded into a base table every that many
-    batches, so readers read one base and the batches since.
-
-    Spark runs extra micro-batches without input to expire idle users as the
-    watermark moves (``spark.sql.streaming.noDataMicroBatches.enabled``); a
-    one-shot catch-up run may switch them off in its session, since readers
-    apply the same expiry when they read the lists.
+    """Write every user's newest ``capacity`` arrivals of each batch.
 
-    Rows later than ``ttl`` behind the newest processed_time seen are behind
-    the watermark and are not applied.  The state function is shipped to the
-    executors by value, so they need numpy and pandas but not this package.
+    With ``compact_every`` the newest arrivals so far are written to a base
+    table every that many batches, so readers read one base and the batches
+    since.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = events.select(
-        "user_id",
-        "id",
-        "event_type",
-        "event_time",
-        "processed_time",
-        "offset",
-        epoch_instant(F.col("processed_time")).alias("_arrival"),
-    ).withWatermark("_arrival", f"{int(ttl)} seconds")
-    lists = rows.groupBy("user_id").applyInPandasWithState(
-        recent_list_updater(int(capacity), int(ttl)),
-        LIST_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-    spark = events.sparkSession
+    fold = partial(_newest, capacity=capacity)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_batch(fold(batch, ["user_id"]), out_dir, batch_id)
         if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
-            compact_updates(spark, out_dir, ["user_id"], BATCH_SCHEMA, batch_id, rows_of_latest_batch)
+            compact_updates(batch.sparkSession, out_dir, ["user_id"], BATCH_SCHEMA, batch_id, fold)
 
-    return run_query(lists, checkpoint, on_batch, output_mode="update", trigger=trigger)
+    return run_query(events, checkpoint, on_batch, trigger=trigger)
 
 
-def read_recent_lists(spark: SparkSession, out_dir: str, as_of=None, ttl: int = 86400) -> DataFrame:
+def read_recent_lists(spark: SparkSession, out_dir: str, as_of=None, ttl: int = 86400, capacity: int = 100) -> DataFrame:
     """The lists alive at ``as_of`` (default: the newest arrival seen)."""
-    current = read_current(spark, out_dir, ["user_id"], BATCH_SCHEMA, rows_of_latest_batch)
-    if as_of is not None:
-        moment = current.sparkSession.range(1).select(ts_lit(as_of).alias("_as_of"))
-    else:
-        moment = current.agg(F.max("last_processed").alias("_as_of"))
-    alive = current.crossJoin(F.broadcast(moment)).filter(
-        micros_between(F.col("last_processed"), F.col("_as_of")) <= F.lit(int(ttl) * 1_000_000)
+    current = read_current(spark, out_dir, ["user_id"], BATCH_SCHEMA, partial(_newest, capacity=capacity))
+    ranked = newest_arrivals(current, capacity).withColumn("_last", F.max("processed_time").over(Window.partitionBy("user_id")))
+    moment = spark.range(1).select(ts_lit(as_of).alias("_as_of")) if as_of is not None else current.agg(F.max("processed_time").alias("_as_of"))
+    alive = ranked.crossJoin(F.broadcast(moment)).filter(
+        micros_between(F.col("_last"), F.col("_as_of")) <= F.lit(int(ttl) * 1_000_000)
     )
-    return alive.select("user_id", "rank", "id", "event_type", "event_time", "processed_time")
+    kept = cut_at_last_gap(alive, ttl)
+    return kept.select("user_id", F.col("rank").cast("int").alias("rank"), "id", "event_type", "event_time", "processed_time")

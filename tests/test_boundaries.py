@@ -52,14 +52,14 @@ def test_routing_and_criticality(spark):
 def test_client_ip_rules(spark):
     rows = [
         ("", "1.1.1.1", "9.9.9.9"),
-        (None, "192.168.1.100, 10.0.0.1", "9.9.9.9"),
+        (None, "203.0.113.40, 10.7.0.2", "9.9.9.9"),
         (None, "", "9.9.9.9"),
         (None, None, "9.9.9.9"),
         (None, "\t 8.8.8.8 ,x", "9.9.9.9"),
     ]
     df = spark.createDataFrame(rows, "ip string, xff string, remote string")
     got = [r.c for r in df.select(client_ip(F.col("ip"), F.col("xff"), F.col("remote")).alias("c")).collect()]
-    assert got == ["", "192.168.1.100", "9.9.9.9", "9.9.9.9", "8.8.8.8"]
+    assert got == ["", "203.0.113.40", "9.9.9.9", "9.9.9.9", "8.8.8.8"]
 
 
 def _hour(h, m=0):

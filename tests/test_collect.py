@@ -13,7 +13,7 @@ from clicktrail.operators import ingest
 from clicktrail.sources.tables import read_table, table_path
 
 BATCH = {"/collect/batch", "/api/events/batch"}
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})?")
 ROUTES = {"PAGE_VIEW": "pageview", "BUTTON_CLICK": "click", "LINK_CLICK": "click", "SEARCH": "search", "PURCHASE": "purchase"}
 
 
@@ -24,7 +24,7 @@ def _blank(v):
 def _parse_time(v):
     if not isinstance(v, str):
         return None
-    m = ISO.match(v)
+    m = ISO.fullmatch(v)
     if not m:
         return None
     text = m.group(1)
@@ -159,10 +159,10 @@ def test_documented_rule_cases(spark):
     # Hand-made requests covering each documented rule; values are invented for the test.
     t0 = dt.datetime(2025, 3, 1, 12, 0, 0)
     rows = [
-        ("r1", "/collect", '{"userId":"user123","eventType":"PAGE_VIEW","source":"web","eventTime":"2025-03-01T10:00:00","sessionId":"session123","deviceInfo":"Chrome/Windows"}', None, "10.0.0.9", t0),
+        ("r1", "/collect", '{"userId":"visitor-ada","eventType":"PAGE_VIEW","source":"KIOSK","eventTime":"2025-03-01T10:00:00","sessionId":"visit-77","deviceInfo":"Testbrowser 3"}', None, "10.0.0.9", t0),
         ("r2", "/collect", "{}", None, "10.0.0.9", t0),
-        ("r3", "/collect", '{"invalidField":"value"}', None, "10.0.0.9", t0),
-        ("r4", "/collect/batch", '[{"userId":"u","eventType":"PURCHASE","source":"s","eventTime":"2025-03-01T10:00:00Z"}, 5]', "192.168.1.100, 10.0.0.1", "10.0.0.9", t0),
+        ("r3", "/collect", '{"colour":"teal"}', None, "10.0.0.9", t0),
+        ("r4", "/collect/batch", '[{"userId":"u","eventType":"PURCHASE","source":"s","eventTime":"2025-03-01T10:00:00Z"}, 5]', "203.0.113.40, 10.7.0.2", "10.0.0.9", t0),
         ("r5", "/collect/batch", '{"userId":"u"}', None, "10.0.0.9", t0),
         ("r6", "/collect", '{"userId":"\\t","eventType":" ","source":"　","eventTime":"2025-03-01 10:00:00"}', None, "10.0.0.9", t0),
         ("r7", "/api/events", '{"userId":"u","eventType":"click","source":"s"}', "", "10.0.0.7", t0),
@@ -175,7 +175,7 @@ def test_documented_rule_cases(spark):
     assert set(ok) == {("r1", 0), ("r4", 0)}
     assert ok[("r1", 0)].critical is False and ok[("r1", 0)].topic == "clickstream-pageview"
     assert ok[("r1", 0)].ip_address == "10.0.0.9"
-    assert ok[("r4", 0)].critical is True and ok[("r4", 0)].ip_address == "192.168.1.100"
+    assert ok[("r4", 0)].critical is True and ok[("r4", 0)].ip_address == "203.0.113.40"
     assert ok[("r4", 0)].event_time == dt.datetime(2025, 3, 1, 10, 0, 0)
     assert bad == sorted(
         [("r2", 0, f) for f in ("userId", "eventType", "source", "eventTime")]
@@ -212,9 +212,11 @@ def test_topic_records_round_trip(spark, sf001):
     assert decoded.filter("reason IS NOT NULL").count() == 0
 
 
-def test_only_narrow_inputs_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(cores * 2)
-    assert ingest.spread_for_parsing(narrow).rdd.getNumPartitions() == cores
-    assert ingest.spread_for_parsing(wide) is wide
+def test_only_low_characters_are_blank_and_times_end_where_they_end(spark):
+    # Invented events: the users are U+0085 and U+2028, and one time has a line feed behind it.
+    event = '{"userId":"%s","eventType":"E","source":"S","eventTime":"2025-03-01T10:00:00%s"}'
+    bodies = [event % ("\\u0085", ""), event % ("\\u2028", ""), event % ("u", "\\n"), event % ("\\u0001\\n", "")]
+    rows = [(str(n), "/collect", body, None, "10.0.0.9", dt.datetime(2025, 3, 1)) for n, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id string, endpoint string, body string, x_forwarded_for string, remote_addr string, received_at timestamp_ntz")
+    assert {r.request_id for r in ingest.collect_events(df).collect()} == {"0", "1"}
+    assert {(r.request_id, r.field) for r in ingest.collect_rejects(df).collect()} == {("2", "eventTime"), ("3", "userId")}

@@ -94,3 +94,16 @@ def test_repeated_request_bodies_match_brute_force(spark, sf001):
     }
     got = {(r.endpoint, r.copies, r.first_request_id) for r in audit.repeated_request_bodies(requests).collect()}
     assert got == want
+
+
+def test_publish_metrics_of_an_empty_window_have_a_total(spark, sf001):
+    log = read_table(spark, sf001, "delivery_log")
+    got = audit.publish_metrics(log, "1999-01-01 00:00:00", "1999-01-02 00:00:00").collect()
+    assert [tuple(r) for r in got] == [(None, 0, 0, 0.0)]
+
+
+def test_source_variants_are_trimmed_and_upper_cased(spark):
+    # Invented sources with spaces of several kinds at their ends.
+    rows = [("web\t",), ("web\t",), (" WEB",), ("straße",), ("\u3000x",), (" \n",)]
+    got = {r.source: (r.canonical_source, r.event_count) for r in counts.source_variants(spark.createDataFrame(rows, "source string")).collect()}
+    assert got == {"web\t": ("WEB", 2), " WEB": ("WEB", 1), "straße": ("STRASSE", 1), "\u3000x": ("\u3000X", 1), " \n": ("", 1)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import hour_start
-from clicktrail.operators import counts, daily_stats, ingest, recent
+from clicktrail.operators import audit, counts, daily_stats, ingest, recent
 from clicktrail.plans import reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, TOPIC_RECORD
-from clicktrail.sources.tables import read_table, write_event_table
+from clicktrail.sources.tables import read_table, scan_events, write_event_table
 from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis
 from clicktrail.streaming import ingest as stream_ingest
 from clicktrail.streaming import recent as stream_recent
@@ -29,8 +30,9 @@ def _same(left, right):
 
 
 def _split(df, folder, parts, order_col):
-    """Write ``df`` as ``parts`` files in ``order_col`` order: one file per micro-batch."""
-    bucketed = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col, "id")))
+    """Write ``df`` as ``parts`` files, one per micro-batch: in ``order_col`` order, or mixed up by a hash without one."""
+    number = F.ntile(parts).over(Window.orderBy(order_col, "id")) if order_col else F.pmod(F.xxhash64("id"), F.lit(parts)) + 1
+    bucketed = df.withColumn("_part", number)
     for i in range(1, parts + 1):
         bucketed.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i:02d}"))
     return [os.path.join(folder, f"part{i:02d}") for i in range(1, parts + 1)]
@@ -41,10 +43,11 @@ def events(spark, sf001):
     return read_table(spark, sf001, "stored_events")
 
 
-@pytest.fixture(scope="module")
-def event_files(spark, events, tmp_path_factory):
+@pytest.fixture(scope="module", params=["in order", "newest first", "mixed"])
+def event_files(request, spark, events, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("event-files"))
-    return _split(events, folder, 4, "processed_time")
+    files = _split(events, folder, 4, None if request.param == "mixed" else "processed_time")
+    return files[::-1] if request.param == "newest first" else files
 
 
 def _land(spark, part, landing, schema):
@@ -249,3 +252,52 @@ def test_stream_over_a_date_partitioned_table(spark, events, tmp_path):
     stream = stream_table(spark, table, STORED_EVENT, 8)
     finish(counters.start_counter(stream, "type_counts", out, ck))
     _same(counters.read_counter(spark, out, "type_counts"), counts.event_type_counts(events).select("event_type", "event_count"))
+
+
+RECORDS = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp_ntz"
+
+
+def _records(offsets, partition, day, value='{"userId":"ada","eventType":"E","source":"S"}'):
+    """Invented topic records, one a minute."""
+    return [(None, value, "clickstream", partition, n, dt.datetime(2025, 3, day, 0, n)) for n in offsets]
+
+
+def test_late_and_repeated_records_are_stored_once_each(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    batches = [_records(range(5), 0, 28), _records(range(7), 1, 10), _records(range(3), 0, 28) + _records([9, 9], 1, 2) + _records([8], 1, 2, "[1]")]
+    for rows in [*batches, batches[2]]:
+        spark.createDataFrame(rows, RECORDS).coalesce(1).write.mode("append").parquet(landing)
+        finish(stream_ingest.start_event_ingest(stream_table(spark, landing, TOPIC_RECORD, 1), out, ck))
+    stored = stream_ingest.read_ingested_events(spark, out)
+    want = {(0, n) for n in range(5)} | {(1, n) for n in (*range(7), 9)}
+    assert sorted((r.partition, r.offset) for r in stored.collect()) == sorted(want)
+    assert [(r.partition, r.offset) for r in stream_ingest.read_quarantine(spark, out).collect()] == [(1, 8)]
+    # The stored rows are an event table, and a replay of the last batch changes none of them.
+    table = scan_events(spark, os.path.join(out, "events"))
+    before = sorted(table.collect())
+    assert len({r.id for r in before}) == len(want) and all(r.id is not None for r in before)
+    assert audit.dedup_replayed_events(table.drop("event_date")).count() == len(want)
+    _forget_last_commit(ck)
+    finish(stream_ingest.start_event_ingest(stream_table(spark, landing, TOPIC_RECORD, 1), out, ck))
+    assert sorted(scan_events(spark, os.path.join(out, "events")).collect()) == before
+
+
+def test_the_last_of_repeated_keys_counts(spark, tmp_path):
+    # Invented bodies that repeat a key, as a single event, in a batch and inside the payload.
+    event = '{"userId":"a","userId":"b","eventType":"E","source":"S","eventTime":"2025-03-01T10:00:00","eventData":{"k":1,"k":2}}'
+    rows = [("r1", "/collect", event, None, "10.0.0.9", dt.datetime(2025, 3, 1)), ("r2", "/collect/batch", f"[{event},{event}]", None, "10.0.0.9", dt.datetime(2025, 3, 1))]
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.createDataFrame(rows, COLLECT_REQUEST).write.parquet(landing)
+    finish(stream_ingest.start_collection(stream_table(spark, landing, COLLECT_REQUEST), out, ck))
+    got = stream_ingest.read_collected_events(spark, out).collect()
+    assert [(r.user_id, r.event_data) for r in got] == [("b", '{"k":2}')] * 3
+    assert stream_ingest.read_rejects(spark, out).count() == 0 and spark.conf.get(setting) == before
+
+
+def test_file_count_follows_dates(spark, events, tmp_path):
+    table = str(tmp_path / "table")
+    write_event_table(events.repartition(32), table)
+    dates = events.select(F.to_date("event_time")).distinct().count()
+    assert len(spark.read.parquet(table).inputFiles()) <= 2 * dates
