@@ -18,12 +18,13 @@ without losing or repeating input.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktrail.functions.columns import ts_lit
+from clicktrail.functions.columns import collector_topic, ts_lit
 from clicktrail.operators import ingest
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS
 from clicktrail.sources.connectors import write_kafka_records
@@ -159,11 +160,17 @@ def start_collection(
     lenient_time: bool = False,
     trigger: dict | None = None,
     kafka_bootstrap_servers: str | None = None,
+    routes: Callable[[Column], Column] = collector_topic,
+    key: str = "random",
 ) -> StreamingQuery:
     """Validate and route collection requests continuously.
 
+    ``routes`` gives the topic of an event type: ``collector_topic``, or
+    ``publisher_topic`` for the second publisher's rules.  ``key="user_id"``
+    keeps each user's events in one topic partition.
+
     Accepted events are written under ``out_dir/routed`` as topic records
-    (random key, JSON value) plus their columns, one folder per topic;
+    (key and JSON value) plus their columns, one folder per topic;
     failed checks go to ``out_dir/quarantine``.  With
     ``kafka_bootstrap_servers`` the records are also sent to their Kafka
     topics; Kafka delivery is at-least-once (a replayed batch sends again),
@@ -176,7 +183,8 @@ def start_collection(
         batch.sparkSession.conf.set(*REPEATED_KEYS)  # the stream's own session
         validated = ingest.validate_requests(batch, lenient_time).persist()
         try:
-            routed = ingest.with_topic_record(ingest.accepted_events(validated))
+            accepted = ingest.accepted_events(validated).withColumn("topic", routes(F.col("event_type")))
+            routed = ingest.with_topic_record(accepted, key)
             write_batch(routed, routed_root, batch_id, ["topic"])
             write_batch(ingest.rejected_checks(validated), reject_root, batch_id)
             if kafka_bootstrap_servers:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import hour_start
+from clicktrail.functions.columns import hour_start, publisher_topic
 from clicktrail.operators import audit, counts, daily_stats, ingest, recent
 from clicktrail.plans import reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, TOPIC_RECORD
@@ -296,6 +296,17 @@ def test_the_last_of_repeated_keys_counts(spark, tmp_path):
     assert stream_ingest.read_rejects(spark, out).count() == 0 and spark.conf.get(setting) == before
 
 
+def test_collection_by_the_second_publishers_rules(spark, sf001, tmp_path):
+    requests = read_table(spark, sf001, "collect_requests").limit(50)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    requests.write.parquet(landing)
+    stream = stream_table(spark, landing, COLLECT_REQUEST)
+    finish(stream_ingest.start_collection(stream, out, ck, routes=publisher_topic, key="user_id"))
+    routed = stream_ingest.read_routed(spark, out)
+    assert not routed.isEmpty() and routed.filter(F.col("key") != F.col("user_id")).isEmpty()
+    assert routed.filter(~F.col("topic").eqNullSafe(publisher_topic(F.col("event_type")))).isEmpty()
+
+
 def test_file_count_follows_dates(spark, events, tmp_path):
     table = str(tmp_path / "table")
     write_event_table(events.repartition(32), table)
