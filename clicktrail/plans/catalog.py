@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import approx, audit, counts, lookups, recent
+from clicktrail.operators import approx, audit, counts, journeys, lookups, recent
 from clicktrail.plans import params as P
 from clicktrail.sources.tables import read_table, scan_events as scan_event_table, table_path
 
@@ -749,3 +749,38 @@ def session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical source and row count of every source value as stored."""
     return counts.source_variants(_events(spark, tables_dir))
+
+
+# ------------------------------------------------------------ journeys
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT session_id, upper(event_type) AS kind, event_time FROM stored_events WHERE session_id IS NOT NULL),
+v AS (SELECT session_id, min(event_time) AS view FROM e WHERE kind = 'PRODUCT_VIEW' GROUP BY session_id),
+c AS (SELECT session_id, min(event_time) AS cart FROM e JOIN v USING (session_id)
+      WHERE kind = 'ADD_TO_CART' AND event_time >= view GROUP BY session_id),
+p AS (SELECT session_id, min(event_time) AS purchase FROM e JOIN c USING (session_id)
+      WHERE kind = 'PURCHASE' AND event_time >= cart GROUP BY session_id)
+SELECT CAST(view AS DATE) AS view_date, count(*) AS viewed_sessions, count(cart) AS cart_sessions,
+       count(purchase) AS purchase_sessions, count(purchase) / count(*) * 100 AS conversion_pct
+FROM v LEFT JOIN c USING (session_id) LEFT JOIN p USING (session_id) GROUP BY view_date
+"""
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that view a product, add to the cart and purchase, by day."""
+    return journeys.purchase_funnel(_events(spark, tables_dir))
+
+
+USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(processed_time AS DATE) AS day FROM stored_events),
+f AS (SELECT user_id, min(day) AS cohort_date FROM a GROUP BY user_id),
+s AS (SELECT cohort_date, count(*) AS cohort_size FROM f GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_after, cohort_size, count(*) AS active_users,
+       count(*) / cohort_size * 100 AS retention_pct
+FROM a JOIN f USING (user_id) JOIN s USING (cohort_date) GROUP BY cohort_date, day, cohort_size
+"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each day's cohort came back on later days."""
+    return journeys.user_retention(_events(spark, tables_dir))
