@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.plans import catalog, jobs
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, TOPIC_RECORD
 from clicktrail.session import build_session
-from clicktrail.streaming import counters, daily_stats, hot_analysis, ingest, recent
+from clicktrail.streaming import counters, daily_stats, hot_analysis, ingest, live_counters, recent
 from clicktrail.streaming.common import stream_table
 
 
@@ -58,14 +58,16 @@ def _start_stream(spark: SparkSession, args: argparse.Namespace):
         return recent.start_recent_lists(events, args.out, args.checkpoint, trigger=trigger, compact_every=compact)
     if args.job == "daily-stats":
         return daily_stats.start_daily_stats(events, args.out, args.checkpoint, trigger=trigger, compact_every=compact)
+    if args.job == "live-counters":
+        return live_counters.start_live_counters(events, args.out, args.checkpoint, trigger=trigger, compact_every=compact)
     if args.job == "hot-analysis":
-        return hot_analysis.start_hot_analysis(events, args.out, args.checkpoint, trigger=trigger)
+        return hot_analysis.start_hot_analysis(events, args.out, args.checkpoint, trigger=trigger, compact_every=compact or 12)
     raise SystemExit(f"unknown streaming job {args.job!r}")
 
 
 STREAM_JOBS = [
     "ingest", "collect", "type_counts", "user_counts", "hourly_counts", "daily_counts",
-    "recent-lists", "daily-stats", "hot-analysis",
+    "recent-lists", "daily-stats", "live-counters", "hot-analysis",
 ]
 
 

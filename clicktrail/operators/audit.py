@@ -7,7 +7,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import collector_topic, critical_flag, publisher_topic, ts_lit, whole_seconds_between
+from clicktrail.functions.columns import (
+    collector_topic,
+    critical_flag,
+    epoch_micros,
+    micros_between,
+    publisher_topic,
+    ts_lit,
+    whole_seconds_between,
+)
 from clicktrail.schema import STORED_EVENT_COLUMNS
 
 LINEAGE = ["topic", "partition", "offset"]
@@ -222,3 +230,27 @@ def client_duplicate_events(events: DataFrame) -> DataFrame:
     return grouped.filter(F.col("records") >= 2).select(
         "user_id", "event_type", "event_time", "copies", "records", "first_id", "last_id"
     )
+
+
+def stored_matches(collected: DataFrame, events: DataFrame) -> DataFrame:
+    """For every collected event, the stored rows of its user and type within a
+    minute of its time, and whether one of them has its source and a payload.
+
+    Rows meet by minute, and each collected event looks in three of them, so
+    a busy user's events are compared only with those close in time.
+    """
+    minute = F.floor(epoch_micros(F.col("event_time")) / 60_000_000)
+    wanted = collected.select(
+        "request_id", "position", "user_id", "event_type", "event_time", F.col("source").alias("_source"),
+        F.explode(F.array(minute - 1, minute, minute + 1)).alias("_minute"),
+    )
+    stored = events.select(
+        "user_id", "event_type", minute.alias("_minute"), F.col("event_time").alias("_stored_time"), "source",
+        F.col("event_data").isNotNull().alias("_payload"),
+    )
+    pairs = wanted.join(stored, ["user_id", "event_type", "_minute"], "left")
+    near = F.coalesce(F.abs(micros_between(F.col("event_time"), F.col("_stored_time"))) <= 60_000_000, F.lit(False))
+    return pairs.groupBy("request_id", "position", "user_id", "event_type", "event_time").agg(
+        F.count_if(near).alias("stored_matches"),
+        F.max(near & F.col("_payload") & F.coalesce(F.col("source") == F.col("_source"), F.lit(False))).alias("_confirmed"),
+    ).withColumn("confirmed", F.coalesce("_confirmed", F.lit(False))).drop("_confirmed")

@@ -33,6 +33,7 @@ from clicktrail.functions.columns import (
     is_blank,
     iso_time_text,
     parse_iso_time,
+    publisher_topic,
 )
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS, REJECT_COLUMNS
 
@@ -55,6 +56,18 @@ WIRE_FIELDS = {
 # ------------------------------------------------------------------ variants
 
 
+def parse_json_text(text: Column) -> Column:
+    """``text`` as a variant, or null unless all of it is one JSON value.
+
+    The parser stops after the first value it reads.  So the text is read as
+    the first of two array elements, and the second, a hash of it, has to be found.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    marked = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(marked & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _json_type(value: Column) -> Column:
     """The JSON type of a variant, such as STRING or OBJECT<...>."""
     return F.schema_of_variant(value)
@@ -101,7 +114,7 @@ def explode_requests(requests: DataFrame) -> DataFrame:
     endpoint expects).  A malformed body yields one row with a null
     position and element; an empty array yields no rows.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = parse_json_text(F.col("body"))
     is_batch = F.col("endpoint").isin(*BATCH_ENDPOINTS)
     array = F.try_variant_get(doc, "$", "array<variant>")
     elements = F.when(is_batch, array).when(_as_event(doc).isNotNull(), F.array(doc))
@@ -259,6 +272,30 @@ def to_topic_records(events: DataFrame, key: str = "random") -> DataFrame:
     return with_topic_record(events, key).select("request_id", "position", "topic", "key", "value")
 
 
+def stored_topic_records(events: DataFrame) -> DataFrame:
+    """Stored events as topic records again: ``id, topic, key, value``, keyed by
+    user under the second publisher's routes.
+
+    Payloads are copied as they are stored, so no number or repeated key in
+    them changes.  ``value`` is null if the payload is not a JSON object.
+    """
+    fields = F.struct(
+        F.col("user_id").alias("userId"),
+        F.col("event_type").alias("eventType"),
+        F.col("source").alias("source"),
+        iso_time_text(F.col("event_time")).alias("eventTime"),
+        F.col("session_id").alias("sessionId"),
+        F.col("device_info").alias("deviceInfo"),
+        F.col("ip_address").alias("ipAddress"),
+    )
+    payload = F.col("event_data")
+    readable = payload.isNull() | _as_event(parse_json_text(payload)).isNotNull()
+    opened = F.expr("left(_fields, length(_fields) - 1)")
+    value = F.concat(opened, F.lit(',"eventData":'), F.coalesce(payload, F.lit("null")), F.lit("}"))
+    staged = events.withColumn("_fields", F.to_json(fields, {"ignoreNullFields": "false"}))
+    return staged.select("id", publisher_topic(F.col("event_type")).alias("topic"), F.col("user_id").alias("key"), F.when(readable, value).alias("value"))
+
+
 # -------------------------------------------------------------- consumption
 
 STORED_FROM_RECORD = [
@@ -290,7 +327,7 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None) ->
     """
     stored_at = stored_at if stored_at is not None else F.localtimestamp()
     present = records.filter(F.col("value").isNotNull())
-    parsed = present.withColumn("_e", _as_event(F.try_parse_json(F.col("value"))))
+    parsed = present.withColumn("_e", _as_event(parse_json_text(F.col("value"))))
     e = F.col("_e")
     staged = parsed.select(
         "topic",
@@ -349,3 +386,14 @@ def quarantined_records(decoded: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): records read twice are copies."""
     return records.dropDuplicates(["topic", "partition", "offset"])
+
+
+def lost_records(records: DataFrame, processing_log: DataFrame, events: DataFrame) -> DataFrame:
+    """Topic records, once each, that the consumer logged but never stored.
+
+    Records that the log does not name are still to be read, so they are not lost.
+    """
+    lineage = ["topic", "partition", "offset"]
+    logged = processing_log.groupBy(*lineage).agg(F.max(F.coalesce(F.col("stored"), F.lit(False))).alias("_stored"))
+    unstored = logged.filter(~F.col("_stored")).select(*lineage).join(events.select(*lineage), lineage, "left_anti")
+    return distinct_records(records.join(unstored, lineage, "left_semi"))

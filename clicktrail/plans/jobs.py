@@ -13,17 +13,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicktrail.operators import audit, counts, daily_stats
+from clicktrail.functions.columns import ts_lit
+from clicktrail.operators import audit, counts, daily_stats, ingest
 from clicktrail.plans import params as P
 from clicktrail.plans import reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, STORED_EVENT_COLUMNS, TOPIC_RECORD
-from clicktrail.session import new_work_dir
+from clicktrail.session import json_session, new_work_dir
 from clicktrail.sources import snapshot as snapshots
-from clicktrail.sources.tables import read_table, table_path, write_event_table
+from clicktrail.sources.tables import newest_version, read_table, table_path, write_event_table
 from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis, ingest as stream_ingest_jobs
-from clicktrail.streaming import recent as stream_recent
-from clicktrail.streaming.common import finish, stream_table
+from clicktrail.streaming import live_counters, recent as stream_recent
+from clicktrail.streaming.common import finish, read_batches, stream_table
 
 
 #: Input files that a micro-batch takes at most.
@@ -54,14 +56,27 @@ def dedup_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STORED_EVENT).parquet(out).select(*STORED_EVENT_COLUMNS)
 
 
+def update_daily_stats(existing: DataFrame, events: DataFrame, table: str) -> DataFrame:
+    """Merge the daily rollup of ``events`` into the statistics table ``table``
+    and return the table.
+
+    Each merge writes the whole table as its next version, which the next
+    merge starts from; the first one starts from ``existing``.
+    """
+    spark = events.sparkSession
+    version = newest_version(spark, table, "version")
+    if version is not None:
+        existing = spark.read.parquet(os.path.join(table, f"version={version}"))
+    merged = daily_stats.merge_daily_stats(existing, counts.user_daily_stats(events))
+    path = os.path.join(table, f"version={int(version or 0) + 1}")
+    merged.hint("rebalance", "stat_date").write.mode("overwrite").partitionBy("stat_date").parquet(path)
+    return spark.read.parquet(path).select(*daily_stats.STATS_COLUMNS)
+
+
 def daily_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the merged daily statistics table (the old one is left as it
-    is) and read it back."""
+    """Merge the event table's daily rollup into the statistics table."""
     out, _ = _run("daily-stats", spark)
-    existing = read_table(spark, tables_dir, "daily_user_stats")
-    merged = daily_stats.merge_daily_stats(existing, counts.user_daily_stats(_events(spark, tables_dir)))
-    merged.hint("rebalance", "stat_date").write.mode("error").partitionBy("stat_date").parquet(out)
-    return spark.read.parquet(out).select(*daily_stats.STATS_COLUMNS)
+    return update_daily_stats(read_table(spark, tables_dir, "daily_user_stats"), _events(spark, tables_dir), out)
 
 
 def top_events_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +109,48 @@ def data_flow_debug_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.run_data_flow_debug(_events(spark, tables_dir), out)
 
 
+def recover_into(records: DataFrame, processing_log: DataFrame, events: DataFrame, as_of, out_dir: str) -> None:
+    """Append the lost records as events to the table ``out_dir/events`` and the
+    unreadable ones to ``out_dir/quarantine``, stamped with ``as_of``.
+
+    What an earlier run put there is known and not added again.
+    """
+    spark = events.sparkSession
+    lineage = ["topic", "partition", "offset"]
+    table, quarantine = os.path.join(out_dir, "events"), os.path.join(out_dir, "quarantine")
+    known = events.select(*lineage)
+    for path, schema in ((table, STORED_EVENT), (quarantine, stream_ingest_jobs.QUARANTINE_SCHEMA)):
+        known = known.unionByName(read_batches(spark, path, schema).select(*lineage))
+    lost = ingest.lost_records(records, processing_log, known).withColumn("timestamp", ts_lit(as_of))
+    decoded = ingest.decode_topic_records(lost, ts_lit(as_of)).persist()
+    try:
+        write_event_table(ingest.stored_rows(decoded).drop("event_date").withColumn("id", F.xxhash64(*lineage)), table)
+        ingest.quarantined_records(decoded).write.mode("append").parquet(quarantine)
+    finally:
+        decoded.unpersist()
+
+
+def recover_lost_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the records that the consumer received but never stored."""
+    out, _ = _run("recovered", spark)
+    session = json_session(spark)
+    records, log, events = (read_table(session, tables_dir, name) for name in ("topic_records", "processing_log", "stored_events"))
+    recover_into(records, log, events, P.RECOVERY_TIME, out)
+    return spark.read.schema(STORED_EVENT).parquet(os.path.join(out, "events")).select(*STORED_EVENT_COLUMNS)
+
+
+def republish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every stored record to its topic's folder again, once each; rows
+    with an unreadable payload are set aside."""
+    out, _ = _run("republished", spark)
+    events = audit.dedup_replayed_events(_events(json_session(spark), tables_dir))
+    # One write sorts readable and unreadable rows apart, so the table is read once.
+    records = ingest.stored_topic_records(events).withColumn("readable", F.col("value").isNotNull())
+    records.write.partitionBy("readable", "topic").parquet(out)
+    written = spark.read.schema("id bigint, key string, value string, readable boolean, topic string").parquet(out)
+    return written.filter("readable").select("id", "topic", "key", "value")
+
+
 # ------------------------------------------------------------ collection
 
 
@@ -125,6 +182,11 @@ def routed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed.select("request_id", "position", "topic", "key", "value")
 
 
+def verify_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the collector; look every event it accepted up in the event table."""
+    return audit.stored_matches(collect_ingest(spark, tables_dir), _events(spark, tables_dir))
+
+
 def stream_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collector as a stream over arriving requests (final accepted rows)."""
     return collect_ingest(spark, tables_dir)
@@ -167,6 +229,27 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counter(spark, tables_dir, "daily_counts")
 
 
+STREAM_LIVE_COUNTERS_SQL = """
+WITH b AS (
+  SELECT 'hour' AS granularity, strftime(processed_time, '%Y-%m-%d-%H') AS bucket, event_type, processed_time, 86400 AS ttl FROM stored_events
+  UNION ALL
+  SELECT 'day', strftime(processed_time, '%Y-%m-%d'), event_type, processed_time, 604800 FROM stored_events),
+l AS (SELECT granularity, bucket FROM b GROUP BY granularity, bucket, ttl
+      HAVING max(processed_time) + to_seconds(ttl) >= (SELECT max(processed_time) FROM stored_events)),
+c AS (SELECT granularity, bucket, event_type, count(*) AS event_count FROM b JOIN l USING (granularity, bucket) GROUP BY ALL)
+SELECT granularity, bucket, event_type, event_count,
+  CAST(row_number() OVER (PARTITION BY granularity, bucket ORDER BY event_count DESC, event_type) AS INTEGER) AS rank
+FROM c
+"""
+
+
+def stream_live_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types of every live hour and day of arrival, ranked, from the event stream."""
+    out, checkpoint = _run("live-counters", spark)
+    finish(live_counters.start_live_counters(_event_stream(spark, tables_dir), out, checkpoint, compact_every=12))
+    return live_counters.live_period_ranks(spark, out)
+
+
 def stream_recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user live recent lists from the event stream, read at the newest arrival."""
     out, checkpoint = _run("recent-lists", spark)

@@ -20,3 +20,4 @@ TOP_RANGE_END = "2025-03-22 23:59:59"
 PAGE_TYPE = "PURCHASE"
 PUBLISH_START = "2025-03-01 00:00:00"
 PUBLISH_END = "2025-03-29 00:00:00"
+RECOVERY_TIME = "2025-04-05 00:00:00"

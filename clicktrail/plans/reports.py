@@ -120,23 +120,29 @@ def refresh_sections(hot_types: DataFrame, active_users: DataFrame, trends: Data
     return hot.unionByName(active).unionByName(trending).select(*REFRESH_COLUMNS)
 
 
-def run_hot_data_refresh(
-    events: DataFrame, as_of, out_dir: str, run_id: str, types: int = 10, users: int = 20
-) -> DataFrame:
+def write_refresh(report: DataFrame, as_of, out_dir: str, run_id: str) -> DataFrame:
     """Write one refresh's sections as a table partitioned by section under
-    ``out_dir/hot_data/run=<run_id>``, replace the top-types snapshot unless
-    it is empty, and return the sections read back.
+    ``out_dir/hot_data/run=<run_id>``, replace the top-types snapshot by its
+    hot types unless there are none, and return the sections read back.
 
     Rewriting the same ``run_id`` replaces only that run's own folder, so a
     retried refresh leaves one copy.
     """
-    report = hot_data_refresh(events, as_of, types, users)
     run_path = os.path.join(out_dir, "hot_data", f"run={run_id}")
     report.coalesce(1).write.mode("overwrite").partitionBy("section").parquet(run_path)
-    snapshots.write_snapshot(
-        snapshots.build_snapshot(events, as_of, types), os.path.join(out_dir, "top_events_snapshot")
-    )
-    return events.sparkSession.read.parquet(run_path).select(*REFRESH_COLUMNS)
+    schema = "section string, rank int, key string, event_count bigint, level string, growth double"
+    written = report.sparkSession.read.schema(schema).parquet(run_path).select(*REFRESH_COLUMNS)
+    hot = written.filter(F.col("section") == "hot_types")
+    snapshot = hot.select("rank", F.col("key").alias("event_type"), "event_count", ts_lit(as_of).alias("snapshot_time"))
+    snapshots.write_snapshot(snapshot, os.path.join(out_dir, "top_events_snapshot"))
+    return written
+
+
+def run_hot_data_refresh(
+    events: DataFrame, as_of, out_dir: str, run_id: str, types: int = 10, users: int = 20
+) -> DataFrame:
+    """Compute one refresh from events, write it with :func:`write_refresh` and return it."""
+    return write_refresh(hot_data_refresh(events, as_of, types, users), as_of, out_dir, run_id)
 
 
 def _type_totals(events: DataFrame, with_times: bool) -> DataFrame:

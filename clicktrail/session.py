@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# JSON objects may repeat a key; the last value counts.
+REPEATED_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def build_session(
@@ -79,3 +81,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """Path of a new, unique folder under the checkpoint root for one job run; Spark creates it."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "clicktrail", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def json_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` in which JSON objects may repeat
+    a key (the last value counts); ``spark`` itself stays as it is."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(*REPEATED_KEYS)
+    return session

@@ -10,7 +10,6 @@ result is never written at all.
 from __future__ import annotations
 
 import os
-import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import micro_of_second, ts_lit
 from clicktrail.operators.counts import top_event_types
+from clicktrail.sources.tables import newest_version
 
 SNAPSHOT_COLUMNS = "rank int, event_type string, event_count bigint, snapshot_time timestamp_ntz"
 
@@ -63,10 +63,9 @@ def read_snapshot(spark: SparkSession, path: str, at, ttl: int = 3600) -> DataFr
 
     The newest version is found from folder names, so only it is read.
     """
-    files = spark.read.schema(SNAPSHOT_COLUMNS).parquet(path).inputFiles()
-    versions = sorted({m.group(1) for m in (re.search(r"/version=([^/]+)/", f) for f in files) if m})
-    if not versions:
+    version = newest_version(spark, path, "version")
+    if version is None:
         return spark.createDataFrame([], SNAPSHOT_COLUMNS)
-    current = spark.read.schema(SNAPSHOT_COLUMNS).parquet(os.path.join(path, f"version={versions[-1]}"))
+    current = spark.read.schema(SNAPSHOT_COLUMNS).parquet(os.path.join(path, f"version={version}"))
     alive = current.filter(ts_lit(at) <= F.col("snapshot_time") + F.make_dt_interval(secs=F.lit(int(ttl))))
     return alive.select("rank", "event_type", "event_count", "snapshot_time")

@@ -43,6 +43,22 @@ def scan_events(spark: SparkSession, path: str) -> DataFrame:
     return with_event_date(df)
 
 
+def newest_version(spark: SparkSession, root: str, prefix: str) -> str | None:
+    """The last completely written folder ``root/<prefix>=<version>``, by number
+    or else by name, or None.  Only the folder names are listed."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(place)]
+    versions = [name.removeprefix(f"{prefix}=") for name in names if name.startswith(f"{prefix}=")]
+    for version in sorted(versions, key=lambda v: (int(v) if v.isdigit() else -1, v), reverse=True):
+        folder = os.path.join(root, f"{prefix}={version}")
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            return version
+    return None
+
+
 def with_event_date(df: DataFrame) -> DataFrame:
     """Add the partition column: the calendar date of ``event_time``."""
     return df.select(*STORED_EVENT_COLUMNS).withColumn(

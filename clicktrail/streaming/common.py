@@ -18,7 +18,6 @@ after it.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -27,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clicktrail.sources.tables import newest_version
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -123,19 +124,12 @@ def add_up(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 BASE_FOLDER = "_base"
-_UPTO = re.compile(r"/upto=(\d+)/")
 
 
-def _newest_base(spark: SparkSession, root: str, schema: StructType | str) -> int | None:
-    """The newest compaction point, found from file names (no data read)."""
-    try:
-        files = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER)).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    points = [int(m.group(1)) for m in (_UPTO.search(f) for f in files) if m]
-    return max(points) if points else None
+def _newest_base(spark: SparkSession, root: str) -> int | None:
+    """The newest compaction point."""
+    upto = newest_version(spark, os.path.join(root, BASE_FOLDER), "upto")
+    return None if upto is None else int(upto)
 
 
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -152,7 +146,7 @@ def read_current(
     """
     fold = fold or add_up
     batches = read_batches(spark, root, schema)
-    upto = _newest_base(spark, root, schema)
+    upto = _newest_base(spark, root)
     if upto is None:
         return fold(batches, keys)
     base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={upto}"))
@@ -172,7 +166,7 @@ def compact_updates(
     policy); readers skip them once a newer base exists.
     """
     batches = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= upto)
-    previous = _newest_base(spark, root, schema)
+    previous = _newest_base(spark, root)
     if previous is not None and previous < upto:
         base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={previous}"))
         batches = base.unionByName(batches.filter(F.col(BATCH_COLUMN) > previous))

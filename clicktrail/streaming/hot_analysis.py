@@ -2,12 +2,9 @@
 
 Every trigger (five minutes in production) the job
 
-1. folds the micro-batch into three live counters - per type, per user and
-   per (event-time hour, type).  Batch ``n`` writes version ``n`` of each
-   counter: version ``n - 1`` plus the batch's partial counts, aggregated
-   (map-side combined, so a hot key is one row per task).  A refresh reads
-   one version, whose size is bounded by the number of keys, not by the
-   number of batches, and a replayed batch rewrites the same version;
+1. writes what the micro-batch adds to three live counters - per type, per
+   user and per (event-time hour, type) - into the batch's own folder, so a
+   refresh stores as much as it received, and a replayed batch counts once;
 2. ranks the counters: hot types with their level, active users with their
    level, and the current hour's trends against the hour before;
 3. writes those sections as this run's table and replaces the top-types
@@ -20,81 +17,50 @@ replay of the same batches produces the same tables.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions.columns import hour_start, ts_lit
-from clicktrail.operators.counts import rank_counts
-from clicktrail.plans.reports import REFRESH_COLUMNS, refresh_from_counters
-from clicktrail.sources import snapshot as snapshots
-from clicktrail.streaming.common import batch_folder, run_query
+from clicktrail.operators.counts import hour_type_counts
+from clicktrail.plans.reports import REFRESH_COLUMNS, refresh_from_counters, write_refresh
+from clicktrail.sources.tables import newest_version
+from clicktrail.streaming.common import compact_updates, read_current, run_query, write_batch
+from clicktrail.streaming.counters import partial_counts
 
 COUNTERS = {
-    "type_totals": (["event_type"], "event_type string, event_count bigint"),
-    "user_totals": (["user_id"], "user_id string, event_count bigint"),
-    "hour_totals": (["hour", "event_type"], "hour timestamp_ntz, event_type string, event_count bigint"),
+    "type_totals": (["event_type"], "event_type string, event_count bigint, batch_id int"),
+    "user_totals": (["user_id"], "user_id string, event_count bigint, batch_id int"),
+    "hour_totals": (["hour", "event_type"], "hour timestamp_ntz, event_type string, event_count bigint, batch_id int"),
+    "clock": ([], "as_of timestamp_ntz, batch_id int"),
 }
-CLOCK_SCHEMA = "as_of timestamp_ntz"
 REFRESH_SCHEMA = "section string, rank int, key string, event_count bigint, level string, growth double"
 
 
-def _partials(batch: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "type_totals": batch.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count")),
-        "user_totals": batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")),
-        "hour_totals": batch.groupBy(hour_start(F.col("event_time")).alias("hour"), "event_type").agg(
-            F.count(F.lit(1)).alias("event_count")
-        ),
+def _count_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write what a micro-batch adds to every counter and to the clock."""
+    partials = {
+        "type_totals": partial_counts(batch, "type_counts"),
+        "user_totals": partial_counts(batch, "user_counts"),
+        "hour_totals": hour_type_counts(batch),
+        "clock": batch.agg(F.max("processed_time").alias("as_of")),
     }
+    for name, partial in partials.items():
+        write_batch(partial, os.path.join(out_dir, name), batch_id)
 
 
-def _version(spark: SparkSession, out_dir: str, name: str, batch_id: int, schema: str) -> DataFrame | None:
-    """Version ``batch_id`` of a counter, or None before the first batch."""
-    if batch_id < 0:
-        return None
-    return spark.read.schema(schema).parquet(batch_folder(os.path.join(out_dir, name), batch_id))
-
-
-def fold_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write version ``batch_id`` of every counter and of the clock."""
-    for name, partial in _partials(batch).items():
-        keys, schema = COUNTERS[name]
-        previous = _version(spark, out_dir, name, batch_id - 1, schema)
-        rows = partial if previous is None else previous.unionByName(partial)
-        totals = rows.groupBy(*keys).agg(F.sum("event_count").cast("long").alias("event_count"))
-        totals.write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, name), batch_id))
-    clock = batch.agg(F.max("processed_time").alias("as_of"))
-    previous_clock = _version(spark, out_dir, "clock", batch_id - 1, CLOCK_SCHEMA)
-    if previous_clock is not None:
-        clock = clock.unionByName(previous_clock).agg(F.max("as_of").alias("as_of"))
-    clock.coalesce(1).write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "clock"), batch_id))
-
-
-def refresh_once(spark: SparkSession, out_dir: str, run_id: int, types: int = 10, users: int = 20) -> DataFrame:
-    """Rank counter version ``run_id`` and write this run's sections and snapshot."""
-    totals = {name: _version(spark, out_dir, name, run_id, schema) for name, (_, schema) in COUNTERS.items()}
-    clock = _version(spark, out_dir, "clock", run_id, CLOCK_SCHEMA).first()["as_of"]
+def refresh_once(spark: SparkSession, out_dir: str, run_id: int, types: int = 10, users: int = 20) -> None:
+    """Rank the live counters and write this run's sections and snapshot."""
+    totals = {name: read_current(spark, os.path.join(out_dir, name), keys, schema) for name, (keys, schema) in COUNTERS.items()}
+    clock = totals["clock"].first()["as_of"]
     if clock is None:
-        return spark.createDataFrame([], REFRESH_SCHEMA)
+        return
     current_hour = hour_start(ts_lit(clock))
-    report = refresh_from_counters(
-        totals["type_totals"], totals["user_totals"], totals["hour_totals"], current_hour, types, users
-    )
-    run_path = os.path.join(out_dir, "hot_data", f"run={int(run_id)}")
-    report.coalesce(1).write.mode("overwrite").partitionBy("section").parquet(run_path)
-    snapshot = counts_snapshot(totals["type_totals"], clock, types)
-    snapshots.write_snapshot(snapshot, os.path.join(out_dir, "top_events_snapshot"))
-    return spark.read.parquet(run_path).select(*REFRESH_COLUMNS)
-
-
-def counts_snapshot(type_counts: DataFrame, as_of, n: int) -> DataFrame:
-    """Top-``n`` snapshot rows from a live type counter."""
-    return rank_counts(type_counts, "event_type", n).withColumn(
-        "snapshot_time", ts_lit(as_of)
-    )
+    # Trends need no hours but this one and the one before.
+    hours = totals["hour_totals"].filter(F.col("hour").between(current_hour - F.expr("INTERVAL 1 HOUR"), current_hour))
+    report = refresh_from_counters(totals["type_totals"], totals["user_totals"], hours, current_hour, types, users)
+    write_refresh(report, clock, out_dir, str(int(run_id)))
 
 
 def start_hot_analysis(
@@ -104,32 +70,34 @@ def start_hot_analysis(
     trigger: dict | None = None,
     types: int = 10,
     users: int = 20,
+    compact_every: int | None = 12,
 ) -> StreamingQuery:
-    """Fold each micro-batch into the counters and refresh the hot-data tables.
+    """Add each micro-batch to the counters and refresh the hot-data tables.
 
-    Use ``trigger={"processingTime": "5 minutes"}`` for the periodic job.
+    Use ``trigger={"processingTime": "5 minutes"}`` for the periodic job.  Every
+    ``compact_every`` batches the counters so far are summed into base tables,
+    so a refresh reads one base and few batches.
     """
     spark = events.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("event_type", "user_id", "event_time", "processed_time").persist()
         try:
-            fold_batch(spark, rows, out_dir, batch_id)
+            _count_batch(rows, out_dir, batch_id)
         finally:
             rows.unpersist()
+        if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
+            for name, (keys, schema) in COUNTERS.items():
+                compact_updates(spark, os.path.join(out_dir, name), keys, schema, batch_id)
         refresh_once(spark, out_dir, batch_id, types, users)
 
     return run_query(events, checkpoint, on_batch, output_mode="append", trigger=trigger)
 
 
 def latest_refresh(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The sections written by the newest refresh run.
-
-    The newest run is found from file names, so only its folder is read.
-    """
+    """The sections written by the newest refresh run; only its folder is read."""
     root = os.path.join(out_dir, "hot_data")
-    files = spark.read.parquet(root).inputFiles()
-    runs = [int(m.group(1)) for m in (re.search(r"/run=(\d+)/", f) for f in files) if m]
-    if not runs:
+    run = newest_version(spark, root, "run")
+    if run is None:
         return spark.createDataFrame([], REFRESH_SCHEMA)
-    return spark.read.parquet(os.path.join(root, f"run={max(runs)}")).select(*REFRESH_COLUMNS)
+    return spark.read.parquet(os.path.join(root, f"run={run}")).select(*REFRESH_COLUMNS)

@@ -27,12 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktrail.functions.columns import collector_topic, ts_lit
 from clicktrail.operators import ingest
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS
+from clicktrail.session import REPEATED_KEYS
 from clicktrail.sources.connectors import write_kafka_records
 from clicktrail.streaming.common import batch_folder, read_batches, run_query, write_batch
 
-# JSON objects may repeat a key; the last value counts.
-REPEATED_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
-
 TOPICS = (
     "clickstream-pageview",
     "clickstream-click",

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from clicktrail.operators import ingest
+from clicktrail.schema import TABLE_SCHEMAS
 from clicktrail.sources.tables import read_table, table_path
 
 BATCH = {"/collect/batch", "/api/events/batch"}
@@ -220,3 +221,13 @@ def test_only_low_characters_are_blank_and_times_end_where_they_end(spark):
     df = spark.createDataFrame(rows, "request_id string, endpoint string, body string, x_forwarded_for string, remote_addr string, received_at timestamp_ntz")
     assert {r.request_id for r in ingest.collect_events(df).collect()} == {"0", "1"}
     assert {(r.request_id, r.field) for r in ingest.collect_rejects(df).collect()} == {("2", "eventTime"), ("3", "userId")}
+
+
+def test_text_behind_the_json_makes_a_body_malformed(spark):
+    # Invented bodies: an event, then the same with something behind it.
+    event = '{"userId":"a","eventType":"E","source":"S","eventTime":"2025-03-01T10:00:00"}'
+    bodies = [f" {event}\n", event + " x", event + event, event + ",1", event + "],["]
+    rows = [(str(n), "/collect", body, None, "10.0.0.9", None) for n, body in enumerate(bodies)]
+    requests = spark.createDataFrame(rows, TABLE_SCHEMAS["collect_requests"])
+    assert [r.request_id for r in ingest.collect_events(requests).collect()] == ["0"]
+    assert {(r.request_id, r.field) for r in ingest.collect_rejects(requests).collect()} == {(str(n), "body") for n in range(1, 5)}

@@ -107,3 +107,11 @@ def test_source_variants_are_trimmed_and_upper_cased(spark):
     rows = [("web\t",), ("web\t",), (" WEB",), ("straße",), ("\u3000x",), (" \n",)]
     got = {r.source: (r.canonical_source, r.event_count) for r in counts.source_variants(spark.createDataFrame(rows, "source string")).collect()}
     assert got == {"web\t": ("WEB", 2), " WEB": ("WEB", 1), "straße": ("STRASSE", 1), "\u3000x": ("\u3000X", 1), " \n": ("", 1)}
+
+
+def test_merging_again_starts_from_the_last_version_and_changes_nothing(spark, sf001, scratch):
+    events, existing = (read_table(spark, sf001, name) for name in ("stored_events", "daily_user_stats"))
+    first = _rows(jobs.update_daily_stats(existing, events, scratch))
+    # Without the old table, since the version written last replaces it.
+    assert _rows(jobs.update_daily_stats(existing.limit(0), events, scratch)) == first
+    assert sorted(os.listdir(scratch)) == ["version=1", "version=2"]

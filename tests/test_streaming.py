@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import hour_start, publisher_topic
 from clicktrail.operators import audit, counts, daily_stats, ingest, recent
-from clicktrail.plans import reports
+from clicktrail.plans import jobs, reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, TOPIC_RECORD
 from clicktrail.sources.tables import read_table, scan_events, write_event_table
-from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis
+from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis, live_counters
 from clicktrail.streaming import ingest as stream_ingest
 from clicktrail.streaming import recent as stream_recent
 from clicktrail.streaming.common import finish, stream_table
-from compare import normalized_rows, spark_frame
+from compare import assert_same, normalized_rows, spark_frame
 
 
 def _same(left, right):
@@ -312,3 +312,18 @@ def test_file_count_follows_dates(spark, events, tmp_path):
     write_event_table(events.repartition(32), table)
     dates = events.select(F.to_date("event_time")).distinct().count()
     assert len(spark.read.parquet(table).inputFiles()) <= 2 * dates
+
+
+def test_live_counters_expire_and_rank(spark, sf001, event_files, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for part in event_files:
+        _land(spark, part, landing, STORED_EVENT)
+        finish(live_counters.start_live_counters(stream_table(spark, landing, STORED_EVENT, 1), out, ck, compact_every=2))
+    assert_same(live_counters.live_period_ranks(spark, out), jobs.STREAM_LIVE_COUNTERS_SQL, sf001)
+    _forget_last_commit(ck)
+    finish(live_counters.start_live_counters(stream_table(spark, landing, STORED_EVENT, 1), out, ck, compact_every=2))
+    assert_same(live_counters.live_period_ranks(spark, out), jobs.STREAM_LIVE_COUNTERS_SQL, sf001)
+    # The base table no longer holds buckets that can't come back.
+    base = spark.read.parquet(os.path.join(out, "_base", "upto=2"))
+    oldest = base.filter("granularity = 'hour'").agg(F.min("bucket_start"), F.max("last_arrival")).first()
+    assert oldest[1] - oldest[0] <= dt.timedelta(hours=25)
