@@ -28,6 +28,8 @@ from clicktrail.session import ensure_checkpoint_dir
 GOLAY = (23, 0b101011100011, 3)
 HAMMING = (15, 0b10011, 1)
 HASH_SEED = 42
+#: Hashes whose bits are added up at a time; their sum takes 512 bytes for each.
+_SUMMED = 1 << 15
 
 
 def fingerprint(text: str | Column, shingle: int = 3) -> Column:
@@ -57,8 +59,12 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
         first = np.flatnonzero(np.diff(row, prepend=-1))
         result = np.zeros(len(offsets) - 1, np.uint64)
         if len(first):
-            bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            ones = np.add.reduceat(bits, first, axis=0, dtype=np.int64)
+            ones = np.zeros((len(first), 64), np.int64)
+            for begin in range(0, len(hashes), _SUMMED):
+                part = hashes[begin : begin + _SUMMED].astype("<u8").view(np.uint8).reshape(-1, 8)
+                cuts = np.union1d(begin, first[(first > begin) & (first < begin + _SUMMED)])
+                bits = np.unpackbits(part, axis=1, bitorder="little")
+                ones[np.searchsorted(first, cuts, side="right") - 1] += np.add.reduceat(bits, cuts - begin, axis=0, dtype=np.int64)
             total = np.diff(first, append=len(row))
             result[row[first]] = np.packbits(2 * ones > total[:, None], axis=1, bitorder="little").view("<u8").ravel()
         return result.view(np.int64)

@@ -85,6 +85,13 @@ def _fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    texts = ["a b c d", " ".join(str(n * n % 1013) for n in range(80_000)), "", "e f g", " ".join(str(n % 97) for n in range(32_770))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    got = {r[0]: r[1] % 2**64 for r in rows.select("id", simhash.fingerprint("text")).collect()}
+    assert got == {n: _fingerprint(text) for n, text in enumerate(texts)}
+
+
 def test_simhash_groups(docs):
     rng = random.Random(5)
     base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
