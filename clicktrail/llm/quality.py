@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
-Labelled documents decide the cutoffs.  For each kind of documents (stratum)
-and each rule, fixed candidate cutoffs are tested from the loosest on: one is
-certified if the share of good labelled documents beyond it would be
-improbably small for a rule that rejects more than the tolerated share of all
-good documents (an exact binomial test).  Testing stops at the first failure,
-so the order needs no correction; the significance level is divided among all
-strata and rules.  Of the certified cutoffs, the one that best separates the
-labelled documents is used, and a rule without any rejects nothing.
+Labelled documents decide the cutoffs, for each kind of documents (stratum) on
+its own.  One rule after the other lowers its cutoff in fixed steps, and the
+good labelled documents that the cutoffs meet on their way are counted, lost or
+spared.  What is passed before the m-th of them is a tolerance region of m
+statistically equivalent blocks (Tukey, 1947; Fraser, 1951): a binomial tail
+tells how sure it is to hold less than the tolerated share of all good
+documents, whatever their distribution.  So all rules together have the whole
+share, and a rule that meets no good document leaves the others all they need.
+Of the cutoffs passed, the one that best separates the labelled documents is
+used, and a rule without any rejects nothing.
 """
 
 from __future__ import annotations
@@ -98,17 +100,20 @@ def most_rejected(n: int, tolerated: float, level: float) -> int:
     return k
 
 
-def choose_cutoff(good: Sequence[int], bad: Sequence[int], tolerated: float, level: float, cost: float) -> int | None:
-    """The step from which on a rule rejects, given labelled documents by step of the rule's measure."""
-    allowed = most_rejected(sum(good), tolerated, level)
-    best, chosen = 0.0, None
+def choose_cutoff(good: Sequence[int], bad: Sequence[int], limit: int, cost: float) -> tuple[int | None, int]:
+    """The step from which on a rule rejects, given labelled documents by step of the rule's measure.
+
+    The cutoff is lowered until it meets the good document number ``limit``.
+    Also returns how many it met.
+    """
+    best, chosen, lost = 0.0, None, 0
     for step in range(len(good) - 1, 0, -1):
         lost, caught = sum(good[step:]), sum(bad[step:])
-        if lost > allowed:
-            break
+        if lost >= limit:
+            return chosen, limit
         if caught - cost * lost > best:
             best, chosen = caught - cost * lost, step
-    return chosen
+    return chosen, lost
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, strata: Sequence[str], tolerated: float = 0.02, level: float = 0.05, cost: float = 20.0,
@@ -135,15 +140,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, strata: Sequence[str], tol
     measure = {rule: F.least(F.floor(STEPS * F.col(part) / F.greatest(whole, F.lit(1))), F.lit(STEPS - 1)) for rule, (part, whole) in RULES.items()}
 
     judged = rows.filter("not base_failed").join(labels.select("doc_id", "quality").filter("quality is not null"), "doc_id")
-    steps = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), step.alias("step")) for rule, step in measure.items()]))
-    counts = judged.select("stratum", "quality", steps.alias("m")).groupBy("stratum", "quality", "m.rule", "m.step").count()
-    seen = {}
-    for stratum, quality, rule, step, n in counts.collect():  # at most strata x 2 x rules x STEPS rows
-        seen.setdefault((stratum, rule), ([0] * STEPS, [0] * STEPS))[quality != 1][step] += n
-    tests = (len(strata) + 1) * len(RULES)
-    rejected = F.lit(False)
-    for (stratum, rule), (good, bad) in seen.items():
-        cutoff = choose_cutoff(good, bad, tolerated / len(RULES), level / tests, cost)
-        if cutoff is not None:
-            rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (measure[rule] >= cutoff))
+    judged = judged.select("stratum", "quality", *STATS).checkpoint()
+    rejected, blocks = F.lit(False), {}
+    for done, rule in enumerate(RULES):
+        counts = judged.filter(~rejected).groupBy("stratum", "quality", measure[rule].alias("step")).count()
+        seen = {}
+        for stratum, quality, step, n in counts.collect():  # at most strata x 2 x STEPS rows
+            seen.setdefault(stratum, ([0] * STEPS, [0] * STEPS))[quality != 1][step] += n
+        for stratum, (good, bad) in seen.items():
+            if done == 0:
+                blocks[stratum] = most_rejected(sum(good), tolerated, level / (len(strata) + 1)) + 1
+            cutoff, met = choose_cutoff(good, bad, math.ceil(blocks[stratum] / (len(RULES) - done)), cost)
+            blocks[stratum] -= met
+            if cutoff is not None:
+                rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (measure[rule] >= cutoff))
     return rows.select("doc_id", *STATS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))

@@ -87,6 +87,44 @@ def test_cutoffs_catch_bad_documents_and_spare_good_ones(spark, docs):
     assert all(r.kept != r.base_failed for r in few)
 
 
+def test_a_few_hundred_labels_certify_cutoffs(spark, docs):
+    # Invented documents: bad ones are full of symbols or repeat a line; in "fr", one good one has some symbols as well.
+    rng = random.Random(4)
+    line = lambda end="": " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) + end for _ in range(20))
+    good, symbols = (lambda: "\n".join(line() for _ in range(3))), (lambda: "\n".join(line("###") for _ in range(3)))
+    lines = lambda: "\n".join([*(line() for _ in range(3)), *["a"] * 9])
+    kinds = [(lang, kind) for lang, n in (("es", 240), ("fr", 450), ("de", 220)) for kind in [good] * n + [symbols, lines] * 30]
+    rows = [(i, kind(), "s", lang) for i, (lang, kind) in enumerate(kinds * 2)]
+    labels = [(i, int(kind is good)) for i, (_, kind) in enumerate(kinds)]
+    rows.append((len(rows), "\n".join(line("#") for _ in range(3)), "s", "fr"))
+    labels.append((len(rows) - 1, 1))
+    got = quality.score_quality(docs(rows), spark.createDataFrame(labels, "doc_id long, quality int"), ["de", "en", "es", "fr"]).collect()
+    kept = {(*kinds[r.doc_id % len(kinds)], r.kept) for r in got if len(kinds) <= r.doc_id < 2 * len(kinds)}
+    assert {(lang, kind) for lang, kind, stays in kept if not stays} == {("es", symbols), ("es", lines), ("fr", symbols), ("fr", lines)}
+    assert {(lang, kind) for lang, kind, stays in kept if stays} == {("es", good), ("fr", good), ("de", good), ("de", symbols), ("de", lines)}
+
+
+def test_good_documents_are_spared_as_often_as_promised():
+    rng = random.Random(5)
+    for n, blocks in ((228, 1), (418, 3)):
+        assert quality.most_rejected(n, 0.02, 0.01) + 1 == blocks > quality.most_rejected(n - 1, 0.02, 0.01) + 1
+    # Three independent measures, spread evenly over the steps; bad documents tempt every rule to reject all it may.
+    n, failures, trials = 500, 0, 2000
+    for _ in range(trials):
+        left, passed, rest = quality.most_rejected(n, 0.1, 0.05) + 1, 1.0, [[rng.randrange(1000) for _ in range(3)] for _ in range(n)]
+        for rule in range(3):
+            good = [0] * 1000
+            for measures in rest:
+                good[measures[rule]] += 1
+            cutoff, met = quality.choose_cutoff(good, [1] * 1000, -(-left // (3 - rule)), 0.0)
+            left -= met
+            if cutoff is not None:
+                passed *= cutoff / 1000
+                rest = [m for m in rest if m[rule] < cutoff]
+        failures += 1 - passed > 0.1
+    assert failures / trials < 0.065
+
+
 @pytest.fixture(scope="module")
 def model(tokenizers):
     return sampled_pieces.PieceModel(os.path.join(tokenizers, "piece_bpe_32k.model"))
