@@ -37,8 +37,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    return _keep(docs, simhash.simhash_groups(docs).filter("doc_id <=> component_id"))
+    """The document with the largest id of each group of similar texts.
+
+    A shared line is left only in the largest id that held it, so smaller ones
+    can only have a shared line that this document never held.
+    """
+    groups = simhash.simhash_groups(docs)
+    return _keep(docs, groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

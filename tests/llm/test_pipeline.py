@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -41,3 +43,18 @@ def test_stages_keep_the_columns_and_shrink_the_corpus(spark, odd_dir, empty_dir
     assert len(ids[1]) == len(ids[0]) > len(ids[2])
     assert docs.filter("not lossless").isEmpty()
     assert corpus_pipeline.run(spark, empty_dir).count() == 0
+
+
+def _words(seed, n):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+
+
+def test_a_shared_line_outlives_near_deduplication(spark, docs, tmp_path):
+    line = "a line that three documents share"
+    texts = {1: _words(1, 5000), 2: f"{_words(2, 100)}\n{line}", 3: f"{_words(3, 100)}\n{line}", 4: f"{_words(1, 5000)}\n{line}"}
+    docs(texts.items()).write.parquet(f"{tmp_path}/0")
+    table = spark.read.parquet(f"{tmp_path}/0")
+    corpus_pipeline.drop_common_lines(spark, table, "").write.parquet(f"{tmp_path}/1")
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/1"), "").collect()
+    assert {r.doc_id: line in r.text for r in left} == {2: False, 3: False, 4: True}
