@@ -76,7 +76,7 @@ def _permuted(index: str | Column, size: str | Column, seed: int) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: float = 2.0, block: int = 128, shards: int = 64, seed: int = 0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", carried: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Choose which words of ``docs`` go into the mix.
 
     Returns two tables.  ``rows`` has one row per input row: ``doc_id, size``
@@ -84,12 +84,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     per piece of a text in a slot of the mix: ``source, place, doc_id, shard,
     slot, first`` (word) and ``n_words``.  ``source`` and ``place`` together
     name an input row.  Texts that are null or without words have no pieces;
-    a null source is a source of its own.  Other columns are not read.
+    a null source is a source of its own.  The columns ``carried`` of ``docs``
+    come last in ``pieces``; others are not read.
     """
     order = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
     words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     key = _key(source_col)
-    sized = docs.select(F.col(id_col).alias("doc_id"), key.alias("key"), words.alias("size")).checkpoint()
+    sized = docs.select(F.col(id_col).alias("doc_id"), key.alias("key"), words.alias("size"), *carried).checkpoint()
     counted = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / _BUCKET_ROWS).alias("n_buckets"))
     source = F.when(F.col("key") != "", F.substring("key", 2, 2**31 - 1)).alias("source")
     targets = source_targets(counted.select(source, "source_size"), weights, share, most)
@@ -104,12 +105,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     within = Window.partitionBy("key", "bucket").orderBy(*order)
     begin = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = dealt.withColumn("nth", F.row_number().over(within)).withColumn("begin", begin).join(buckets, ["key", "bucket"])
-    placed = placed.select("key", "doc_id", "size", (F.col("nth") + F.col("n_before")).alias("place"), (F.col("begin") + F.col("words_before")).alias("begin")).checkpoint()
+    placed = placed.select("key", "doc_id", "size", (F.col("nth") + F.col("n_before")).alias("place"), (F.col("begin") + F.col("words_before")).alias("begin"), *carried).checkpoint()
 
     end = F.col("begin") + F.col("size")
     cut = placed.filter("size > 0").withColumn("number", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((end - 1) / block))))
     first, last = F.greatest("begin", F.col("number") * block), F.least(end, (F.col("number") + 1) * block)
-    blocks = cut.select("key", "number", "place", "doc_id", (first - F.col("begin")).alias("first"), (last - first).alias("n_words"))
+    blocks = cut.select("key", "number", "place", "doc_id", (first - F.col("begin")).alias("first"), (last - first).alias("n_words"), *carried)
 
     sizes = targets.filter("source_size > 0").withColumn("n_blocks", F.ceil(F.col("source_size") / block))
     sizes = sizes.select("key", "n_blocks", F.round(F.col("n_blocks") * F.col("target") / F.col("source_size")).cast("long").alias("n_slots"))
@@ -120,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     slots = chunks.withColumn("slot", F.explode(F.sequence("start", F.least(F.col("start") + _SLOT_CHUNK, "n_slots") - 1)))
     shard = F.pmod(F.xxhash64(F.lit(seed + 1), "key", "slot"), F.lit(shards))
     slots = slots.select("key", "slot", shard.alias("shard"), _permuted(F.col("slot") % F.col("n_blocks"), "n_blocks", seed).alias("number"))
-    pieces = blocks.hint("merge").join(slots, ["key", "number"]).select(source, "place", "doc_id", "shard", "slot", "first", "n_words")
+    pieces = blocks.hint("merge").join(slots, ["key", "number"]).select(source, "place", "doc_id", "shard", "slot", "first", "n_words", *carried)
     return placed.join(targets, "key").select("doc_id", "size", "source", "source_size", "target", "place"), pieces
 
 
@@ -135,8 +136,9 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text
     """The texts of the mix: a row with the columns of ``docs`` for each piece.
 
     A piece runs up to the first word of the next, so pieces hold the white
-    space behind their words.  Texts are found by id, which must be unique
-    among the rows with words; rows without an id give no text.
+    space behind their words.  Texts are found by ``id_col``, the same column of
+    both tables, which must be unique among the rows with words; rows where it
+    is null give no text.
     """
 
     @F.arrow_udf("array<string>")
@@ -155,7 +157,7 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text
                     row += 1
             yield pa.array(result, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
 
-    wanted = pieces.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first", "n_words")).alias("pieces"))
+    wanted = pieces.groupBy(F.col(id_col).alias("id")).agg(F.collect_list(F.struct("first", "n_words")).alias("pieces"))
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(wanted, "id")
     texts = rows.select("row", F.explode(cut.asNondeterministic()(F.col("row")[text_col], F.col("pieces"))).alias("text"))
     return texts.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

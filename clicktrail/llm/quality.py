@@ -117,7 +117,8 @@ def choose_cutoff(good: Sequence[int], bad: Sequence[int], limit: int, cost: flo
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, strata: Sequence[str], tolerated: float = 0.02, level: float = 0.05, cost: float = 20.0,
-                  min_words: int = 50, max_repeated: float = 0.5, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
+                  min_words: int = 50, max_repeated: float = 0.5, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
+                  carried: Sequence[str] = ()) -> DataFrame:
     """Judge every document by base rules and by certified cutoffs.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad).  ``strata`` lists the
@@ -130,13 +131,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, strata: Sequence[str], tol
     Returns one row per input row: ``doc_id``, the statistics in STATS,
     ``base_failed`` (under ``min_words`` words, or more than ``max_repeated``
     of them in repeated windows) and ``kept``.  Null texts have no words and
-    fail.  Where labels repeat an id, each counts.
+    fail.  Where labels repeat an id, each counts.  The columns ``carried`` of
+    ``docs`` come last.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = F.col(stratum_col).isin(list(strata))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.when(known, F.col(stratum_col)).alias("stratum"), text_stats(text_col).alias("stats"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.when(known, F.col(stratum_col)).alias("stratum"), text_stats(text_col).alias("stats"), *carried)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    rows = rows.select("doc_id", "stratum", "stats.*").withColumn("base_failed", failed).checkpoint()  # a few numbers per document
+    rows = rows.select("doc_id", "stratum", "stats.*", *carried).withColumn("base_failed", failed).checkpoint()  # a few numbers per document
     measure = {rule: F.least(F.floor(STEPS * F.col(part) / F.greatest(whole, F.lit(1))), F.lit(STEPS - 1)) for rule, (part, whole) in RULES.items()}
 
     judged = rows.filter("not base_failed").join(labels.select("doc_id", "quality").filter("quality is not null"), "doc_id")
@@ -154,4 +156,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, strata: Sequence[str], tol
             blocks[stratum] -= met
             if cutoff is not None:
                 rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (measure[rule] >= cutoff))
-    return rows.select("doc_id", *STATS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))
+    return rows.select("doc_id", *STATS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"), *carried)

@@ -156,6 +156,12 @@ def near_fingerprints(fps: DataFrame, distance: int = 2, codes: Sequence[tuple[i
     return homes.join(guests, "anchor").filter(near).select("a", "b")
 
 
+def _with_roots(fps: DataFrame, distance: int) -> DataFrame:
+    """``fps`` with ``root``, a fingerprint that stands for the group of ``fp``."""
+    groups = connected_components(near_fingerprints(fps, distance))
+    return fps.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts that chains of similar fingerprints connect.
 
@@ -168,8 +174,18 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col:
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint(ascii_lower(text_col), shingle).alias("fp")).checkpoint()
     smallest = rows.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
-    groups = connected_components(near_fingerprints(smallest, distance))
-    named = smallest.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    named = _with_roots(smallest, distance)
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
     of = named.join(names, "root").select("fp", "component_id")
     return rows.join(of, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+
+
+def largest_of_groups(docs: DataFrame, key_col: str, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row with the largest id in each group of ``simhash_groups``, by its unique key.
+
+    Of rows that repeat this id, the largest key decides.  Returns ``key_col``.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.col(key_col).alias("key")).alias("last"), fingerprint(ascii_lower(text_col), shingle).alias("fp"))
+    largest = rows.groupBy("fp").agg(F.max("last").alias("last")).checkpoint()
+    return _with_roots(largest, distance).groupBy("root").agg(F.max("last").alias("last")).select(F.col("last.key").alias(key_col))

@@ -1,6 +1,6 @@
 """From raw documents to encoded training text, in five stages.
 
-Each stage takes ``(spark, docs, tables_dir)``.  All but the last return the
+Each stage takes ``(spark, docs, tables_dir)``, with ``docs`` read from Parquet.  All but the last return the
 columns of ``docs``; each result is written as Parquet and read again, so a
 lost executor never sends the work back beyond the current stage.
 """
@@ -17,16 +17,21 @@ from clicktrail.llm.queries import LANGUAGES, SOURCE_WEIGHTS
 from clicktrail.session import ensure_checkpoint_dir, new_work_dir
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id, null included, is in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet, with a key for each row, since ids may be null or repeated.
+
+    The key is the row's place in its file, so it is the same in every scan.
+    """
+    file = F.unhex(F.md5(F.col("_metadata.file_path").cast("binary")))
+    return docs.select("*", F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("row_key"))
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return _keep(docs, quality.score_quality(docs, labels, LANGUAGES).filter("kept"))
+    keyed = _keyed(docs)
+    kept = quality.score_quality(keyed, labels, LANGUAGES, carried=["row_key"]).filter("kept")
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,15 +47,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A shared line is left only in the largest id that held it, so smaller ones
     can only have a shared line that this document never held.
     """
-    groups = simhash.simhash_groups(docs)
-    return _keep(docs, groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")))
+    keyed = _keyed(docs)
+    return keyed.join(simhash.largest_of_groups(keyed, "row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages drawn from each source up to its target; each keeps its document's id."""
     ensure_checkpoint_dir(spark)
-    _, pieces = mixing.mix_sources(docs, SOURCE_WEIGHTS, 1.5)
-    mixed = mixing.mixed_texts(docs, pieces)
+    keyed = _keyed(docs)
+    _, pieces = mixing.mix_sources(keyed, SOURCE_WEIGHTS, 1.5, carried=["row_key"])
+    mixed = mixing.mixed_texts(keyed, pieces, id_col="row_key")
     return mixed.select(*[F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 

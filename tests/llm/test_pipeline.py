@@ -58,3 +58,20 @@ def test_a_shared_line_outlives_near_deduplication(spark, docs, tmp_path):
     corpus_pipeline.drop_common_lines(spark, table, "").write.parquet(f"{tmp_path}/1")
     left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/1"), "").collect()
     assert {r.doc_id: line in r.text for r in left} == {2: False, 3: False, 4: True}
+
+
+def test_rows_with_repeated_or_no_ids_are_documents_of_their_own(spark, docs, tmp_path):
+    # Invented documents: ids 1 and null come several times, with different, equal and bad texts.
+    texts = [(1, _words(1, 300)), (1, _words(1, 300)), (1, _words(2, 300)), (1, "short"), (None, _words(3, 300)), (None, _words(4, 300)), (None, "short"), (2, _words(4, 300))]
+    docs(texts).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    table = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    good = corpus_pipeline.reject_low_quality(spark, table, str(tmp_path))
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in texts if t != "short")
+    good.write.parquet(f"{tmp_path}/good")
+    single = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/good"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted([(1, _words(1, 300)), (1, _words(2, 300)), (0, _words(3, 300)), (2, _words(4, 300))])
+    single.write.parquet(f"{tmp_path}/single")
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{tmp_path}/single"), "").collect()
+    assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * 4 * 300) <= 128
+    assert {(r.doc_id or 0, w) for r in mixed for w in r.text.split()} == {(r.doc_id or 0, w) for r in single.collect() for w in r.text.split()}
