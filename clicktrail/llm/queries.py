@@ -1,7 +1,7 @@
 """Corpus preparation applied to whole tables, with production parameters.
 
-Each function takes ``(spark, tables_dir)`` and returns one row per document,
-page or conversation of the tables ``documents``, ``pages`` and ``labels``.
+Each function takes ``(spark, tables_dir)`` and reads the tables ``documents``,
+``pages`` and ``labels``.
 Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import exact_dedup, line_dedup, mixing, quality, sampled_pieces, sharding, simhash, token_counts, url_rules
+from clicktrail.llm import exact_dedup, line_dedup, mixing, phrases, quality, sampled_pieces, sharding, simhash, token_counts, toxicity, url_rules
 from clicktrail.session import ensure_checkpoint_dir
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -87,3 +87,16 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint (hexadecimal) and group of similar texts of every document."""
     groups = simhash.simhash_groups(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of a quarter of the ids, which are held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    labels = _table(spark, tables_dir, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out, "score", "predicted")
