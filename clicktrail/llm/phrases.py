@@ -21,13 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.buffers import SPACE, binary_array, distinct_parts, mix64, text_slices, word_bounds
 from clicktrail.session import new_work_dir
 
-_SLOT_BITS = 25
+_SLOT_BITS = 24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = 255
 #: Lower case for A-Z, a space for tabs, and a line feed for all that ends a piece of text.
@@ -96,16 +97,22 @@ def _count_slice(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, reach
         yield length, joined[now[place]], langs[row[at[now[place]]]], binary_array(own, bounds).take(pa.array(code[place])), count
 
 
-def _scan(texts: DataFrame, reached, scan: int, shards: int, longest: int) -> DataFrame:
-    """Counts of all phrases that take part in this scan: ``lang, phrase, words, joined, f``."""
+def _scan(texts: DataFrame, told: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
+    """Counts of all phrases that take part in this scan: ``lang, phrase, words, joined, f``.
+
+    ``told`` has the slots whose phrases had reached the threshold, and after which scan.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.full(1 << _SLOT_BITS, _NEVER, np.uint8)
+        slots, scans = told.value
+        reached[slots] = scans
         for batch in batches:
             done = 0
             for data, offsets in text_slices(batch["text"]):
                 langs = batch["lang"].slice(done, len(offsets) - 1).dictionary_encode()
                 done += len(offsets) - 1
-                for length, joined, lang, phrases, f in _count_slice(data, offsets, langs.indices.to_numpy().astype(np.int64), reached.value, scan, shards, longest):
+                for length, joined, lang, phrases, f in _count_slice(data, offsets, langs.indices.to_numpy().astype(np.int64), reached, scan, shards, longest):
                     texts = phrases.cast(pa.large_string()).cast(pa.string())
                     columns = [langs.dictionary.take(pa.array(lang)), texts, pa.array(np.full(len(f), length, np.int32)), pa.array(joined.astype(np.int32)), pa.array(f.astype(np.int64))]
                     yield pa.record_batch(columns, ["lang", "phrase", "words", "joined", "f"])
@@ -134,7 +141,8 @@ def frequent_phrases(docs: DataFrame, threshold: int, longest: int = 5, shards:
     state, scan, last = None, 0, 0
     while scan < last + shards:
         scan += 1
-        told = spark.sparkContext.broadcast(reached)
+        slots = np.flatnonzero(reached != _NEVER).astype(np.uint32)
+        told = spark.sparkContext.broadcast((slots, reached[slots]))
         counts = _scan(texts.filter(F.col("shard") == (scan - 1) % shards), told, scan, shards, longest)
         counts = counts if state is None else counts.unionByName(state)
         counts = counts.groupBy("lang", "phrase", "words", "joined").agg(F.sum("f").alias("f"))
@@ -143,7 +151,7 @@ def frequent_phrases(docs: DataFrame, threshold: int, longest: int = 5, shards:
         path = os.path.join(work, f"scan-{scan}")
         counts.filter(open_).write.parquet(path)
         state = spark.read.schema("lang string, phrase string, words int, joined int, f long").parquet(path)
-        told.unpersist()
+        told.destroy()
 
         new = state.filter((F.col("f") >= threshold) & (F.col("words") < longest)).select((slot("phrase") + 1).alias("slot"))  # Spark's bitmaps begin at 1
         new = new.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
