@@ -159,9 +159,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, cutoff: float = 0.3, most
     first = lambda rows, most: rows.select("id", draw).orderBy("draw", "id").limit(most)
     toxic = first(ids.join(known.filter("toxic = 1"), "id", "left_semi"), most_toxic)
     sample = toxic.withColumn("toxic", F.lit(True)).unionByName(first(ids, most_unlabelled).withColumn("toxic", F.lit(False)))
-    path = os.path.join(new_work_dir(spark, "toxicity"), "sample")
+    path = os.path.join(new_work_dir(spark, "toxicity"), "sample")  # its ids, most_toxic + most_unlabelled at most, are broadcast
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a small table, but much work
-    docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id").repartition(spread, "draw").write.parquet(path)
+    docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").repartition(spread, "draw").write.parquet(path)
     sample = spark.read.schema("id long, text string, draw long, toxic boolean").parquet(path)
 
     n = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
