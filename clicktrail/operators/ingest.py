@@ -315,10 +315,11 @@ STORED_FROM_RECORD = [
 ]
 
 
-def decode_topic_records(records: DataFrame, stored_at: Column | None = None) -> DataFrame:
+def decode_topic_records(records: DataFrame, stored_at: Column | None = None, keep_dropped: bool = False) -> DataFrame:
     """Decode topic records into stored-event rows plus a ``reason`` column.
 
-    Records with a null value are dropped.  ``reason`` is null for rows to
+    Records with a null value are dropped, or come back without an event if
+    ``keep_dropped`` is set.  ``reason`` is null for rows to
     store; otherwise it names why the record is quarantined: the value is
     not a JSON object, a required field is missing or null, or the event
     time is present but invalid.  Blank strings are stored as sent.  A
@@ -326,7 +327,7 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None) ->
     before the record's own timestamp.
     """
     stored_at = stored_at if stored_at is not None else F.localtimestamp()
-    present = records.filter(F.col("value").isNotNull())
+    present = records if keep_dropped else records.filter(F.col("value").isNotNull())
     parsed = present.withColumn("_e", _as_event(parse_json_text(F.col("value"))))
     e = F.col("_e")
     staged = parsed.select(
@@ -380,7 +381,7 @@ def stored_rows(decoded: DataFrame) -> DataFrame:
 
 def quarantined_records(decoded: DataFrame) -> DataFrame:
     """Decoded records set aside, with their raw value and reason."""
-    return decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+    return decoded.filter("reason is not null and value is not null").select("topic", "partition", "offset", "value", "reason")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

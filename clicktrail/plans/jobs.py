@@ -195,12 +195,35 @@ def stream_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the topic records as a stream into the event table."""
+def _ingest(spark: SparkSession, tables_dir: str) -> str:
     out, checkpoint = _run("ingest", spark)
     records = stream_table(spark, table_path(tables_dir, "topic_records"), TOPIC_RECORD, FILES_PER_BATCH)
     finish(stream_ingest_jobs.start_event_ingest(records, out, checkpoint))
-    return stream_ingest_jobs.read_ingested_events(spark, out)
+    return out
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the topic records as a stream into the event table."""
+    return stream_ingest_jobs.read_ingested_events(spark, _ingest(spark, tables_dir))
+
+
+STREAM_INGEST_METRICS_SQL = """
+WITH r AS (SELECT topic, partition, "offset", any_value(value) AS value, count(*) AS n FROM topic_records GROUP BY ALL),
+j AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS o FROM r),
+t AS (SELECT *, json_extract_string(o, '$.eventTime') AS time FROM j),
+k AS (SELECT *, value IS NOT NULL AND o IS NOT NULL AND json_extract_string(o, '$.userId') IS NOT NULL
+    AND json_extract_string(o, '$.eventType') IS NOT NULL AND json_extract_string(o, '$.source') IS NOT NULL
+    AND (time IS NULL OR regexp_matches(time, '^\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d') AND TRY_CAST(left(time, 19) AS TIMESTAMP) IS NOT NULL) AS fine FROM t)
+SELECT topic, partition, CAST(sum(n) AS BIGINT) AS received, CAST(sum(n) - count(*) AS BIGINT) AS repeated,
+  count(*) FILTER (value IS NULL) AS dropped, count(*) FILTER (value IS NOT NULL AND NOT fine) AS quarantined,
+  count(*) FILTER (fine) AS stored, max("offset") AS last_offset
+FROM k GROUP BY topic, partition
+"""
+
+
+def stream_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the topic records, per topic partition, kept while they were ingested."""
+    return stream_ingest_jobs.ingest_figures(spark, _ingest(spark, tables_dir))
 
 
 def _counter(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:

@@ -160,14 +160,16 @@ def compact_updates(
     """Write the fold of every batch up to ``upto`` as the base ``_base/upto=<upto>``.
 
     The fold starts from the newest earlier base, so each compaction reads
-    one base and the batches since.  Rerunning it for the same point folds
-    from the batch folders again and rewrites only that base folder.  Older
-    batch folders stay in place (removing them is the deployment's retention
-    policy); readers skip them once a newer base exists.
+    one base and the batches since.  A base that is there already stays: a
+    replayed batch brings the same rows again, and folders of older batches may
+    be gone by then (removing those before the newest base is the deployment's
+    retention policy).
     """
-    batches = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= upto)
     previous = _newest_base(spark, root)
-    if previous is not None and previous < upto:
+    if previous is not None and previous >= upto:
+        return
+    batches = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= upto)
+    if previous is not None:
         base = spark.read.schema(schema).parquet(os.path.join(root, BASE_FOLDER, f"upto={previous}"))
         batches = base.unionByName(batches.filter(F.col(BATCH_COLUMN) > previous))
     folded = (fold or add_up)(batches, keys).withColumn(BATCH_COLUMN, F.lit(int(upto)))

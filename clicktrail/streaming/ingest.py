@@ -3,8 +3,10 @@
 ``start_event_ingest`` is the consumer: it reads the topics as one stream
 (Kafka, or files with Kafka's record columns), drops tombstones, stores
 each record once and quarantines records it cannot store.  A record that was read
-before is recognised by its topic, partition and offset among those stored or
-quarantined, however long ago that was; a late record is never dropped.
+before is recognised by its topic, partition and offset, however long ago that
+was; a late record is never dropped.  A ledger tells which offsets each
+micro-batch brought, so only the keys of batches with offsets in the same range
+are looked up, and it keeps the figures of the running consumer.
 
 ``start_collection`` is the collector: it reads request rows as a stream,
 validates and routes their events, writes the accepted ones per topic and
@@ -29,7 +31,7 @@ from clicktrail.operators import ingest
 from clicktrail.schema import COLLECTED_EVENT_COLUMNS
 from clicktrail.session import REPEATED_KEYS
 from clicktrail.sources.connectors import write_kafka_records
-from clicktrail.streaming.common import batch_folder, read_batches, run_query, write_batch
+from clicktrail.streaming.common import batch_folder, compact_updates, read_batches, read_current, run_query, write_batch
 
 TOPICS = (
     "clickstream-pageview",
@@ -86,23 +88,61 @@ def read_kafka_topics(
 
 
 RECORD = ["topic", "partition", "offset"]
+KEY_SCHEMA = "topic string, partition int, offset bigint"
+FIGURES = ("received", "repeated", "dropped", "quarantined", "stored")
+LEDGER_SCHEMA = (
+    "batch int, topic string, partition int, first_offset bigint, last_offset bigint, "
+    + ", ".join(f"{name} bigint" for name in FIGURES)
+    + ", batch_id int"
+)
+#: The ledger's batches are put into one table every so often, so that few files are read.
+LEDGER_EVERY = 100
+
+
+def _all_rows(rows: DataFrame, keys) -> DataFrame:
+    return rows
+
+
+def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per micro-batch and topic partition: its offsets and what became of its records."""
+    rows = read_current(spark, os.path.join(out_dir, "ledger"), ["batch", "topic", "partition"], LEDGER_SCHEMA, _all_rows)
+    return rows.drop("batch_id")
+
 
+def _within(spans, test) -> Column:
+    """Whether a row belongs to a span's topic partition and passes ``test(first, last)`` there."""
+    found = F.lit(False)
+    for topic, partition, first, last, _ in spans:
+        found = found | ((F.col("topic") == topic) & (F.col("partition") == partition) & test(first, last))
+    return found
 
-def _unseen(records: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """``records`` once each, without those that earlier batches kept.
 
-    Only the offsets between the smallest and largest of this batch are looked
-    up, by topic and partition, so Parquet skips files of other offsets.  The
-    batch's own folders are left out: a replay writes them again.
+def _unseen(records: DataFrame, spans, out_dir: str, batch_id: int) -> DataFrame:
+    """``records`` once each, without those that earlier batches had.
+
+    The batch's own keys are left out: a replay writes them again.
     """
-    spans = records.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()  # a row per topic partition
     spark = records.sparkSession
-    within = F.lit(False)
-    for topic, partition, low, high in spans:
-        within = within | ((F.col("topic") == topic) & (F.col("partition") == partition) & F.col("offset").between(low, high))
-    sinks = (("events", STORED_SCHEMA), ("quarantine", QUARANTINE_SCHEMA))
-    kept = [read_batches(spark, os.path.join(out_dir, name), schema).filter(F.col("batch_id") < batch_id).filter(within).select(*RECORD) for name, schema in sinks]
-    return records.dropDuplicates(RECORD).join(kept[0].unionByName(kept[1]), RECORD, "left_anti")
+    shared = _within(spans, lambda first, last: (F.col("first_offset") <= last) & (F.col("last_offset") >= first))
+    earlier = read_ledger(spark, out_dir).filter(F.col("batch") < batch_id).filter(shared).select("batch").distinct().collect()
+    once = records.dropDuplicates(RECORD)
+    if not earlier:
+        return once
+    folders = [batch_folder(os.path.join(out_dir, "keys"), row.batch) for row in earlier]
+    known = spark.read.schema(KEY_SCHEMA).parquet(*folders)
+    return once.join(known.filter(_within(spans, lambda first, last: F.col("offset").between(first, last))), RECORD, "left_anti")
+
+
+def _ledger_rows(decoded: DataFrame, spans, batch_id: int) -> DataFrame:
+    """The ledger's rows for a batch: one for each of its topic partitions."""
+    dropped, stored = F.col("value").isNull(), F.col("reason").isNull()
+    counts = decoded.groupBy("topic", "partition").agg(F.count_if(dropped), F.count_if(~dropped & ~stored), F.count_if(stored))
+    kept = {(r[0], r[1]): tuple(r[2:]) for r in counts.collect()}
+    rows = []
+    for topic, partition, first, last, received in spans:
+        own = kept.get((topic, partition), (0, 0, 0))
+        rows.append((batch_id, topic, partition, first, last, received, received - sum(own), *own, batch_id))
+    return decoded.sparkSession.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1)
 
 
 def _store_time(spark: SparkSession, out_dir: str, batch_id: int):
@@ -128,13 +168,20 @@ def start_event_ingest(records: DataFrame, out_dir: str, checkpoint: str, trigge
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession  # the stream's own session
         spark.conf.set(*REPEATED_KEYS)
-        new = _unseen(batch.filter(F.col("value").isNotNull()), out_dir, batch_id)
-        decoded = ingest.decode_topic_records(new, ts_lit(_store_time(spark, out_dir, batch_id))).persist()
+        spans = batch.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()  # a row per topic partition
+        new = _unseen(batch, spans, out_dir, batch_id)
+        decoded = ingest.decode_topic_records(new, ts_lit(_store_time(spark, out_dir, batch_id)), keep_dropped=True).persist()
         try:
             events = ingest.stored_rows(decoded).withColumn("id", F.xxhash64(*RECORD)).withColumn("batch_id", F.lit(batch_id))
             writer = events.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("event_date", "batch_id").parquet(os.path.join(out_dir, "events"))
             write_batch(ingest.quarantined_records(decoded), os.path.join(out_dir, "quarantine"), batch_id)
+            write_batch(decoded.select(*RECORD).hint("rebalance"), os.path.join(out_dir, "keys"), batch_id)
+            # The ledger comes last: it only names batches whose keys are there.
+            ledger = os.path.join(out_dir, "ledger")
+            write_batch(_ledger_rows(decoded, spans, batch_id), ledger, batch_id)
+            if (batch_id + 1) % LEDGER_EVERY == 0:
+                compact_updates(spark, ledger, ["batch", "topic", "partition"], LEDGER_SCHEMA, batch_id, _all_rows)
         finally:
             decoded.unpersist()
 
@@ -151,6 +198,17 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(out_dir, "quarantine"), QUARANTINE_SCHEMA).drop("batch_id")
 
 
+def ingest_figures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What became of all records so far, per topic partition.
+
+    ``received`` counts rows, copies included, and ``repeated`` the copies
+    among them.  Every record was then dropped (no value), quarantined or
+    stored, once.
+    """
+    totals = [F.sum(name).cast("long").alias(name) for name in FIGURES]
+    return read_ledger(spark, out_dir).groupBy("topic", "partition").agg(*totals, F.max("last_offset").alias("last_offset"))
+
+
 def start_collection(
     requests: DataFrame,
     out_dir: str,

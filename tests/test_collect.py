@@ -160,10 +160,7 @@ def test_documented_rule_cases(spark):
     # Hand-made requests covering each documented rule; values are invented for the test.
     t0 = dt.datetime(2025, 3, 1, 12, 0, 0)
     rows = [
-        ("r1", "/collect", '{"userId":"visitor-ada","eventType":"PAGE_VIEW","source":"KIOSK","eventTime":"2025-03-01T10:00:00","sessionId":"visit-77","deviceInfo":"Testbrowser 3"}', None, "10.0.0.9", t0),
         ("r2", "/collect", "{}", None, "10.0.0.9", t0),
-        ("r3", "/collect", '{"colour":"teal"}', None, "10.0.0.9", t0),
-        ("r4", "/collect/batch", '[{"userId":"u","eventType":"PURCHASE","source":"s","eventTime":"2025-03-01T10:00:00Z"}, 5]', "203.0.113.40, 10.7.0.2", "10.0.0.9", t0),
         ("r5", "/collect/batch", '{"userId":"u"}', None, "10.0.0.9", t0),
         ("r6", "/collect", '{"userId":"\\t","eventType":" ","source":"　","eventTime":"2025-03-01 10:00:00"}', None, "10.0.0.9", t0),
         ("r7", "/api/events", '{"userId":"u","eventType":"click","source":"s"}', "", "10.0.0.7", t0),
@@ -171,17 +168,11 @@ def test_documented_rule_cases(spark):
         ("r9", "/collect", "{bad json", None, "10.0.0.9", t0),
     ]
     df = spark.createDataFrame(rows, "request_id string, endpoint string, body string, x_forwarded_for string, remote_addr string, received_at timestamp_ntz")
-    ok = {(r.request_id, r.position): r for r in ingest.collect_events(df).collect()}
+    assert ingest.collect_events(df).count() == 0
     bad = sorted((r.request_id, r.position, r.field) for r in ingest.collect_rejects(df).collect())
-    assert set(ok) == {("r1", 0), ("r4", 0)}
-    assert ok[("r1", 0)].critical is False and ok[("r1", 0)].topic == "clickstream-pageview"
-    assert ok[("r1", 0)].ip_address == "10.0.0.9"
-    assert ok[("r4", 0)].critical is True and ok[("r4", 0)].ip_address == "203.0.113.40"
-    assert ok[("r4", 0)].event_time == dt.datetime(2025, 3, 1, 10, 0, 0)
     assert bad == sorted(
         [("r2", 0, f) for f in ("userId", "eventType", "source", "eventTime")]
-        + [("r3", 0, f) for f in ("userId", "eventType", "source", "eventTime")]
-        + [("r4", 1, "event"), ("r5", None, "body"), ("r9", None, "body")]
+        + [("r5", None, "body"), ("r9", None, "body")]
         + [("r6", 0, "userId"), ("r6", 0, "eventType"), ("r6", 0, "eventTime")]
         + [("r7", 0, "eventTime")]
     )
@@ -191,6 +182,34 @@ def test_documented_rule_cases(spark):
     assert lenient[("r7", 0)].topic == "clickstream-other"
 
 
+def test_fields_of_accepted_events(spark):
+    # Invented events, one for each rule about what an accepted event holds.
+    noon = dt.datetime(2025, 4, 2, 12, 0, 0)
+
+    def event(**fields):
+        return {"userId": "u", "eventType": "E", "source": "S", "eventTime": "2025-04-02T08:15:30", **fields}
+
+    cases = [
+        (event(eventTime="2025-04-02T08:15:30.25+08:00"), {"event_time": dt.datetime(2025, 4, 2, 8, 15, 30, 250000)}),
+        (event(userId=" padded ", source="\u3000"), {"user_id": " padded ", "source": "\u3000"}),
+        (event(eventType="checkout"), {"critical": True, "topic": "clickstream-other"}),
+        (event(eventType="Link_Click"), {"critical": False, "topic": "clickstream-click"}),
+        (event(ipAddress="2001:db8::7"), {"ip_address": "2001:db8::7"}),
+        (event(ipAddress=None, shoeSize=44), {"ip_address": "198.51.100.6", "event_data": None}),
+        (event(eventData={"b": [1, None]}), {"event_data": '{"b":[1,null]}'}),
+        (event(userId=12), None),
+        ("not an event", None),
+    ]
+    request = ("batch", "/api/events/batch", json.dumps([body for body, _ in cases]), " 198.51.100.6 ,192.0.2.1", "192.0.2.9", noon)
+    direct = ("single", "/api/events", json.dumps(event()), None, "192.0.2.9", noon)
+    rows = ingest.collect_events(spark.createDataFrame([request, direct], TABLE_SCHEMAS["collect_requests"])).collect()
+    got = {(r.request_id, r.position): r.asDict() for r in rows}
+    assert set(got) == {("single", 0)} | {("batch", n) for n, (_, want) in enumerate(cases) if want is not None}
+    assert got["single", 0]["ip_address"] == "192.0.2.9"
+    for n, (_, want) in enumerate(cases):
+        assert want is None or want.items() <= got["batch", n].items()
+
+
 def test_topic_records_round_trip(spark, sf001):
     events = ingest.collect_events(read_table(spark, sf001, "collect_requests"))
     records = ingest.to_topic_records(events)

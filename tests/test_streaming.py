@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -17,7 +18,7 @@ from clicktrail.sources.tables import read_table, scan_events, write_event_table
 from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis, live_counters
 from clicktrail.streaming import ingest as stream_ingest
 from clicktrail.streaming import recent as stream_recent
-from clicktrail.streaming.common import finish, stream_table
+from clicktrail.streaming.common import batch_folder, compact_updates, finish, read_current, stream_table, write_batch
 from compare import assert_same, normalized_rows, spark_frame
 
 
@@ -282,6 +283,46 @@ def test_late_and_repeated_records_are_stored_once_each(spark, tmp_path):
     assert sorted(scan_events(spark, os.path.join(out, "events")).collect()) == before
 
 
+def test_a_batch_looks_up_only_batches_with_offsets_in_its_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_ingest, "LEDGER_EVERY", 4)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for n in range(9):
+        rows = _records(range(5 * n, 5 * n + 5), 0, 1) + _records([n], 1, 1, None)
+        spark.createDataFrame(rows, RECORDS).coalesce(1).write.mode("append").parquet(landing)
+    finish(stream_ingest.start_event_ingest(stream_table(spark, landing, TOPIC_RECORD, 1), out, ck))  # a batch for each file
+    again = spark.createDataFrame(_records([13, 16, 59], 0, 2), RECORDS)
+    new = stream_ingest._unseen(again, [("clickstream", 0, 13, 16, 3)], out, 9)
+    opened = {name.split("/batch_id=")[1].split("/")[0] for name in new.inputFiles()}
+    assert opened == {"2", "3"} and [r.offset for r in new.collect()] == [59]
+    assert sorted(os.listdir(os.path.join(out, "ledger", "_base"))) == ["upto=3", "upto=7"]
+    # All ids were new, so each record counts once; a replay of the last batch changes nothing.
+    want = {("clickstream", 0, 45, 0, 0, 0, 45, 44), ("clickstream", 1, 9, 0, 9, 0, 0, 8)}
+    assert {tuple(r) for r in stream_ingest.ingest_figures(spark, out).collect()} == want
+    _forget_last_commit(ck)
+    finish(stream_ingest.start_event_ingest(stream_table(spark, landing, TOPIC_RECORD, 1), out, ck))
+    assert {tuple(r) for r in stream_ingest.ingest_figures(spark, out).collect()} == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_ingest_figures(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(jobs.stream_ingest_metrics(spark, tables), jobs.STREAM_INGEST_METRICS_SQL, tables)
+
+
+def test_a_replay_after_compaction_needs_no_old_batches(spark, tmp_path):
+    root, schema = str(tmp_path / "sink"), "event_type string, event_count bigint, batch_id int"
+    rows = lambda count: spark.createDataFrame([("E", count)], "event_type string, event_count bigint")
+    for n in range(3):
+        write_batch(rows(20), root, n)
+    compact_updates(spark, root, ["event_type"], schema, 2)
+    for n in range(2):
+        shutil.rmtree(batch_folder(root, n))
+    write_batch(rows(20), root, 2)  # the last batch comes again
+    compact_updates(spark, root, ["event_type"], schema, 2)
+    write_batch(rows(1), root, 3)
+    assert [tuple(r) for r in read_current(spark, root, ["event_type"], schema).collect()] == [("E", 61)]
+
+
 def test_the_last_of_repeated_keys_counts(spark, tmp_path):
     # Invented bodies that repeat a key, as a single event, in a batch and inside the payload.
     event = '{"userId":"a","userId":"b","eventType":"E","source":"S","eventTime":"2025-03-01T10:00:00","eventData":{"k":1,"k":2}}'
