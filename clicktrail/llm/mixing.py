@@ -2,8 +2,8 @@
 
 The texts of a source are packed end to end and cut into blocks of a fixed
 number of words.  Each source gets as many slots in the mix as its target
-asks for.  Every slot falls to a random output shard, so the sources' counts
-in a shard are multinomial draws while their totals stay exact.  A source's
+asks for, and a multinomial draw deals them to the output shards: a shard's
+share of a source is random while the source's total stays exact.  A source's
 slots run through a pseudorandom permutation of its block numbers, again and
 again if it has more slots than blocks, and slots meet blocks in a join by
 number.  Nothing depends on the order or partitions of the input.
@@ -75,6 +75,19 @@ def _permuted(index: str | Column, size: str | Column, seed: int) -> Column:
     return permute.asNondeterministic()(index, size)
 
 
+def shard_counts(key: str | Column, n_slots: str | Column, shards: int, seed: int) -> Column:
+    """How many of a source's slots each shard gets: a multinomial draw that depends on the source's key and the seed only."""
+
+    @F.arrow_udf("array<long>")
+    def draw(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for keys, totals in batches:
+            rows = zip(keys.to_pylist(), totals.to_pylist())
+            drawn = [np.random.default_rng([seed, k % 2**64]).multinomial(n, np.full(shards, 1 / shards)).tolist() for k, n in rows]
+            yield pa.array(drawn, pa.list_(pa.int64()))
+
+    return draw.asNondeterministic()(F.xxhash64(key), n_slots)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: float = 2.0, block: int = 128, shards: int = 64, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", carried: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Choose which words of ``docs`` go into the mix.
@@ -87,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     a null source is a source of its own.  The columns ``carried`` of ``docs``
     come last in ``pieces``; others are not read.
     """
-    order = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
+    order = [F.xxhash64(F.lit(seed), "doc_id", *carried), *map(F.col, ("doc_id", "size", *carried))]
     words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     key = _key(source_col)
     sized = docs.select(F.col(id_col).alias("doc_id"), key.alias("key"), words.alias("size"), *carried).checkpoint()
@@ -114,26 +127,31 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
 
     sizes = targets.filter("source_size > 0").withColumn("n_blocks", F.ceil(F.col("source_size") / block))
     sizes = sizes.select("key", "n_blocks", F.round(F.col("n_blocks") * F.col("target") / F.col("source_size")).cast("long").alias("n_slots"))
+    counts = sizes.filter("n_slots > 0").withColumn("counts", shard_counts("key", "n_slots", shards, seed))
+    dealt_out = counts.select("key", "n_blocks", "counts", F.posexplode("counts").alias("shard", "count")).filter("count > 0")
+    begin = F.aggregate(F.slice("counts", 1, F.col("shard")), F.lit(0).cast("long"), lambda total, n: total + n)
+    ranges = dealt_out.select("key", "n_blocks", "shard", begin.alias("begin"), (begin + F.col("count")).alias("end"))
     # A few rows that grow into all slots: spread them by number, since they look too small to Spark to be worth it.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk = F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(_SLOT_CHUNK).cast("long"))
-    chunks = sizes.filter("n_slots > 0").withColumn("start", F.explode(chunk)).repartition(spread, "key", "start")
-    slots = chunks.withColumn("slot", F.explode(F.sequence("start", F.least(F.col("start") + _SLOT_CHUNK, "n_slots") - 1)))
-    shard = F.pmod(F.xxhash64(F.lit(seed + 1), "key", "slot"), F.lit(shards))
-    slots = slots.select("key", "slot", shard.alias("shard"), _permuted(F.col("slot") % F.col("n_blocks"), "n_blocks", seed).alias("number"))
+    chunk = F.explode(F.sequence("begin", F.col("end") - 1, F.lit(_SLOT_CHUNK).cast("long")))
+    chunks = ranges.withColumn("start", chunk).repartition(spread, "key", "start")
+    slots = chunks.withColumn("slot", F.explode(F.sequence("start", F.least(F.col("start") + _SLOT_CHUNK, "end") - 1)))
+    slots = slots.select("key", "slot", "shard", _permuted(F.col("slot") % F.col("n_blocks"), "n_blocks", seed).alias("number"))
     pieces = blocks.hint("merge").join(slots, ["key", "number"]).select(source, "place", "doc_id", "shard", "slot", "first", "n_words", *carried)
     return placed.join(targets, "key").select("doc_id", "size", "source", "source_size", "target", "place"), pieces
 
 
 def taken_words(rows: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``rows`` with the words that the mix takes from each, repeats counted, as ``taken``."""
-    taken = pieces.groupBy(_key("source").alias("key"), "place").agg(F.sum("n_words").alias("taken"))
+    """``rows`` with the words that the mix takes from each, repeats counted, as ``taken``,
+    and the ``shards`` they go to, in order."""
+    found = [F.sum("n_words").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards")]
+    taken = pieces.groupBy(_key("source").alias("key"), "place").agg(*found)
     keyed = rows.withColumn("key", _key("source")).join(taken, ["key", "place"], "left")
-    return keyed.select("doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return keyed.select("doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
 
 
 def mixed_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The texts of the mix: a row with the columns of ``docs`` for each piece.
+    """The texts of the mix: a row with the columns of ``docs`` for each piece, shard by shard.
 
     A piece runs up to the first word of the next, so pieces hold the white
     space behind their words.  Texts are found by ``id_col``, the same column of
@@ -157,7 +175,8 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text
                     row += 1
             yield pa.array(result, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
 
-    wanted = pieces.groupBy(F.col(id_col).alias("id")).agg(F.collect_list(F.struct("first", "n_words")).alias("pieces"))
+    wanted = pieces.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "first", "n_words"))).alias("pieces"))
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(wanted, "id")
-    texts = rows.select("row", F.explode(cut.asNondeterministic()(F.col("row")[text_col], F.col("pieces"))).alias("text"))
+    cuts = F.arrays_zip(F.col("pieces.shard").alias("shard"), cut.asNondeterministic()(F.col("row")[text_col], F.col("pieces")).alias("text"))
+    texts = rows.select("row", F.inline(cuts).alias("shard", "text")).repartition("shard")
     return texts.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -153,7 +153,7 @@ def _targets(sizes, weights, share, most):
     return target
 
 
-def test_source_mix(docs):
+def test_source_mix(docs, monkeypatch):
     rng = random.Random(8)
     sources = ["hot"] * 5 + ["B", "a", "é", "", None]
     rows = [(i, " ".join(f"{i}-{n}" for n in range(rng.randrange(400))), rng.choice(sources)) for i in range(400)]
@@ -175,6 +175,15 @@ def test_source_mix(docs):
     assert all(abs(taken[s] - target[s]) <= 32 for s in sizes)
     again = mixing.taken_words(*mixing.mix_sources(table.repartition(7), (5, 2, 1), 1.5, block=16)).collect()
     assert sorted(again, key=str) == sorted(got, key=str)
+    # The draw deals each source's slots to the shards, about evenly, and decides where documents go.
+    slots = Counter(((r.source or "-"), r.shard) for r in pieces.select("source", "slot", "shard").distinct().collect())
+    for source in {s for s, _ in slots}:
+        own = [slots[source, shard] for shard in range(64)]
+        mean = sum(own) / 64
+        assert 0.3 * mean < sum((n - mean) ** 2 for n in own) / 63 < 2.5 * mean
+    monkeypatch.setattr(mixing, "shard_counts", lambda key, n_slots, shards, seed: F.array(n_slots, *[F.lit(0).cast("long")] * (shards - 1)))
+    undrawn = mixing.taken_words(*mixing.mix_sources(table, (5, 2, 1), 1.5, block=16))
+    assert {n for r in undrawn.collect() for n in r.shards} == {0} < {n for r in got for n in r.shards}
     # The pieces' texts hold the words that were counted, in their documents' order.
     texts = mixing.mixed_texts(table, pieces)
     assert texts.columns == table.columns
