@@ -8,7 +8,7 @@ spaces distinguish types and users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import (
@@ -329,6 +329,57 @@ def hour_type_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def range_type_counts(events: DataFrame, hours: DataFrame, start, end) -> DataFrame:
+    """``(event_type, event_count)`` with event_time in ``[start, end]``, mostly from stored counts.
+
+    ``hours`` holds the counts of whole hours (:func:`hour_type_counts`).  Events
+    are read only before the first and after the last whole hour of the range.
+    """
+    start, end = (t if isinstance(t, Column) else ts_lit(t) for t in (start, end))
+    first = hour_start(start + F.expr("INTERVAL '0 00:59:59.999999' DAY TO SECOND"))
+    after = F.greatest(first, hour_start(end + F.expr("INTERVAL '0 00:00:00.000001' DAY TO SECOND")))
+    edges = events.filter(F.col("event_time").between(start, end) & ((F.col("event_time") < first) | (F.col("event_time") >= after)))
+    if "event_date" in events.columns:
+        edges = edges.filter(F.col("event_date").isin(F.to_date(start), F.to_date(end)))
+    inner = hours.filter((F.col("hour") >= first) & (F.col("hour") < after))
+    if "count_date" in hours.columns:
+        inner = inner.filter(F.col("count_date").between(F.to_date(start), F.to_date(end)))
+    edge_counts = edges.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    both = inner.select("event_type", "event_count").unionByName(edge_counts)
+    return both.groupBy("event_type").agg(F.sum("event_count").cast("long").alias("event_count"))
+
+
+def rolling_top_types(hours: DataFrame, days: int = 7, n: int = 10) -> DataFrame:
+    """For each date with events, the top ``n`` types of the ``days`` dates that end with it.
+
+    Reads stored hourly counts only.  Each day's count is added to the ranges
+    that hold the day, so no range is computed from another's cut list.
+    """
+    daily = hours.groupBy(F.to_date("hour").alias("day"), "event_type").agg(F.sum("event_count").alias("n"))
+    ends = F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1)))
+    ranges = daily.select(ends.alias("range_end"), "event_type", "n")
+    totals = ranges.groupBy("range_end", "event_type").agg(F.sum("n").cast("long").alias("event_count"))
+    present = hours.select(F.to_date("hour").alias("range_end")).distinct()
+    ranked = top_n_per_group(totals.join(present, "range_end", "left_semi"), ["range_end"], by_count("event_type"), n)
+    return ranked.select("range_end", F.col("rank").cast("int").alias("rank"), "event_type", "event_count")
+
+
+def collated_type_counts(events: DataFrame, collation: str = "UNICODE_CI_AI_RTRIM") -> DataFrame:
+    """Types that are equal under a collation, counted together.
+
+    The default ignores letter case, accents and trailing spaces, as the
+    relational event table does.  ``event_type`` is the most frequent spelling,
+    the first of several; ``spellings`` counts them.  Exact values are counted
+    first, so few rows are compared by the slower rules.
+    """
+    exact = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(-F.col("n"), F.col("event_type")))
+    groups = exact.groupBy(F.collate("event_type", collation).alias("same")).agg(
+        first.alias("top"), F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("long").alias("event_count")
+    )
+    return groups.select(F.col("top.event_type").alias("event_type"), "spellings", "event_count")
+
+
 def trending_from_counts(
     hour_counts: DataFrame, n: int = 10, min_growth: float = 20, hour=None
 ) -> DataFrame:

@@ -29,7 +29,16 @@ STATS_COLUMNS = [
 ]
 
 
-def merge_daily_stats(existing: DataFrame, rollup: DataFrame, merged_at=None) -> DataFrame:
+def changed_dates(existing: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Dates for which ``rollup`` has a key that ``existing`` lacks or holds with other values: ``stat_date``."""
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*KEY, "event_count", "last_event_time")]
+    condition = same[0]
+    for other in same[1:]:
+        condition = condition & other
+    return rollup.alias("new").join(existing.alias("old"), condition, "left_anti").select("stat_date").distinct()
+
+
+def merge_daily_stats(existing: DataFrame, rollup: DataFrame, merged_at=None, largest_id: int | None = None) -> DataFrame:
     """Merge a ``(user_id, event_type, stat_date, event_count, last_event_time)``
     rollup into an existing daily statistics table; return the whole table.
 
@@ -37,7 +46,8 @@ def merge_daily_stats(existing: DataFrame, rollup: DataFrame, merged_at=None) ->
     row is the one merged, so the result has one row per key.
 
     ``merged_at`` stamps ``created_at``/``updated_at`` of changed rows; it
-    defaults to the current time.
+    defaults to the current time.  New keys get ids above ``largest_id``, or
+    above those of ``existing``.
     """
     stamp = ts_lit(merged_at) if merged_at is not None else F.localtimestamp()
     newest_first = Window.partitionBy(*KEY).orderBy(F.col("updated_at").desc_nulls_last(), F.col("id").desc_nulls_last())
@@ -79,7 +89,7 @@ def merge_daily_stats(existing: DataFrame, rollup: DataFrame, merged_at=None) ->
     )
     kept = staged.filter(F.col("_existing")).select(*STATS_COLUMNS)
     inserted = staged.filter(~F.col("_existing"))
-    base_id = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    base_id = existing.agg(F.coalesce(F.lit(largest_id), F.max("id"), F.lit(0)).cast("long").alias("_base"))
     numbered = inserted.drop("id").withColumn("_n", F.monotonically_increasing_id() + 1)
     inserted = numbered.crossJoin(F.broadcast(base_id)).withColumn("id", F.col("_base") + F.col("_n")).select(
         *STATS_COLUMNS

@@ -93,7 +93,7 @@ def _as_event(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", EVENT_STRUCT)
 
 
-def _string_value(value: Column) -> Column:
+def json_string(value: Column) -> Column:
     """A variant's text when it is a JSON string, else null."""
     return F.when(_json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
@@ -146,11 +146,11 @@ def _checked_elements(exploded: DataFrame) -> DataFrame:
         "body_ok",
         F.col("position").cast("int").alias("position"),
         e.isNotNull().alias("is_object"),
-        _string_value(e.userId).alias("user_id"),
-        _string_value(e.eventType).alias("event_type"),
-        _string_value(e.source).alias("source"),
+        json_string(e.userId).alias("user_id"),
+        json_string(e.eventType).alias("event_type"),
+        json_string(e.source).alias("source"),
         _is_absent(e.eventTime).alias("time_missing"),
-        parse_iso_time(_string_value(e.eventTime)).alias("parsed_time"),
+        parse_iso_time(json_string(e.eventTime)).alias("parsed_time"),
         _json_text(e.eventData).alias("event_data"),
         _text_value(e.sessionId).alias("session_id"),
         _text_value(e.deviceInfo).alias("device_info"),
@@ -341,7 +341,7 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None, ke
         _text_value(e.eventType).alias("event_type"),
         _text_value(e.source).alias("source"),
         _is_absent(e.eventTime).alias("_time_missing"),
-        parse_iso_time(_string_value(e.eventTime)).alias("_time"),
+        parse_iso_time(json_string(e.eventTime)).alias("_time"),
         _json_text(e.eventData).alias("event_data"),
         _text_value(e.sessionId).alias("session_id"),
         _text_value(e.deviceInfo).alias("device_info"),

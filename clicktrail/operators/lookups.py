@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import event_time_between, latest_first, ts_lit
-from clicktrail.functions.ranking import global_rank, page, top_n, top_n_per_group
+from clicktrail.functions.ranking import global_rank, page, require_positive, top_n, top_n_per_group
 from clicktrail.schema import EVENT_VIEW_COLUMNS, STORED_EVENT_COLUMNS
 
 MAX_HISTORY = 1000
@@ -98,6 +98,46 @@ def page_events_by_type(events: DataFrame, event_type: str, page_index: int = 0,
     return _paged_with_totals(events.filter(F.col("event_type") == event_type), page_index, size)
 
 
+def page_directory(events: DataFrame, size: int = 20) -> DataFrame:
+    """All pages of the listing, latest first: where each begins and ends.
+
+    One row per page: ``page`` (from 0), ``row_count``, and time and id of its
+    first and last row.  Only times and ids are sorted, over all tasks.
+    """
+    size = require_positive(size, "size")
+    ranked = global_rank(events.select("event_time", "id"), latest_first())
+    entry = F.struct("event_time", "id")
+    pages = ranked.groupBy(F.floor((F.col("rank") - 1) / size).alias("page")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.max(entry).alias("first"), F.min(entry).alias("last")
+    )
+    return pages.select(
+        "page",
+        "row_count",
+        F.col("first.event_time").alias("first_event_time"),
+        F.col("first.id").alias("first_id"),
+        F.col("last.event_time").alias("last_event_time"),
+        F.col("last.id").alias("last_id"),
+    )
+
+
+def open_page(events: DataFrame, directory: DataFrame, page_index: int) -> DataFrame:
+    """The rows of one page, found through :func:`page_directory`.
+
+    However deep the page is, only the dates between its first and last row are
+    read.  A page that doesn't exist is empty.
+    """
+    at = directory.filter(F.col("page") == page_index).first()
+    if at is None:
+        return to_event_view(events.limit(0)).select(F.lit(0).cast("long").alias("rank"), *EVENT_VIEW_COLUMNS)
+    first, last = ts_lit(at.first_event_time), ts_lit(at.last_event_time)
+    rows = event_time_between(events, last, first)
+    after = (F.col("event_time") < first) | (F.col("id") <= at.first_id)
+    before = (F.col("event_time") > last) | (F.col("id") >= at.last_id)
+    size = directory.agg(F.max("row_count")).first()[0]
+    ranked = top_n(to_event_view(rows.filter(after & before)), latest_first(), size)
+    return ranked.select((F.col("rank") + F.lit(page_index * size)).cast("long").alias("rank"), *EVENT_VIEW_COLUMNS)
+
+
 def latest_events_preview(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest events with the first 100 payload characters."""
     view = events.select(

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import approx, audit, counts, journeys, lookups, recent
+from clicktrail.operators import approx, audit, counts, journeys, lookups, payloads, recent
 from clicktrail.plans import params as P
+from clicktrail.session import json_session
 from clicktrail.sources.tables import read_table, scan_events as scan_event_table, table_path
 
 
@@ -784,3 +785,59 @@ FROM a JOIN f USING (user_id) JOIN s USING (cohort_date) GROUP BY cohort_date, d
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users of each day's cohort came back on later days."""
     return journeys.user_retention(_events(spark, tables_dir))
+
+
+def collated_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types counted without regard to letter case, accents and trailing spaces."""
+    return counts.collated_type_counts(_events(spark, tables_dir))
+
+
+# ------------------------------------------------------------ payload reports
+
+_STORED_ONCE_CTE = f"""
+WITH once AS ({DEDUP_REPLAYED_EVENTS_SQL}),
+o AS (SELECT *, upper(event_type) AS kind, CASE WHEN json_valid(event_data) AND json_type(event_data) = 'OBJECT' THEN event_data END AS data FROM once)
+"""
+
+PAGE_TRANSITIONS_SQL = _STORED_ONCE_CTE + """,
+v AS (SELECT session_id, event_time, id, json_extract_string(data, '$.page') AS page FROM o
+      WHERE kind = 'PAGE_VIEW' AND session_id IS NOT NULL AND json_type(data, '$.page') = 'VARCHAR'),
+n AS (SELECT page, lead(page) OVER (PARTITION BY session_id ORDER BY event_time, id) AS next_page FROM v),
+c AS (SELECT page, next_page, count(*) AS transitions FROM n GROUP BY ALL)
+SELECT page, next_page, transitions, transitions / sum(transitions) OVER (PARTITION BY page) * 100 AS share_pct FROM c
+"""
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which page visitors open next from each page, and where sessions end."""
+    return payloads.page_transitions(_events(json_session(spark), tables_dir))
+
+
+DAILY_REVENUE_SQL = _STORED_ONCE_CTE + """,
+p AS (SELECT CAST(event_time AS DATE) AS sale_date, user_id,
+        CASE WHEN json_type(data, '$.currency') = 'VARCHAR' THEN json_extract_string(data, '$.currency') END AS currency,
+        CASE WHEN json_type(data, '$.amount') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(json_extract(data, '$.amount') AS DOUBLE) END AS amount
+      FROM o WHERE kind = 'PURCHASE')
+SELECT sale_date, currency, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+  count(*) FILTER (amount IS NULL OR amount < 0) AS unpriced, coalesce(sum(amount) FILTER (amount >= 0), 0) AS revenue
+FROM p GROUP BY sale_date, currency
+"""
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per day and currency."""
+    return payloads.daily_revenue(_events(json_session(spark), tables_dir))
+
+
+SEARCH_TERMS_SQL = _STORED_ONCE_CTE + """,
+q AS (SELECT user_id, trim(regexp_replace(lower(json_extract_string(data, '$.query')), '[\\x00-\\x20]+', ' ', 'g')) AS term,
+        coalesce(json_type(data, '$.results') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(json_extract_string(data, '$.results') AS DOUBLE) = 0, false) AS nothing
+      FROM o WHERE kind = 'SEARCH' AND json_type(data, '$.query') = 'VARCHAR')
+SELECT term, count(*) AS searches, count(DISTINCT user_id) AS searchers, count(*) FILTER (nothing) AS empty_searches
+FROM q WHERE term != '' GROUP BY term
+"""
+
+
+def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each term is searched, by how many users, and how often nothing is found."""
+    return payloads.search_terms(_events(json_session(spark), tables_dir))

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.columns import ts_lit
-from clicktrail.operators import audit, counts, daily_stats, ingest
+from clicktrail.operators import audit, counts, daily_stats, ingest, lookups
 from clicktrail.plans import params as P
 from clicktrail.plans import reports
 from clicktrail.schema import COLLECT_REQUEST, STORED_EVENT, STORED_EVENT_COLUMNS, TOPIC_RECORD
 from clicktrail.session import json_session, new_work_dir
-from clicktrail.sources import snapshot as snapshots
-from clicktrail.sources.tables import newest_version, read_table, table_path, write_event_table
+from clicktrail.sources import clustered, snapshot as snapshots
+from clicktrail.sources.dated import list_dates, read_dates, replace_dates
+from clicktrail.sources.tables import read_table, table_path, write_event_table
 from clicktrail.streaming import counters, daily_stats as stream_stats, hot_analysis, ingest as stream_ingest_jobs
 from clicktrail.streaming import live_counters, recent as stream_recent
 from clicktrail.streaming.common import finish, read_batches, stream_table
@@ -60,17 +61,24 @@ def update_daily_stats(existing: DataFrame, events: DataFrame, table: str) -> Da
     """Merge the daily rollup of ``events`` into the statistics table ``table``
     and return the table.
 
-    Each merge writes the whole table as its next version, which the next
-    merge starts from; the first one starts from ``existing``.
+    The first merge starts from ``existing``.  Later ones write only the dates
+    whose statistics the rollup changes; all others keep their files.
     """
     spark = events.sparkSession
-    version = newest_version(spark, table, "version")
-    if version is not None:
-        existing = spark.read.parquet(os.path.join(table, f"version={version}"))
-    merged = daily_stats.merge_daily_stats(existing, counts.user_daily_stats(events))
-    path = os.path.join(table, f"version={int(version or 0) + 1}")
-    merged.hint("rebalance", "stat_date").write.mode("overwrite").partitionBy("stat_date").parquet(path)
-    return spark.read.parquet(path).select(*daily_stats.STATS_COLUMNS)
+    rollup, largest = counts.user_daily_stats(events), {"largest_id": F.max("id")}
+    dates = list_dates(spark, table)
+    if dates is None:
+        replace_dates(daily_stats.merge_daily_stats(existing, rollup), table, "stat_date", largest)
+    else:
+        rollup = rollup.persist()
+        current = read_dates(spark, table)
+        changed = [r.stat_date for r in daily_stats.changed_dates(current, rollup).collect()]  # a row per date
+        if changed:
+            some = lambda rows: rows.filter(F.col("stat_date").isin(changed))
+            largest_id = dates.agg(F.max("largest_id")).first()[0]
+            replace_dates(daily_stats.merge_daily_stats(some(current), some(rollup), largest_id=largest_id), table, "stat_date", largest)
+        rollup.unpersist()
+    return read_dates(spark, table).select(*daily_stats.STATS_COLUMNS)
 
 
 def daily_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +87,52 @@ def daily_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_daily_stats(read_table(spark, tables_dir, "daily_user_stats"), _events(spark, tables_dir), out)
 
 
+def store_hour_counts(events: DataFrame, table: str) -> DataFrame:
+    """Put the hourly type counts of ``events`` in place of those that ``table`` has for
+    the same dates; return the whole table (``hour, event_type, event_count, count_date``).
+
+    ``events`` must hold its dates in full, for example those that an ingest wrote to.
+    """
+    replace_dates(counts.hour_type_counts(events).withColumn("count_date", F.to_date("hour")), table, "count_date")
+    return read_dates(events.sparkSession, table)
+
+
+ROLLING_WEEK_TOP_TYPES_SQL = """
+WITH d AS (SELECT CAST(event_time AS DATE) AS day, event_type, count(*) AS n FROM stored_events GROUP BY ALL),
+e AS (SELECT DISTINCT day AS range_end FROM d),
+w AS (SELECT range_end, event_type, CAST(sum(n) AS BIGINT) AS event_count FROM e JOIN d ON day BETWEEN range_end - 6 AND range_end GROUP BY ALL)
+SELECT * FROM (SELECT range_end, CAST(row_number() OVER (PARTITION BY range_end ORDER BY event_count DESC, event_type) AS INTEGER) AS rank,
+  event_type, event_count FROM w) WHERE rank <= 10
+"""
+
+
+def rolling_week_top_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day, the top types of the week that ends with it, from stored hourly counts."""
+    out, _ = _run("hour-counts", spark)
+    return counts.rolling_top_types(store_hour_counts(_events(spark, tables_dir), out), days=7, n=10)
+
+
+def compact_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the event table in files of one date and a range of users each."""
+    out, _ = _run("clustered-events", spark)
+    clustered.write_clustered_events(_events(spark, tables_dir), out, max_rows=50_000)
+    return clustered.read_clustered_events(spark, out)
+
+
+EVENT_PAGE_DIRECTORY_SQL = """
+WITH r AS (SELECT event_time, id, row_number() OVER (ORDER BY event_time DESC, id DESC) - 1 AS n FROM stored_events)
+SELECT n // 20 AS page, count(*) AS row_count, arg_min(event_time, n) AS first_event_time, arg_min(id, n) AS first_id,
+  arg_max(event_time, n) AS last_event_time, arg_max(id, n) AS last_id FROM r GROUP BY page
+"""
+
+
+def event_page_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the directory of all pages of the event listing and read it back."""
+    out, _ = _run("pages", spark)
+    lookups.page_directory(_events(spark, tables_dir), size=20).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def top_events_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the top-ten snapshot and read it at the reporting moment."""
     out, _ = _run("snapshot", spark)
