@@ -178,5 +178,5 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text
     wanted = pieces.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "first", "n_words"))).alias("pieces"))
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(wanted, "id")
     cuts = F.arrays_zip(F.col("pieces.shard").alias("shard"), cut.asNondeterministic()(F.col("row")[text_col], F.col("pieces")).alias("text"))
-    texts = rows.select("row", F.inline(cuts).alias("shard", "text")).repartition("shard")
+    texts = rows.select("row", F.inline(cuts).alias("shard", "text")).hint("rebalance", "shard")  # splits shards too large for a task
     return texts.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
