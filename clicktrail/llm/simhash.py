@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.buffers import ascii_lower, text_slices, word_bounds
-from clicktrail.llm.components import connected_components
+from clicktrail.llm.components import connected_components, smallest_of_groups
 from clicktrail.session import ensure_checkpoint_dir
 
 #: Perfect codes: length, generator polynomial (as bits) and covering radius.
@@ -174,9 +174,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col:
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint(ascii_lower(text_col), shingle).alias("fp")).checkpoint()
     smallest = rows.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
-    named = _with_roots(smallest, distance)
-    names = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    of = named.join(names, "root").select("fp", "component_id")
+    of = smallest_of_groups(_with_roots(smallest, distance), "root", "fp", "least").withColumnRenamed("least", "component_id")
     return rows.join(of, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 

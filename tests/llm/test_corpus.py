@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from clicktrail.llm import exact_dedup, line_dedup, mixing, sharding, simhash
-from clicktrail.llm.components import connected_components
+from clicktrail.llm.components import connected_components, smallest_of_groups
 from llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,6 +120,13 @@ def test_simhash_groups(docs):
     assert len({r.component_id for r in got}) < len(texts) - 30
 
 
+def test_every_part_of_a_group_gets_its_smallest_value(spark):
+    rows = [(n % 3 if n % 5 else 7, n, 1000 - n) for n in range(400)] + [(9, 999, None)]
+    got = smallest_of_groups(spark.createDataFrame(rows, "g long, m long, v long"), "g", "m", "v").collect()
+    least = {g: min((v for h, _, v in rows if h == g and v is not None), default=None) for g, _, _ in rows}
+    assert sorted((r.m, r.v) for r in got) == sorted((m, least[g]) for g, m, _ in rows)
+
+
 @pytest.mark.parametrize("codes", [(simhash.GOLAY, simhash.GOLAY), (simhash.GOLAY, simhash.GOLAY, simhash.HAMMING)])
 def test_anchors_lose_no_pair(spark, codes):
     rng = random.Random(6)
