@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.buffers import TO_LOWER, WHITE
+from clicktrail.llm.components import PARTS, part_of
 
 
 def _digest(line: bytes, min_chars: int) -> bytes | None:
@@ -67,8 +68,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, i
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     held = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(_line_digests(min_chars)(text_col)).alias("line"))
+    held = held.select("id", "line", part_of("id"))
     common = held.groupBy("line").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last")).filter(F.col("n") >= min_docs)
-    drops = held.join(common, "line").filter("id < last").groupBy("id").agg(F.collect_set("line").alias("drop"))
+    # A very common line is in many documents: each part of them meets a copy of the line's row.
+    common = common.select("line", "last", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    drops = held.join(common, ["line", "part"]).filter("id < last").groupBy("id").agg(F.collect_set("line").alias("drop"))
     rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*rest).alias("row"), text.alias("text"))
     rows = rows.join(drops, "id", "left")
