@@ -68,6 +68,30 @@ def parse_json_text(text: Column) -> Column:
     return F.when(marked & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
+# Variants keep neither numbers with an exponent nor those of over 38 digits as they were sent.
+_INEXACT_NUMBER = r"[\s:,\[]-?[0-9.]++[eE]|[0-9.]{39}"
+
+
+def _number_mark(text: Column) -> Column:
+    """What stands before the marked numbers of ``text``; null if a variant keeps all its numbers."""
+    return F.when(text.rlike(_INEXACT_NUMBER), F.concat(F.lit("number "), F.xxhash64(text).cast("string"), F.lit(":")))
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    """``text`` as a variant in which every number is a string behind the mark; null without a mark.
+
+    With escaped backslashes and quotes written as codes, quotes are left only
+    around strings, so every other part between quotes is outside of them.
+    """
+    coded = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marked = F.concat(F.lit('"'), _number_mark(text), F.lit('$0"'))
+    parts = F.transform(
+        F.split(coded, '"', -1),
+        lambda part, n: F.when(n % 2 == 0, F.regexp_replace(part, F.lit("-?[0-9][0-9.eE+-]*"), marked)).otherwise(part),
+    )
+    return F.when(_number_mark(text).isNotNull(), F.try_parse_json(F.array_join(parts, '"')))
+
+
 def _json_type(value: Column) -> Column:
     """The JSON type of a variant, such as STRING or OBJECT<...>."""
     return F.schema_of_variant(value)
@@ -78,9 +102,13 @@ def _is_absent(value: Column) -> Column:
     return value.isNull() | F.coalesce(F.is_variant_null(value), F.lit(False))
 
 
-def _json_text(value: Column) -> Column:
-    """A variant re-serialised as JSON text; null when missing or JSON null."""
-    return F.when(~_is_absent(value), F.to_json(value))
+def _json_text(value: Column, marked: Column, mark: Column) -> Column:
+    """A variant re-serialised as JSON text; null when missing or JSON null.
+
+    ``marked`` is the same value with marked numbers, or null; from it numbers come back as sent.
+    """
+    as_sent = F.regexp_replace(F.to_json(marked), F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+    return F.when(~_is_absent(value), F.coalesce(as_sent, F.to_json(value)))
 
 
 # The wire event as a struct of variants: one pass over each event object
@@ -110,14 +138,17 @@ def explode_requests(requests: DataFrame) -> DataFrame:
     """One row per event element of each request, with request context.
 
     Adds ``position`` (zero-based; 0 for single bodies), ``element`` (the
-    event as a variant) and ``body_ok`` (the body is JSON of the shape its
-    endpoint expects).  A malformed body yields one row with a null
+    event as a variant), ``marked`` (the same with every number behind
+    ``mark``, if a variant would change one) and ``body_ok`` (the body is JSON
+    of the shape its endpoint expects).  A malformed body yields one row with a null
     position and element; an empty array yields no rows.
     """
     doc = parse_json_text(F.col("body"))
     is_batch = F.col("endpoint").isin(*BATCH_ENDPOINTS)
     array = F.try_variant_get(doc, "$", "array<variant>")
     elements = F.when(is_batch, array).when(_as_event(doc).isNotNull(), F.array(doc))
+    exact = _with_marked_numbers(F.col("body"))
+    marked = F.when(is_batch, F.try_variant_get(exact, "$", "array<variant>")).otherwise(F.array(exact))
     body_ok = elements.isNotNull()
     staged = requests.select(
         "request_id",
@@ -126,11 +157,13 @@ def explode_requests(requests: DataFrame) -> DataFrame:
         "remote_addr",
         "received_at",
         body_ok.alias("body_ok"),
-        elements.alias("_elements"),
+        _number_mark(F.col("body")).alias("mark"),
+        elements.alias("element"),
+        F.coalesce(marked, F.array().cast("array<variant>")).alias("marked"),
     )
-    exploded = staged.select(
-        "*", F.posexplode_outer("_elements").alias("position", "element")
-    ).drop("_elements")
+    kept = [c for c in staged.columns if c not in ("element", "marked")]
+    exploded = staged.select(*kept, F.posexplode_outer(F.arrays_zip("element", "marked")).alias("position", "_both"))
+    exploded = exploded.select(*kept, "position", "_both.element", "_both.marked")
     return exploded.filter(~(F.col("body_ok") & F.col("position").isNull()))
 
 
@@ -151,7 +184,7 @@ def _checked_elements(exploded: DataFrame) -> DataFrame:
         json_string(e.source).alias("source"),
         _is_absent(e.eventTime).alias("time_missing"),
         parse_iso_time(json_string(e.eventTime)).alias("parsed_time"),
-        _json_text(e.eventData).alias("event_data"),
+        _json_text(e.eventData, F.try_variant_get("marked", "$.eventData", "variant"), F.col("mark")).alias("event_data"),
         _text_value(e.sessionId).alias("session_id"),
         _text_value(e.deviceInfo).alias("device_info"),
         _text_value(e.ipAddress).alias("ip_address"),
@@ -244,20 +277,22 @@ def with_topic_record(events: DataFrame, key: str = "random") -> DataFrame:
     which keeps one user's events in one topic partition.
 
     The value carries the wire field names; ``eventTime`` is ISO text with a
-    fraction only when nonzero and ``eventData`` is a nested object.
+    fraction only when nonzero and ``eventData`` is a nested object, copied as
+    it is in ``event_data``.
     """
-    value = F.to_json(
+    fields = F.to_json(
         F.struct(
             F.col("user_id").alias("userId"),
             F.col("event_type").alias("eventType"),
             F.col("source").alias("source"),
             iso_time_text(F.col("event_time")).alias("eventTime"),
-            F.try_parse_json(F.col("event_data")).alias("eventData"),
             F.col("session_id").alias("sessionId"),
             F.col("device_info").alias("deviceInfo"),
             F.col("ip_address").alias("ipAddress"),
         )
     )
+    payload = F.coalesce(F.concat(F.lit(',"eventData":'), F.col("event_data")), F.lit(""))
+    value = F.concat(F.regexp_replace(fields, r"\}$", ""), payload, F.lit("}"))
     if key == "random":
         key_col = F.expr("uuid()")
     elif key == "user_id":
@@ -330,6 +365,7 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None, ke
     present = records if keep_dropped else records.filter(F.col("value").isNotNull())
     parsed = present.withColumn("_e", _as_event(parse_json_text(F.col("value"))))
     e = F.col("_e")
+    marked_data = F.try_variant_get(_with_marked_numbers(F.col("value")), "$.eventData", "variant")
     staged = parsed.select(
         "topic",
         "partition",
@@ -342,7 +378,7 @@ def decode_topic_records(records: DataFrame, stored_at: Column | None = None, ke
         _text_value(e.source).alias("source"),
         _is_absent(e.eventTime).alias("_time_missing"),
         parse_iso_time(json_string(e.eventTime)).alias("_time"),
-        _json_text(e.eventData).alias("event_data"),
+        _json_text(e.eventData, marked_data, _number_mark(F.col("value"))).alias("event_data"),
         _text_value(e.sessionId).alias("session_id"),
         _text_value(e.deviceInfo).alias("device_info"),
         _text_value(e.ipAddress).alias("ip_address"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -250,3 +251,25 @@ def test_text_behind_the_json_makes_a_body_malformed(spark):
     requests = spark.createDataFrame(rows, TABLE_SCHEMAS["collect_requests"])
     assert [r.request_id for r in ingest.collect_events(requests).collect()] == ["0"]
     assert {(r.request_id, r.field) for r in ingest.collect_rejects(requests).collect()} == {(str(n), "body") for n in range(1, 5)}
+
+
+def test_payload_numbers_stay_as_sent(spark):
+    # Invented payloads: numbers that doubles can't hold, beside strings that look like numbers, quotes and JSON.
+    payloads = [
+        '{"a":1e400,"b":[-12345678901234567890123456789012345678901234567,2.50],"c":"1e400"}',
+        r'{"a":1E-999,"b":"say \"1e5\", 7","c":"\\","d":{"e\\":[3,"4"]}}',
+        '{"a":0.1234567890123456789012345678901234567890123,"b":true,"c":null}',
+        '{"a":1,"b":"x"}',
+        "6e500",
+    ]
+    event = '{"eventData":%s,"userId":"u","eventType":"E","source":"S","eventTime":"2025-04-02T08:15:30","sessionId":7}'
+    bodies = [(str(n), "/collect", event % p, None, "192.0.2.9", None) for n, p in enumerate(payloads)]
+    bodies += [("all", "/collect/batch", "[" + ",".join(event % p for p in payloads) + ", 01]", None, "192.0.2.9", None)]
+    bodies += [("batch", "/collect/batch", "[3, " + ",".join(event % p for p in payloads) + "]", None, "192.0.2.9", None)]
+    events = ingest.collect_events(spark.createDataFrame(bodies, TABLE_SCHEMAS["collect_requests"]))
+    exact = lambda text: json.loads(text, parse_int=Decimal, parse_float=Decimal)
+    want = {(str(n), 0): exact(p) for n, p in enumerate(payloads)} | {("batch", n + 1): exact(p) for n, p in enumerate(payloads)}
+    assert {(r.request_id, r.position): exact(r.event_data) for r in events.collect()} == want
+    records = ingest.to_topic_records(events).selectExpr("topic", "0 AS partition", "position + 0L AS offset", "value", "CAST(NULL AS TIMESTAMP_NTZ) AS timestamp", "request_id")
+    decoded = ingest.decode_topic_records(records.filter("request_id = 'batch'")).collect()
+    assert {(r.offset, r.session_id): exact(r.event_data) for r in decoded} == {(n + 1, "7"): exact(p) for n, p in enumerate(payloads)}
