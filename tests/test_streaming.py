@@ -247,6 +247,27 @@ def test_compacted_recent_lists_read_the_same(spark, events, event_files, tmp_pa
     _same(stream_recent.read_recent_lists(spark, out), recent.live_recent_events(events, as_of))
 
 
+def test_compaction_drops_lists_that_no_late_row_can_reach(spark, tmp_path):
+    # Invented arrivals: user and hour of each row, a file per batch; the last two come late.
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    batches = [[("ann", 0), ("ben", 0), ("cy", 3)], [("ben", 20)], [("dee", 30)], [("ann", 28)], [("cy", 29)]]
+    start, rows = dt.datetime(2025, 3, 1), []
+    for arrivals in batches:
+        new = [(len(rows) + n, user, start + dt.timedelta(hours=hour)) for n, (user, hour) in enumerate(arrivals)]
+        rows += new
+        blank = spark.createDataFrame(new, "id long, user_id string, processed_time timestamp_ntz")
+        full = blank.select(*[F.col(f.name) if f.name in blank.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_EVENT.fields])
+        full.coalesce(1).write.mode("append").parquet(landing)
+    stream = stream_table(spark, landing, STORED_EVENT, 1)
+    finish(stream_recent.start_recent_lists(stream, out, ck, compact_every=2, lateness=7200))
+    users = lambda upto: {r.user_id for r in spark.read.parquet(os.path.join(out, "_base", f"upto={upto}")).collect()}
+    assert users(2) == {"ben", "dee"}
+    assert users(4) == {"ann", "ben", "cy", "dee"}
+    got = stream_recent.read_recent_lists(spark, out)
+    assert {(r.user_id, r.id) for r in got.collect()} == {("ann", 5), ("ben", 1), ("ben", 3), ("cy", 6), ("dee", 4)}
+    _same(got, recent.live_recent_events(spark.read.schema(STORED_EVENT).parquet(landing), start + dt.timedelta(hours=30)))
+
+
 def test_stream_over_a_date_partitioned_table(spark, events, tmp_path):
     table, out, ck = (str(tmp_path / n) for n in ("table", "out", "ck"))
     write_event_table(events, table, mode="error")
